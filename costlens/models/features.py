@@ -60,8 +60,9 @@ def encoder_stages(categorical, numeric, output: str = "features"):
             OneHotEncoder(
                 inputCols=[f"{c}__index" for c in categorical],
                 outputCols=[f"{c}__onehot" for c in categorical],
+                # The indexer's extra slot for unseen values is the last one; dropping it makes
+                # an unseen category all zeros while every seen category keeps its indicator.
                 dropLast=True,
-                handleInvalid="keep",
             )
         )
         vectors = [f"{c}__onehot" for c in categorical]

@@ -30,8 +30,7 @@ def model_exists(spark: SparkSession, root: str, search_space: str, target: str)
     path = model_path(root, search_space, target) + "/metadata"
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def load_model(spark: SparkSession, root: str, search_space: str, target: str) -> PipelineModel:

@@ -116,21 +116,40 @@ def timed_runs(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_RU
     return numbered.where(F.col("_n") > warmup).withColumn("ms", F.col("elapsed_ns") / 1e6)
 
 
+def _interpolated(sorted_values, p: float):
+    """Quantile ``p`` of a sorted array, interpolated linearly at p * (n - 1)."""
+    n = F.size(sorted_values)
+    h = F.lit(float(p)) * (n - 1)
+    lo = F.floor(h).cast("int")
+    lo_v = F.element_at(sorted_values, lo + 1)
+    hi_v = F.element_at(sorted_values, F.least(lo + 2, n))
+    return F.when(n > 0, lo_v + (h - lo) * (hi_v - lo_v))
+
+
 def timing_statistics(timed: DataFrame) -> DataFrame:
-    """Per (phone, block) statistics of at most ``TIMED_RUNS`` runs; the group size is bounded,
-    so the exact ``percentile`` aggregate is safe here."""
-    return timed.groupBy("device_id", "block_id").agg(
-        F.count(F.lit(1)).alias("timed_runs"),
+    """Per (phone, block) statistics of at most ``TIMED_RUNS`` runs.
+
+    The group size is bounded by the timed-run window, so collecting a group's sorted run times
+    is safe and gives exact interpolated quantiles in the same aggregate.
+    """
+    grouped = timed.groupBy("device_id", "block_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("timed_runs"),
         F.sum("ms").alias("sum_ms"),
         F.avg("ms").alias("mean_ms"),
-        F.percentile("ms", 0.5).alias("median_ms"),
         F.stddev_pop("ms").alias("std_ms"),
-        F.percentile("ms", 0.25).alias("q25_ms"),
-        F.percentile("ms", 0.75).alias("q75_ms"),
-        F.percentile("ms", 0.9).alias("q90_ms"),
         F.min("ms").alias("min_ms"),
         F.max("ms").alias("max_ms"),
-    ).withColumn("timed_runs", F.col("timed_runs").cast("bigint"))
+        F.sort_array(F.collect_list("ms")).alias("_sorted"),
+    )
+    s = F.col("_sorted")
+    return grouped.withColumns(
+        {
+            "median_ms": _interpolated(s, 0.5),
+            "q25_ms": _interpolated(s, 0.25),
+            "q75_ms": _interpolated(s, 0.75),
+            "q90_ms": _interpolated(s, 0.9),
+        }
+    ).drop("_sorted")
 
 
 def field_timing_table(runs: DataFrame) -> DataFrame:
