@@ -27,6 +27,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.workers import ship_by_value
+
 ROWS_PER_SHARD = 50_000
 
 
@@ -272,3 +274,6 @@ class MLPRegressionModel(Model, _MLPParams, DefaultParamsReadable, DefaultParams
             return pd.Series(forward(params, x))
 
         return dataset.withColumn(g(self.predictionCol), predict(vector_to_array(g(self.featuresCol))))
+
+
+ship_by_value(__name__)

@@ -27,17 +27,11 @@ from pyspark.sql import functions as F
 from costlens.session import ensure_checkpoint_dir
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``cols`` treating NULL as equal; the right copies of the keys are dropped."""
-    if not cols:
-        return left.crossJoin(right) if how == "inner" else left.join(right, F.lit(True), how)
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{c}" for c in cols])
+def _all_not_null(cols):
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def _parts(df: DataFrame) -> int:
@@ -52,6 +46,10 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     the first copy of the combination within its group.
     """
     keys = list(keys)
+    if keys:
+        # NULL group keys form no group; dropping them lets every join below be a plain equi-join
+        # that reuses the window's hash partitioning.
+        df = df.where(_all_not_null(keys))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     order_names = [c if isinstance(c, str) else None for c in order]
     if any(n is None for n in order_names):
@@ -73,7 +71,7 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
         Window.unboundedPreceding, -1
     )
     ranked = ranged.withColumn("_before", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
-    joined = _null_safe_join(ranked, per_part.select("_part", *keys, "_offset", "_n"), ["_part", *keys])
+    joined = ranked.join(per_part.select("_part", *keys, "_offset", "_n"), ["_part", *keys])
     return joined.select(
         *keys,
         *order_names,
@@ -134,4 +132,5 @@ def average_ranks(df: DataFrame, keys: Sequence[str], value: str, rank_col: str)
         valid = valid & F.col(k).isNotNull()
     pos = positions(df.where(valid).select(*keys, value), keys, [value])
     ranks = pos.select(*keys, value, (F.col("_start") + (F.col("_cnt") + 1) / 2.0).alias(rank_col))
-    return _null_safe_join(df, ranks, [*keys, value], "left")
+    # Rows with a NULL key or value find no rank and keep a NULL one.
+    return df.join(ranks, [*keys, value], "left")

@@ -21,6 +21,7 @@ from costlens.functions.columns import device_id_from_model
 from costlens.operators.field import TIMED_RUNS, WARMUP_RUNS
 from costlens.plans.common import is_directory, path_exists, run_folder
 from costlens.sources.tables import table_path
+from costlens.workers import ship_by_value
 
 STATE_SCHEMA = "started array<bigint>, run_ids array<bigint>, elapsed array<bigint>"
 OUTPUT_SCHEMA = (
@@ -130,3 +131,6 @@ def timing_statistics_stream(spark: SparkSession, base_dir: str, out_dir: str |
     source = table_path(base_dir, "field_runs")
     schema = spark.read.parquet(source).schema
     return run_timing_stream(spark, source, schema, out_dir or run_folder(spark, "timing_stream", base_dir))
+
+
+ship_by_value(__name__)
