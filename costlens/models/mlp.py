@@ -31,6 +31,9 @@ from costlens.workers import ship_by_value
 
 ROWS_PER_SHARD = 50_000
 
+# Slots of the per-round aggregate that carry counts rather than weights.
+N_SLOT, VAL_SSE_SLOT, VAL_N_SLOT = -1, -2, -3
+
 
 # ---------------------------------------------------------------- NumPy network
 
@@ -196,11 +199,21 @@ class MLPRegressor(Estimator, _MLPParams, DefaultParamsReadable, DefaultParamsWr
             for r in range(rounds):
                 shared = sc.broadcast(current)
                 run = _round_function(shared, sizes, mean, scale, local, batch, lr, alpha, seed, r)
-                out = prepared.mapInPandas(run, "n long, w array<double>, val_sse double, val_n long").collect()
+                # Each shard emits its row-weighted weights and its counts as (slot, value) pairs;
+                # the sums over shards are one partial-then-final aggregate, so the driver only
+                # receives one weight vector whatever the number of shards. Summing as fixed-point
+                # decimals makes the result independent of the order partial sums arrive in.
+                summed = (
+                    prepared.mapInPandas(run, "i int, v double")
+                    .groupBy("i")
+                    .agg(F.sum(F.col("v").cast("decimal(38,18)")).alias("v"))
+                    .collect()
+                )
                 shared.unpersist()
-                n_total = sum(o["n"] for o in out)
-                val_n = sum(o["val_n"] for o in out)
-                val_loss = sum(o["val_sse"] for o in out) / val_n if val_n else 0.0
+                totals = {row["i"]: float(row["v"]) for row in summed}
+                n_total = totals.get(N_SLOT, 0.0)
+                val_n = totals.get(VAL_N_SLOT, 0.0)
+                val_loss = totals.get(VAL_SSE_SLOT, 0.0) / val_n if val_n else 0.0
                 # The validation loss belongs to the weights this round started from.
                 improved = best_loss == math.inf or val_loss < best_loss - tol * max(best_loss, 1e-12)
                 if improved:
@@ -211,7 +224,7 @@ class MLPRegressor(Estimator, _MLPParams, DefaultParamsReadable, DefaultParamsWr
                         break
                 if n_total == 0:
                     break
-                current = sum(np.asarray(o["w"]) * o["n"] for o in out if o["n"]) / n_total
+                current = np.array([totals.get(i, 0.0) for i in range(len(current))]) / n_total
         finally:
             prepared.unpersist()
         model = MLPRegressionModel()
@@ -241,9 +254,10 @@ def _round_function(shared, sizes, mean, scale, epochs, batch, lr, alpha, seed,
         if len(train_y):
             rng = np.random.default_rng([seed, round_no, shard])
             params = local_adam(params, train_x, train_y, epochs, batch, lr, alpha, rng)
-        yield pd.DataFrame(
-            {"n": [len(train_y)], "w": [flatten(params).tolist()], "val_sse": [val_sse], "val_n": [int(val.sum())]}
-        )
+        flat = flatten(params) * len(train_y)
+        slots = np.concatenate([np.arange(flat.size), [N_SLOT, VAL_SSE_SLOT, VAL_N_SLOT]]).astype("int32")
+        values = np.concatenate([flat, [float(len(train_y)), val_sse, float(val.sum())]])
+        yield pd.DataFrame({"i": slots, "v": values})
 
     return run
 
