@@ -134,3 +134,29 @@ def average_ranks(df: DataFrame, keys: Sequence[str], value: str, rank_col: str)
     ranks = pos.select(*keys, value, (F.col("_start") + (F.col("_cnt") + 1) / 2.0).alias(rank_col))
     # Rows with a NULL key or value find no rank and keep a NULL one.
     return df.join(ranks, [*keys, value], "left")
+
+
+def prefix_min_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Distinct ``(keys, order, value)`` rows with ``_prior_min``: the least ``value`` among the
+    distinct rows ordered strictly before it in its group (NULL for the first).
+
+    Same layout as :func:`positions`: range parts split hot groups, a small per-part table
+    carries each part's minimum forward, and a window adds the minimum inside the part.
+    """
+    keys, order = list(keys), list(order)
+    if keys:
+        df = df.where(_all_not_null(keys))
+    distinct = df.select(*keys, *order, value).distinct()
+    ensure_checkpoint_dir(df.sparkSession)
+    sort = [F.col(c).asc_nulls_first() for c in [*keys, *order, value]]
+    ranged = distinct.repartitionByRange(_parts(df), *sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    per_part = ranged.groupBy("_part", *keys).agg(F.min(value).alias("_part_min"))
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    per_part = per_part.withColumn(
+        "_carried", F.min("_part_min").over(by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    )
+    inside = Window.partitionBy("_part", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in [*order, value]])
+    ranked = ranged.withColumn("_inside", F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = ranked.join(per_part.select("_part", *keys, "_carried"), ["_part", *keys])
+    prior = F.least(F.col("_carried"), F.col("_inside"))
+    return joined.select(*keys, *order, value, prior.alias("_prior_min"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import positive
+from costlens.operators.ordering import prefix_min_before
 
 
 def budget_filter(
@@ -79,3 +80,22 @@ def recommendation_summary(recommendations: DataFrame) -> DataFrame:
         F.min("predicted_latency").alias("min_predicted_latency"),
         F.min("predicted_energy").alias("min_predicted_energy"),
     )
+
+
+def pareto_front(scored: DataFrame, keys=("device", "dataset")) -> DataFrame:
+    """Configurations not dominated on (predicted latency, predicted energy) within each group.
+
+    A point is dominated when another point of its group is no worse on both predictions and
+    better on one. In (latency, energy) order a point survives exactly when every distinct point
+    before it has a higher energy, so one prefix minimum per group decides the whole front.
+    """
+    keys = list(keys)
+    cand = budget_filter(scored)
+    front = prefix_min_before(cand, keys, ["predicted_latency"], "predicted_energy")
+    front = front.where(F.col("_prior_min").isNull() | (F.col("_prior_min") > F.col("predicted_energy"))).drop("_prior_min")
+    return cand.join(front, [*keys, "predicted_latency", "predicted_energy"], "left_semi")
+
+
+def select_present(df: DataFrame, wanted) -> DataFrame:
+    """Project to the ``wanted`` columns that exist, in that order (absent names are ignored)."""
+    return df.select(*[c for c in wanted if c in df.columns])

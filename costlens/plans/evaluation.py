@@ -218,3 +218,11 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best reported model per search space and target across all reports."""
     return reports.best_model(Tables(spark, base_dir).run_reports)
 
+
+
+def pareto_front(spark: SparkSession, base_dir: str, model_tag: str = DEFAULT_TAG) -> DataFrame:
+    """Per device and dataset, the stored predictions that no other configuration of the same
+    group beats on both predicted latency and predicted energy."""
+    p = Tables(spark, base_dir).cell_predictions.where(F.col("model_tag") == F.lit(model_tag))
+    front = rec.pareto_front(p.select("device", "dataset", "arch_id", "predicted_latency", "predicted_energy").distinct())
+    return front.select("device", "dataset", "arch_id", "predicted_latency", "predicted_energy")
