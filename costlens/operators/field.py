@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, device_id_from_model, finite, tops
-from costlens.operators.ordering import average_ranks, quantile_columns
+from costlens.operators.ordering import average_ranks, exact_quantiles, quantile_columns
 from costlens.spec import GEOMETRY_COLUMNS, TIER_ORDER
 
 COST_COLUMNS = (
@@ -232,15 +232,25 @@ def spearman(results: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- grouped summaries
 
 
+def _medians(df: DataFrame, keys, columns: dict) -> DataFrame:
+    """Exact medians of several columns per group in one pass: the columns are stacked into a
+    long table keyed by their output name, so one distributed ordering serves all of them."""
+    keys = list(keys)
+    parts = F.array(
+        *[F.struct(F.lit(name).alias("_name"), (finite(c) if isinstance(c, str) else c).alias("_v")) for name, c in columns.items()]
+    )
+    long = df.select(*keys, F.inline(parts))
+    q = exact_quantiles(long, [*keys, "_name"], "_v", [0.5])
+    aggs = [F.max(F.when(F.col("_name") == F.lit(name), F.col("value"))).alias(name) for name in columns]
+    return q.groupBy(*keys).agg(*aggs) if keys else q.agg(*aggs)
+
+
 def tier_summary(results: DataFrame) -> DataFrame:
     e = with_errors(results).where(F.col("latency_group").isNotNull())
-    counts = e.groupBy("latency_group").agg(F.count(F.lit(1)).alias("rows"))
     keys = ["latency_group"]
-    med = (
-        counts.join(quantile_columns(e, keys, "_pred", {"median_predicted": 0.5}), keys, "left")
-        .join(quantile_columns(e, keys, "_meas", {"median_measured": 0.5}), keys, "left")
-        .join(quantile_columns(e, keys, "absolute_error", {"median_absolute_error": 0.5}), keys, "left")
-    )
+    counts = e.groupBy("latency_group").agg(F.count(F.lit(1)).alias("rows"))
+    medians = {"median_predicted": F.col("_pred"), "median_measured": F.col("_meas"), "median_absolute_error": F.col("absolute_error")}
+    med = counts.join(_medians(e, keys, medians), keys, "left")
     ordinal = F.coalesce(
         *[F.when(F.col("latency_group") == F.lit(t), F.lit(i)) for i, t in enumerate(TIER_ORDER)], F.lit(len(TIER_ORDER))
     )
@@ -249,14 +259,6 @@ def tier_summary(results: DataFrame) -> DataFrame:
     ).select("position", "latency_group", F.col("rows").cast("bigint"), "median_predicted", "median_measured", "median_absolute_error")
 
 
-def _medians(df: DataFrame, keys, columns: dict[str, str]) -> DataFrame:
-    out = None
-    for name, c in columns.items():
-        q = quantile_columns(df.withColumn("_v", finite(c)), keys, "_v", {name: 0.5})
-        out = q if out is None else out.join(q, keys, "full")
-    return out
-
-
 def device_resource_summary(results: DataFrame) -> DataFrame:
     r = results.where(F.col("real_device").isNotNull())
     keys = ["real_device"]
