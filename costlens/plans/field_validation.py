@@ -67,26 +67,32 @@ def rank_agreement_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pearson(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of predicted and measured field latency, overall and per phone."""
     return field.pearson(Tables(spark, base_dir).field_results)
 
 
 def spearman(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spearman correlation (Pearson of average ranks) of predicted and measured latency, overall and per phone."""
     return field.spearman(Tables(spark, base_dir).field_results)
 
 
 def tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per latency tier: rows and medians of predicted, measured and absolute error."""
     return field.tier_summary(Tables(spark, base_dir).field_results)
 
 
 def device_resource_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per phone: rows and medians of measured latency, CPU per run and memory growth."""
     return field.device_resource_summary(Tables(spark, base_dir).field_results)
 
 
 def device_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per phone: errors, both correlations, median CPU per run and memory growth."""
     return field.device_agreement(Tables(spark, base_dir).field_results)
 
 
 def column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of every timing and resource column of the field results."""
     return field.column_summary(Tables(spark, base_dir).field_results)
 
 
@@ -111,6 +117,7 @@ def clean_non_finite_rows(results: DataFrame, targets=FIELD_TARGETS, features=FI
 
 
 def clean_non_finite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-target model inputs: finite targets only, features as doubles with missing values as 0."""
     return clean_non_finite_rows(Tables(spark, base_dir).field_results)
 
 
