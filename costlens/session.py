@@ -7,7 +7,6 @@ unless ``spark.costlens.outputDir`` names another shared root.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,12 +63,3 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the output root, joined with '/' so it works for any file system URI."""
     return "/".join([output_root(spark)] + [p.strip("/") for p in parts])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
