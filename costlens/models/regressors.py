@@ -30,11 +30,13 @@ def linear_regressor(label: str = "label") -> LinearRegression:
 
 def boosted_regressor(
     label: str = "label", max_trees: int = 250, learning_rate: float = 0.08, max_depth: int = 5, seed: int = 42,
-    early_stopping: bool = True,
+    early_stopping: bool = True, max_bins: int = 32,
 ) -> GBTRegressor:
+    """Boosted trees. ``max_bins`` bounds the split candidates per feature: operation counts have
+    a handful of values, block geometry many more, so callers raise it for block features."""
     params = dict(
         featuresCol="features", labelCol=label, lossType="squared", maxIter=max_trees, stepSize=learning_rate / 2.0,
-        maxDepth=max_depth, maxBins=64, minInstancesPerNode=20, subsamplingRate=1.0, seed=seed, cacheNodeIds=True,
+        maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=20, subsamplingRate=1.0, seed=seed,
     )
     if early_stopping:
         params.update(validationIndicatorCol=VALIDATION_COL, validationTol=1e-4)

@@ -53,7 +53,7 @@ def candidates(spec: FeatureSpec, label: str = "label") -> dict[str, Callable]:
     """Factories of the three candidate regressors, in comparison order."""
     return {
         R.LINEAR: lambda: R.linear_regressor(label),
-        R.BOOSTED: lambda: R.boosted_regressor(label),
+        R.BOOSTED: lambda: R.boosted_regressor(label, max_bins=32 if spec.search_space == CELL_SPACE else 128),
         R.MLP: lambda: R.mlp_regressor(label, numeric_size=len(spec.numeric)),
     }
 
