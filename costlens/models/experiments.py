@@ -14,7 +14,7 @@ from costlens.models import regressors as R
 from costlens.models.features import predictor
 from costlens.models.training import error_metrics, holdout, run_parallel, usable_training_rows, with_early_stop_flag
 from costlens.operators.cells import with_op_counts
-from costlens.operators.splits import capped_sample, group_split, seeded_hash
+from costlens.operators.splits import capped_sample, group_split, seeded_hash, split_flag
 from costlens.spec import CELL_SPEC, DEFAULT_SEED, FeatureSpec
 
 SPLIT_SCHEMA = "split string, test_group string, train_rows bigint, test_rows bigint, mae double, rmse double, mape_percent double"
@@ -39,7 +39,8 @@ def compare_splits(
     spark = table.sparkSession
     make_regressor = make_regressor or (lambda: R.boosted_regressor("label"))
     rows = usable_training_rows(table, spec, target).persist()
-    train, test = holdout(rows, seed=seed)
+    flagged = split_flag(rows, seed=seed).persist()
+    train, test = holdout(rows, flagged=flagged)
     grouped = group_split(rows, "arch_id", seed=seed).persist()
     arch_train = grouped.where(F.col("role") == "train").drop("role")
     arch_test = grouped.where(F.col("role") == "test").drop("role")
@@ -55,6 +56,7 @@ def compare_splits(
     results = run_parallel([task(p) for p in plans], workers)
     out = [(n, g, ntr, nte, m["mae"], m["rmse"], m["mape_percent"]) for n, g, ntr, nte, m in results]
     rows.unpersist()
+    flagged.unpersist()
     grouped.unpersist()
     return spark.createDataFrame(out, SPLIT_SCHEMA)
 

@@ -42,10 +42,14 @@ def with_early_stop_flag(df: DataFrame, seed: int = DEFAULT_SEED, share: float =
     return df.withColumn(R.VALIDATION_COL, F.pmod(h, F.lit(1000)) < F.lit(int(round(1000 * share))))
 
 
-def holdout(rows: DataFrame, share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """(train, test): exactly ceil(share * n) test rows, repeatable under any partitioning."""
-    flagged = split_flag(rows, share, seed)
-    flagged = flagged.persist()
+def holdout(rows: DataFrame, share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED, flagged: DataFrame | None = None):
+    """(train, test): exactly ceil(share * n) test rows, repeatable under any partitioning.
+
+    Pass ``flagged`` (the result of :func:`split_flag`, typically persisted by the caller while
+    several models are fitted) to reuse one split.
+    """
+    if flagged is None:
+        flagged = split_flag(rows, share, seed)
     return flagged.where(~F.col("is_test")).drop("is_test"), flagged.where(F.col("is_test")).drop("is_test")
 
 
@@ -105,10 +109,14 @@ def train_and_select(
     spark = table.sparkSession
     rows_total = table.count()
     usable = usable_training_rows(table, spec, target)
-    train, test = holdout(usable, share, seed)
+    flagged = split_flag(usable, share, seed).persist()
+    train, test = holdout(usable, flagged=flagged)
     train_rows, test_rows = train.count(), test.count()
     makers = models or candidates(spec)
-    fitted = run_parallel([lambda m=m: fit_and_score(spec, m, train, test) for m in makers.values()], workers)
+    try:
+        fitted = run_parallel([lambda m=m: fit_and_score(spec, m, train, test) for m in makers.values()], workers)
+    finally:
+        flagged.unpersist()
     results = []
     for name, (model, metrics) in zip(makers, fitted):
         results.append((name, model, metrics))
