@@ -69,6 +69,24 @@ def op_count_columns(arch_str: str | Column = "arch_str") -> dict[str, Column]:
     return {f"op_count_{op}": op_count(op, arch_str) for op in CELL_OPERATIONS}
 
 
+def add_op_counts(df, arch_str: str | Column = "arch_str", skip_present: bool = False):
+    """Add the five ``op_count_*`` columns, tokenising each architecture string once.
+
+    The token array is a temporary column, so the regular expression runs once per row rather
+    than once per operation (common-subexpression elimination does not reach into the NULL
+    guard of each count).
+    """
+    names = [f"op_count_{op}" for op in CELL_OPERATIONS]
+    if skip_present and all(n in df.columns for n in names):
+        return df
+    tokens = F.col("_op_tokens")
+    counts = {
+        f"op_count_{op}": F.when(tokens.isNotNull(), F.size(F.filter(tokens, lambda t: t == F.lit(op))).cast("bigint"))
+        for op in CELL_OPERATIONS
+    }
+    return df.withColumn("_op_tokens", op_tokens(arch_str)).withColumns(counts).drop("_op_tokens")
+
+
 # ---------------------------------------------------------------- block names
 
 # A block name encodes its geometry; only a full match (no prefix, suffix or newline) parses.

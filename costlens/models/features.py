@@ -16,7 +16,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import block_geometry_columns, op_count_columns
+from costlens.functions.columns import add_op_counts, block_geometry_columns
 from costlens.spec import BLOCK_SPACE, CELL_SPACE, FeatureSpec
 
 
@@ -37,13 +37,12 @@ class DeriveFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         space = self.getOrDefault(self.space)
         if space == CELL_SPACE:
-            derived = op_count_columns("arch_str")
-        elif space == BLOCK_SPACE:
+            return add_op_counts(dataset, "arch_str", skip_present=True)
+        if space == BLOCK_SPACE:
             derived = block_geometry_columns("block_name")
-        else:
-            derived = {}
-        missing = {k: v for k, v in derived.items() if k not in dataset.columns}
-        return dataset.withColumns(missing) if missing else dataset
+            missing = {k: v for k, v in derived.items() if k not in dataset.columns}
+            return dataset.withColumns(missing) if missing else dataset
+        return dataset
 
 
 def encoder_stages(categorical, numeric, output: str = "features"):

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import all_present, op_count_columns, positive
+from costlens.functions.columns import add_op_counts, all_present, positive
 from costlens.spec import CELL_RAW_FEATURES, OP_COUNT_COLUMNS
 
 
 def with_op_counts(df: DataFrame, arch_str: str = "arch_str") -> DataFrame:
     """Add the five ``op_count_*`` columns counted from the architecture string."""
-    return df.withColumns(op_count_columns(arch_str))
+    return add_op_counts(df, arch_str)
 
 
 def cell_features(cells: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import clean, op_count_columns
+from costlens.functions.columns import add_op_counts, clean
 from costlens.operators.blocks import with_geometry
 from costlens.spec import BLOCK_SPACE, CELL_SPACE, GEOMETRY_COLUMNS, OP_COUNT_COLUMNS
 
@@ -47,9 +47,9 @@ def flatten_cells(cell_dump: DataFrame) -> DataFrame:
     string is parsed once rather than once per device.
     """
     chunks = unique_chunks(cell_dump, ["dataset", "first_id"])
-    configs = chunks.select(
-        "dataset", "first_id", "metrics", F.posexplode("config").alias("pos", "cfg")
-    ).withColumns(op_count_columns(F.col("cfg.arch_str")))
+    configs = add_op_counts(
+        chunks.select("dataset", "first_id", "metrics", F.posexplode("config").alias("pos", "cfg")), F.col("cfg.arch_str")
+    )
     latency_keys = F.filter(F.map_keys("metrics"), lambda k: k.endswith(LATENCY_SUFFIX))
     rows = configs.select("*", F.explode(latency_keys).alias("_key"))
     device = _strip_suffix("_key", LATENCY_SUFFIX)
