@@ -3,7 +3,7 @@
 All candidates share one exact, repeatable hold-out of ceil(0.2 * rows) usable rows. Each fit
 runs on Spark (MLlib, or the data-parallel MLP); the driver only receives parameters and
 metrics. The winner is saved as a ``PipelineModel`` without refitting, and a nested run
-report is written next to it. As in the original study, the winner is chosen on the same test
+report is written next to it. The winner is chosen on the same test
 rows whose errors are reported, so the reported error is slightly optimistic.
 """
 
