@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
 from costlens.models.features import predictor
-from costlens.models.training import error_metrics, holdout, run_parallel, usable_training_rows, with_early_stop_flag
+from costlens.models.training import error_metrics, fit_workers, holdout, run_parallel, usable_training_rows, with_early_stop_flag
 from costlens.operators.cells import with_op_counts
 from costlens.operators.splits import capped_sample, group_split, seeded_hash, split_flag
 from costlens.spec import CELL_SPEC, DEFAULT_SEED, FeatureSpec
@@ -32,7 +32,7 @@ def compare_splits(
     target: str = "latency",
     make_regressor=None,
     seed: int = DEFAULT_SEED,
-    workers: int = 6,
+    workers: int | None = None,
 ) -> DataFrame:
     """Refit one model under a random row hold-out, an unseen-architecture hold-out and one
     unseen-device fold per device; one row of errors per hold-out."""
@@ -53,7 +53,7 @@ def compare_splits(
         name, group, tr, te = p
         return lambda: (name, group, tr.count(), te.count(), _fit_eval(spec, make_regressor, tr, te))
 
-    results = run_parallel([task(p) for p in plans], workers)
+    results = run_parallel([task(p) for p in plans], workers or fit_workers(spark, len(plans)))
     out = [(n, g, ntr, nte, m["mae"], m["rmse"], m["mape_percent"]) for n, g, ntr, nte, m in results]
     rows.unpersist()
     flagged.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, finite
 from costlens.models import regressors as R
-from costlens.models.training import run_parallel
+from costlens.models.training import fit_workers, run_parallel
 from costlens.operators.splits import group_kfold
 from costlens.spec import FIELD_FEATURES, FIELD_TARGETS, GEOMETRY_COLUMNS
 
@@ -44,7 +44,7 @@ def forest_model(results: DataFrame, trees: int = 200, depth: int = 6, seed: int
 
 def cross_validate_targets(
     results: DataFrame, targets=FIELD_TARGETS, n_splits: int = 6, num_trees: int = 200, depth: int = 6, seed: int = 42,
-    workers: int = 6,
+    workers: int | None = None,
 ) -> DataFrame:
     """Out-of-fold forest predictions per target over block-grouped folds, pooled per target."""
     spark = results.sparkSession
@@ -66,7 +66,7 @@ def cross_validate_targets(
                 return model.transform(test).select(F.lit(target).alias("target"), "label", "prediction")
 
             jobs.append(job)
-    parts = run_parallel(jobs, workers)
+    parts = run_parallel(jobs, workers or fit_workers(spark, len(jobs)))
     scored_parts.extend(parts)
     if not scored_parts:
         return spark.createDataFrame([], "target string, rows bigint, mae double, rmse double, r2 double, mape_percent double")

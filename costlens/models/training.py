@@ -74,6 +74,15 @@ def error_metrics(scored: DataFrame, label: str = "label", prediction: str = "pr
     return row.asDict()
 
 
+def fit_workers(spark: SparkSession, tasks: int) -> int:
+    """Driver threads for independent fits: two per core of the cluster, at most one per fit.
+
+    Each boosted-tree fit is a chain of small jobs, so several fits in flight keep the cores busy
+    while any one of them waits for its next job to be scheduled.
+    """
+    return max(1, min(tasks, 2 * spark.sparkContext.defaultParallelism))
+
+
 def run_parallel(tasks: list[Callable], workers: int = 4) -> list:
     """Run independent Spark fits from a few driver threads; Spark schedules their jobs together."""
     if len(tasks) <= 1 or workers <= 1:
