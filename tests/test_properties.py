@@ -113,3 +113,42 @@ def test_group_kfold_keeps_groups_together(spark):
     fold_rows = sorted(r["count"] for r in out.groupBy("fold").count().collect())
     expected_rows = sorted(np.bincount([expected[b] for b, _ in rows], minlength=6))
     assert fold_rows == list(expected_rows)
+
+
+def test_expand_copies_splits_heavy_rows_exactly(spark):
+    from costlens.operators.splits import expand_copies
+
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 23)], "k string, _cnt long")
+    out = expand_copies(df, "_cnt", chunk=5).collect()
+    got = {}
+    for r in out:
+        got.setdefault(r["k"], []).append(r["_copy"])
+    assert {k: sorted(v) for k, v in got.items()} == {"a": [0], "b": list(range(7)), "c": list(range(23))}
+
+
+def test_pareto_front_matches_all_pairs_check(spark):
+    from costlens.operators.recommend import pareto_front
+
+    rng = np.random.default_rng(5)
+    n = 300
+    pdf = pd.DataFrame(
+        {
+            "device": rng.choice(["d1", "d2"], n),
+            "dataset": "s",
+            "arch_id": np.arange(n),
+            "predicted_latency": rng.integers(1, 20, n).astype(float),
+            "predicted_energy": rng.integers(1, 20, n).astype(float),
+        }
+    )
+    got = {r["arch_id"] for r in pareto_front(spark.createDataFrame(pdf).repartition(4)).collect()}
+    expected = set()
+    for i, a in pdf.iterrows():
+        same = pdf[pdf.device == a.device]
+        dominated = (
+            (same.predicted_latency <= a.predicted_latency)
+            & (same.predicted_energy <= a.predicted_energy)
+            & ((same.predicted_latency < a.predicted_latency) | (same.predicted_energy < a.predicted_energy))
+        ).any()
+        if not dominated:
+            expected.add(a.arch_id)
+    assert got == expected
