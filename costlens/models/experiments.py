@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
-from costlens.models.features import predictor
+from costlens.models.features import fit_pipeline, predictor
 from costlens.models.training import error_metrics, fit_workers, holdout, run_parallel, usable_training_rows, with_early_stop_flag
 from costlens.operators.cells import with_op_counts
 from costlens.operators.splits import capped_sample, group_split, seeded_hash, split_flag
@@ -21,7 +21,7 @@ SPLIT_SCHEMA = "split string, test_group string, train_rows bigint, test_rows bi
 
 
 def _fit_eval(spec, make_regressor, train: DataFrame, test: DataFrame):
-    model = predictor(spec, make_regressor()).fit(with_early_stop_flag(train))
+    model = fit_pipeline(predictor(spec, make_regressor()), with_early_stop_flag(train))
     m = error_metrics(model.transform(test))
     return m
 

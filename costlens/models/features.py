@@ -8,7 +8,7 @@ an unseen category (or NULL) encodes as all zeros.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -48,23 +48,21 @@ class DeriveFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 def encoder_stages(categorical, numeric, output: str = "features"):
     """Indexers (alphabetical, unseen kept), one-hot (the unseen slot dropped) and assembler."""
     categorical, numeric = list(categorical), list(numeric)
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__index", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categorical
-    ]
-    stages = list(indexers)
-    vectors = []
+    stages, vectors = [], []
     if categorical:
-        stages.append(
+        indexed = [f"{c}__index" for c in categorical]
+        vectors = [f"{c}__onehot" for c in categorical]
+        stages += [
+            # One indexer for all categorical columns learns every vocabulary in a single pass.
+            StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(
-                inputCols=[f"{c}__index" for c in categorical],
-                outputCols=[f"{c}__onehot" for c in categorical],
+                inputCols=indexed,
+                outputCols=vectors,
                 # The indexer's extra slot for unseen values is the last one; dropping it makes
                 # an unseen category all zeros while every seen category keeps its indicator.
                 dropLast=True,
-            )
-        )
-        vectors = [f"{c}__onehot" for c in categorical]
+            ),
+        ]
     stages.append(VectorAssembler(inputCols=vectors + numeric, outputCol=output, handleInvalid="keep"))
     return stages
 
@@ -78,6 +76,30 @@ def predictor(spec: FeatureSpec, regressor) -> Pipeline:
     return Pipeline(stages=[*feature_stages(spec), regressor])
 
 
+def fit_pipeline(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit the encoding stages on ``rows``, then the final estimator on cached encoded rows.
+
+    The encoders need one pass over the raw table; the estimator (a regression or a tree
+    ensemble) makes several. Only the columns the estimator reads are cached, so its passes
+    neither re-parse the raw columns nor hold them in memory. The cache is released once the
+    fit is done.
+    """
+    *prep, estimator = pipeline.getStages()
+    prep_model = Pipeline(stages=prep).fit(rows)
+    encoded = prep_model.transform(rows)
+    reads = [
+        estimator.getOrDefault(p)
+        for p in ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol")
+        if estimator.hasParam(p) and estimator.isDefined(p)
+    ]
+    cached = encoded.select(*[c for c in dict.fromkeys(reads) if c in encoded.columns]).persist()
+    try:
+        fitted = estimator.fit(cached)
+    finally:
+        cached.unpersist()
+    return PipelineModel(stages=[*prep_model.stages, fitted])
+
+
 def one_hot(train: DataFrame, score: DataFrame, column: str = "device") -> DataFrame:
     """Indicators of ``column`` learned from ``train``, applied to every row of ``score``."""
     model = Pipeline(stages=encoder_stages([column], [], output="_ind")).fit(train.select(column))

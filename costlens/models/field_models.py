@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, finite
 from costlens.models import regressors as R
+from costlens.models.features import fit_pipeline
 from costlens.models.training import fit_workers, run_parallel
 from costlens.operators.splits import group_kfold
 from costlens.spec import FIELD_FEATURES, FIELD_TARGETS, GEOMETRY_COLUMNS
@@ -38,7 +39,7 @@ def forest_model(results: DataFrame, trees: int = 200, depth: int = 6, seed: int
     """Fit a forest on every row with a finite measured latency and predict those rows."""
     rows = results.withColumn("label", finite("measured_median_ms")).where(F.col("label").isNotNull())
     rows = _zero_filled(rows, FIELD_FEATURES)
-    model = forest_pipeline(FIELD_FEATURES, "label", trees, depth, seed).fit(rows)
+    model = fit_pipeline(forest_pipeline(FIELD_FEATURES, "label", trees, depth, seed), rows)
     return model.transform(rows).select("block_id", "real_device", "measured_median_ms", F.col("prediction").alias("predicted"))
 
 
@@ -62,7 +63,7 @@ def cross_validate_targets(
             def job(folded=folded, fold=fold, target=target):
                 train = folded.where(F.col("fold") != fold)
                 test = folded.where(F.col("fold") == fold)
-                model = forest_pipeline(CV_FEATURES, "label", num_trees, depth, seed).fit(train)
+                model = fit_pipeline(forest_pipeline(CV_FEATURES, "label", num_trees, depth, seed), train)
                 return model.transform(test).select(F.lit(target).alias("target"), "label", "prediction")
 
             jobs.append(job)

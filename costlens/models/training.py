@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from costlens.functions.columns import geometry_complete, positive
 from costlens.models import regressors as R
-from costlens.models.features import predictor
+from costlens.models.features import fit_pipeline, predictor
 from costlens.models.store import save_model
 from costlens.operators.blocks import with_geometry
 from costlens.operators.cells import training_rows
@@ -92,7 +92,7 @@ def run_parallel(tasks: list[Callable], workers: int = 4) -> list:
 
 
 def fit_and_score(spec: FeatureSpec, make_regressor: Callable, train: DataFrame, test: DataFrame):
-    model = predictor(spec, make_regressor()).fit(with_early_stop_flag(train))
+    model = fit_pipeline(predictor(spec, make_regressor()), with_early_stop_flag(train))
     return model, error_metrics(model.transform(test))
 
 

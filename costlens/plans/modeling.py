@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costlens.models import experiments, field_models, regressors as R
 from costlens.models.features import feature_vectors as encode_vectors
 from costlens.models.features import one_hot as encode_one_hot
-from costlens.models.features import predictor
+from costlens.models.features import fit_pipeline, predictor
 from costlens.models.features import standardize as scale_columns
 from costlens.models.store import load_model, model_exists, save_model
 from costlens.models.training import holdout, train_and_select as fit_candidates
@@ -58,27 +58,17 @@ def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- candidate regressors
 
 
-def fit_cached(pipeline, rows: DataFrame):
-    """Fit ``pipeline`` with its input cached for the duration of the fit: every estimator stage
-    makes its own pass, and the cache spares re-reading and re-parsing the table for each."""
-    rows = rows.persist()
-    try:
-        return pipeline.fit(rows)
-    finally:
-        rows.unpersist()
-
-
 def linear_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares fitted latency of every usable cell row (fit on all of them)."""
     rows = usable_training_rows(Tables(spark, base_dir).cell_results, CELL_SPEC, "latency")
-    model = fit_cached(predictor(CELL_SPEC, R.linear_regressor()), rows)
+    model = fit_pipeline(predictor(CELL_SPEC, R.linear_regressor()), rows)
     return model.transform(rows).select(*KEY_OUT, F.col("prediction").alias("predicted_latency"))
 
 
 def _holdout_predictions(spark, base_dir, make_regressor) -> DataFrame:
     rows = usable_training_rows(Tables(spark, base_dir).cell_results, CELL_SPEC, "latency")
     train, test = holdout(rows)
-    model = fit_cached(predictor(CELL_SPEC, make_regressor()), with_early_stop_flag(train))
+    model = fit_pipeline(predictor(CELL_SPEC, make_regressor()), with_early_stop_flag(train))
     return model.transform(test).select(*KEY_OUT, F.col("prediction").alias("predicted_latency"))
 
 
@@ -173,7 +163,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, save, reload and score: the reloaded predictor must predict exactly as the fitted one."""
     t = Tables(spark, base_dir)
     rows = usable_training_rows(t.cell_results, CELL_SPEC, "latency")
-    fitted = fit_cached(predictor(CELL_SPEC, R.linear_regressor()), rows)
+    fitted = fit_pipeline(predictor(CELL_SPEC, R.linear_regressor()), rows)
     root = run_folder(spark, "roundtrip_models", base_dir)
     save_model(fitted, root, CELL_SPACE, "latency")
     reloaded = load_model(spark, root, CELL_SPACE, "latency")
