@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, device_id_from_model, finite, tops
+from costlens.operators import tiers
 from costlens.operators.ordering import average_ranks, exact_quantiles, quantile_columns
 from costlens.spec import GEOMETRY_COLUMNS, TIER_ORDER
 
@@ -259,6 +260,42 @@ def tier_summary(results: DataFrame) -> DataFrame:
     ).select("position", "latency_group", F.col("rows").cast("bigint"), "median_predicted", "median_measured", "median_absolute_error")
 
 
+def tier_drift(results: DataFrame) -> DataFrame:
+    """Per phone: how blocks move between their predicted tier and the tier their measurement gives.
+
+    The predicted tier is the row's ``latency_group``. The measured tier cuts each phone's
+    finite measured median latencies at that phone's own exact 1/3 and 2/3 quantiles, the rule
+    that made the predicted tiers, so the comparison is one of order rather than scale: a phone
+    that is uniformly slower than the benchmark device shows no drift. Rows without a phone, a
+    known predicted tier or a finite measurement take no part. One row per (phone, predicted
+    tier, measured tier) pair that occurs; ``tier_shift`` is measured minus predicted position
+    (positive: slower on the phone than predicted), ``share`` the pair's part of the phone's
+    rows and ``agreement`` the part of the phone's rows whose two tiers are equal.
+    """
+    rows = (
+        results.withColumn("_meas", finite("measured_median_ms"))
+        .where(F.col("real_device").isNotNull() & F.col("_meas").isNotNull() & F.col("latency_group").isin(*TIER_ORDER))
+        .select("real_device", F.col("latency_group").alias("predicted_tier"), "_meas")
+    )
+    tagged = tiers.assign_tiers(rows, "_meas", ["real_device"], group_col="measured_tier", ordinal_col="_m_ord")
+    pairs = tagged.groupBy("real_device", "predicted_tier", "measured_tier", "_m_ord").agg(F.count(F.lit(1)).alias("rows"))
+    predicted_ord = F.coalesce(*[F.when(F.col("predicted_tier") == F.lit(t), F.lit(i)) for i, t in enumerate(TIER_ORDER)])
+    # At most one row per tier pair, nine per phone, share this window.
+    phone = Window.partitionBy("real_device")
+    phone_rows = F.sum("rows").over(phone)
+    agreeing = F.sum(F.when(F.col("_m_ord") == predicted_ord, F.col("rows")).otherwise(F.lit(0))).over(phone)
+    return pairs.select(
+        "real_device",
+        "predicted_tier",
+        "measured_tier",
+        (F.col("_m_ord") - predicted_ord).cast("bigint").alias("tier_shift"),
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") / phone_rows).alias("share"),
+        phone_rows.cast("bigint").alias("phone_rows"),
+        (agreeing / phone_rows).alias("agreement"),
+    )
+
+
 def device_resource_summary(results: DataFrame) -> DataFrame:
     r = results.where(F.col("real_device").isNotNull())
     keys = ["real_device"]

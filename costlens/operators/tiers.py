@@ -18,15 +18,27 @@ from costlens.operators.splits import expand_copies
 from costlens.spec import TIER_ORDER
 
 
-def assign_tiers(df: DataFrame, value: str = "predicted_latency") -> DataFrame:
-    """Add ``latency_group`` and ``tier_ordinal`` from the exact 1/3 and 2/3 quantile edges."""
-    edges = quantile_columns(df.select(value), [], value, {"_e1": 1.0 / 3.0, "_e2": 2.0 / 3.0})
-    # A one-row table of two edges.
-    tagged = df.crossJoin(F.broadcast(edges))
+def assign_tiers(
+    df: DataFrame,
+    value: str = "predicted_latency",
+    keys: Sequence[str] = (),
+    group_col: str = "latency_group",
+    ordinal_col: str = "tier_ordinal",
+) -> DataFrame:
+    """Add ``group_col`` and ``ordinal_col`` from the exact 1/3 and 2/3 quantile edges of ``value``.
+
+    With ``keys`` the edges are those of each key group (rows with a NULL key are dropped);
+    the edge table has one row per group and joins back on the keys, so AQE broadcasts it only
+    when its measured size is small.
+    """
+    keys = list(keys)
+    edges = quantile_columns(df.select(*keys, value), keys, value, {"_e1": 1.0 / 3.0, "_e2": 2.0 / 3.0})
+    # Without keys the edges are a one-row table of two values.
+    tagged = df.join(edges, keys) if keys else df.crossJoin(F.broadcast(edges))
     v = F.col(value)
     ordinal = F.when(v <= F.col("_e1"), 0).when(v <= F.col("_e2"), 1).otherwise(2)
     group = F.element_at(F.array(*[F.lit(t) for t in TIER_ORDER]), ordinal + 1)
-    return tagged.withColumns({"latency_group": group, "tier_ordinal": ordinal.cast("bigint")}).drop("_e1", "_e2")
+    return tagged.withColumns({group_col: group, ordinal_col: ordinal.cast("bigint")}).drop("_e1", "_e2")
 
 
 def tier_sample(tiered: DataFrame, order: Sequence[str], out_cols: Sequence[str], k: int = 8) -> DataFrame:

@@ -81,6 +81,11 @@ def tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return field.tier_summary(Tables(spark, base_dir).field_results)
 
 
+def tier_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per phone: blocks by predicted tier and by the tier of their own measurement, with agreement."""
+    return field.tier_drift(Tables(spark, base_dir).field_results)
+
+
 def device_resource_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per phone: rows and medians of measured latency, CPU per run and memory growth."""
     return field.device_resource_summary(Tables(spark, base_dir).field_results)

@@ -118,6 +118,29 @@ def test_tiers_keep_ties_together(spark):
     assert counts == {"fast": 4, "medium": 2, "slow": 3}
 
 
+def test_tier_drift_compares_each_phone_with_its_own_edges(spark):
+    rows = [
+        ("p1", "fast", 1.0), ("p1", "slow", 2.0), ("p1", "medium", 3.0),
+        # A uniformly slower phone keeps every block's tier.
+        ("p2", "fast", 10.0), ("p2", "medium", 20.0), ("p2", "slow", 30.0),
+        # Rows without a phone, a known tier or a finite measurement take no part.
+        (None, "fast", 1.0), ("p1", "warp", 1.0), ("p1", None, 1.0), ("p1", "fast", NAN), ("p2", "slow", None),
+    ]
+    df = spark.createDataFrame(rows, "real_device string, latency_group string, measured_median_ms double")
+    got = {
+        (r["real_device"], r["predicted_tier"], r["measured_tier"]): (r["tier_shift"], r["rows"], r["phone_rows"], r["agreement"])
+        for r in field.tier_drift(df).collect()
+    }
+    assert got == {
+        ("p1", "fast", "fast"): (0, 1, 3, pytest.approx(1 / 3)),
+        ("p1", "slow", "medium"): (-1, 1, 3, pytest.approx(1 / 3)),
+        ("p1", "medium", "slow"): (1, 1, 3, pytest.approx(1 / 3)),
+        ("p2", "fast", "fast"): (0, 1, 3, 1.0),
+        ("p2", "medium", "medium"): (0, 1, 3, 1.0),
+        ("p2", "slow", "slow"): (0, 1, 3, 1.0),
+    }
+
+
 def test_medium_tier_sample_comes_from_the_middle(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(9)], "id long, predicted_latency double").withColumns(
         {"latency_group": F.lit("medium"), "tier_ordinal": F.lit(1).cast("bigint")}
