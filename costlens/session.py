@@ -36,8 +36,17 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "cos
     return spark
 
 
+class CheckpointDirUnsetError(RuntimeError):
+    """A cluster session has no ``spark.checkpoint.dir`` to write shared checkpoints and outputs to."""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when none is set."""
+    """Return the session's checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir``). Only a local-mode session
+    without one gets a private folder of its own; on a cluster every executor must reach the
+    folder, so an unset setting is an error rather than a machine-local guess.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -46,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if not sc.master.startswith("local"):
+        raise CheckpointDirUnsetError("set spark.checkpoint.dir to a folder shared by the driver and every executor")
     folder = tempfile.mkdtemp(prefix="costlens-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
