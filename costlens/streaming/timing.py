@@ -35,24 +35,20 @@ def _update_state(warmup: int, timed: int):
     keep = warmup + timed
 
     def update(key, frames, state):
+        # Held runs come first, so the first copy of a run_id seen is the one kept.
+        parts = []
         if state.exists:
             started, run_ids, elapsed = state.get
-            held = {int(r): (int(s), int(r), int(e)) for s, r, e in zip(started, run_ids, elapsed)}
-        else:
-            held = {}
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            starts = pdf["started_us"].to_numpy(dtype="int64")
-            ids = pdf["run_id"].to_numpy(dtype="int64")
-            ns = pdf["elapsed_ns"].to_numpy(dtype="int64")
-            for s, r, e in zip(starts, ids, ns):
-                held.setdefault(int(r), (int(s), int(r), int(e)))
-            if len(held) > keep:
-                held = dict(sorted(held.items(), key=lambda kv: (kv[1][0], kv[1][1]))[:keep])
-        window = sorted(held.values(), key=lambda v: (v[0], v[1]))[:keep]
-        state.update(([v[0] for v in window], [v[1] for v in window], [v[2] for v in window]))
-        ms = np.array([v[2] for v in window[warmup:keep]], dtype=float) / 1e6
+            parts.append(pd.DataFrame({"started_us": started, "run_id": run_ids, "elapsed_ns": elapsed}))
+        parts.extend(pdf[["started_us", "run_id", "elapsed_ns"]] for pdf in frames if not pdf.empty)
+        if not parts:
+            return
+        held = pd.concat(parts, ignore_index=True).astype("int64").drop_duplicates("run_id", keep="first")
+        window = held.sort_values(["started_us", "run_id"], kind="mergesort").head(keep)
+        state.update(
+            (window["started_us"].tolist(), window["run_id"].tolist(), window["elapsed_ns"].tolist())
+        )
+        ms = window["elapsed_ns"].to_numpy(dtype=float)[warmup:keep] / 1e6
         if ms.size == 0:
             return
         yield pd.DataFrame(
