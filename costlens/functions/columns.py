@@ -110,6 +110,17 @@ def geometry_complete() -> Column:
     return all_present(GEOMETRY_COLUMNS)
 
 
+# ---------------------------------------------------------------- benchmark device families
+
+# A benchmark device name ends in its hardware version, as in ``<family>_v<n>``.
+DEVICE_VERSION_SUFFIX = r"_v\d+$"
+
+
+def device_family(device: str | Column = "device") -> Column:
+    """The device name without its ``_v<n>`` version suffix; a name without one is its own family."""
+    return F.regexp_replace(col(device), DEVICE_VERSION_SUFFIX, "")
+
+
 # ---------------------------------------------------------------- phone identifiers
 
 

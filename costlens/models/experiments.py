@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.functions.columns import device_family
 from costlens.models import regressors as R
 from costlens.models.features import fit_pipeline, predictor
 from costlens.models.training import error_metrics, fit_workers, holdout, run_parallel, usable_training_rows, with_early_stop_flag
@@ -61,6 +62,43 @@ def compare_splits(
     return spark.createDataFrame(out, SPLIT_SCHEMA)
 
 
+FAMILY_SCHEMA = (
+    "family string, devices bigint, train_rows bigint, test_rows bigint, mae double, rmse double, mape_percent double"
+)
+
+
+def family_transfer_errors(
+    table: DataFrame,
+    spec: FeatureSpec = CELL_SPEC,
+    target: str = "latency",
+    make_regressor=None,
+    workers: int | None = None,
+) -> DataFrame:
+    """Refit one model with each device family held out whole; one row of errors per family.
+
+    A family is a device name without its ``_v<n>`` version suffix. Holding out every version
+    of a family at once measures how the model carries over to new hardware rather than to a
+    new version of hardware it has seen. The held-out devices' indicators encode as all zeros,
+    as for any category unseen in training. Families are a short list (one entry per hardware
+    line); each fit reads the whole table.
+    """
+    spark = table.sparkSession
+    make_regressor = make_regressor or (lambda: R.boosted_regressor("label"))
+    rows = usable_training_rows(table, spec, target).withColumn("_family", device_family("device")).persist()
+    families = rows.groupBy("_family").agg(F.count_distinct("device").alias("_devices")).orderBy("_family").collect()
+
+    def task(family: str, devices: int):
+        train = rows.where(F.col("_family") != F.lit(family)).drop("_family")
+        test = rows.where(F.col("_family") == F.lit(family)).drop("_family")
+        return lambda: (family, devices, train.count(), test.count(), _fit_eval(spec, make_regressor, train, test))
+
+    tasks = [task(r["_family"], int(r["_devices"])) for r in families]
+    results = run_parallel(tasks, workers or fit_workers(spark, len(tasks)))
+    rows.unpersist()
+    out = [(f, d, ntr, nte, m["mae"], m["rmse"], m["mape_percent"]) for f, d, ntr, nte, m in results]
+    return spark.createDataFrame(out, FAMILY_SCHEMA)
+
+
 def split_headline(splits: DataFrame) -> DataFrame:
     """Random-split MAE, unseen-architecture MAE and the hardest unseen device."""
     dev = splits.where(F.col("split") == "device")

@@ -183,6 +183,12 @@ def compare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_parquet(out, run_folder(spark, "compare_splits", base_dir))
 
 
+def device_transfer_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted-tree latency errors on each device family when no version of it was in training."""
+    out = experiments.family_transfer_errors(Tables(spark, base_dir).cell_results)
+    return write_parquet(out, run_folder(spark, "device_transfer_errors", base_dir))
+
+
 def split_headline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-split and unseen-architecture MAE and the hardest unseen device.
 

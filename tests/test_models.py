@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
-from costlens.models.experiments import permutation_importance
+from costlens.models.experiments import family_transfer_errors, permutation_importance
 from costlens.models.features import predictor
 from costlens.models.store import ModelNotFoundError, load_model
 from costlens.models.training import train_and_select
@@ -40,6 +42,26 @@ def synthetic_cells(spark, n=1500, seed=7):
     return spark.createDataFrame(pdf)
 
 
+def test_family_hold_out_matches_a_refit_per_family(spark):
+    # Made-up device names: two versions of one family and a device without a version suffix.
+    names = {"dev_a": "fam_x_v1", "dev_b": "fam_x_v2", "dev_c": "solo"}
+    mapping = F.create_map(*[F.lit(v) for kv in names.items() for v in kv])
+    cells = synthetic_cells(spark, n=600).withColumn("device", mapping[F.col("device")])
+    got = {r["family"]: r for r in family_transfer_errors(cells, make_regressor=R.linear_regressor, workers=1).collect()}
+    assert {f: r["devices"] for f, r in got.items()} == {"fam_x": 2, "solo": 1}
+    pdf = cells.select("device").toPandas()
+    family = pdf["device"].map(lambda d: re.sub(r"_v\d+$", "", d))
+    labelled = cells.withColumn("label", F.col("latency"))
+    for f, r in got.items():
+        train = labelled.where(F.regexp_replace("device", r"_v\d+$", "") != f)
+        test = labelled.where(F.regexp_replace("device", r"_v\d+$", "") == f)
+        model = predictor(CELL_SPEC, R.linear_regressor()).fit(train)
+        err = model.transform(test).select((F.col("prediction") - F.col("label")).alias("e")).toPandas()["e"]
+        assert (r["train_rows"], r["test_rows"]) == (int((family != f).sum()), int((family == f).sum()))
+        assert r["mae"] == pytest.approx(err.abs().mean(), rel=1e-6)
+        assert r["rmse"] == pytest.approx(float(np.sqrt((err**2).mean())), rel=1e-6)
+
+
 def test_mlp_beats_linear_and_survives_save_and_load(spark, scratch):
     cells = synthetic_cells(spark).withColumn("label", F.col("latency"))
     train, test = cells.where(F.col("arch_id") % 5 != 0), cells.where(F.col("arch_id") % 5 == 0)
