@@ -105,16 +105,23 @@ WARMUP_RUNS = 10
 TIMED_RUNS = 50
 
 
-def timed_runs(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_RUNS) -> DataFrame:
-    """Timed runs per (phone, block): copies of a run once, warm-up dropped, later runs ignored.
+def run_window(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_RUNS) -> DataFrame:
+    """The first ``warmup + timed`` runs per (phone, block) by start, copies of a run once.
 
-    ``row_number() <= warmup + timed`` is a per-group limit, so Spark keeps at most that many
-    rows per group in each task before the shuffle (a group with millions of runs ships 60).
+    Adds ``device_id``, the 1-based run position ``_n`` and ``ms``. ``row_number() <= warmup +
+    timed`` is a per-group limit, so Spark keeps at most that many rows per group in each task
+    before the shuffle (a group with millions of runs ships 60); later runs never enter the
+    statistics.
     """
     unique = runs.dropDuplicates(["run_id"]).withColumn("device_id", device_id_from_model("device_model"))
     order = Window.partitionBy("device_id", "block_id").orderBy("started_at", "run_id")
     numbered = unique.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= warmup + timed)
-    return numbered.where(F.col("_n") > warmup).withColumn("ms", F.col("elapsed_ns") / 1e6)
+    return numbered.withColumn("ms", F.col("elapsed_ns") / 1e6)
+
+
+def timed_runs(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_RUNS) -> DataFrame:
+    """Timed runs per (phone, block): the run window without its first ``warmup`` runs."""
+    return run_window(runs, warmup, timed).where(F.col("_n") > warmup)
 
 
 def _interpolated(sorted_values, p: float):
@@ -160,6 +167,29 @@ def field_timing_table(runs: DataFrame) -> DataFrame:
     )
 
 
+def warmup_curve(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_RUNS) -> DataFrame:
+    """Per phone and run position: how slow the run is relative to its block's timed median.
+
+    Every run of the window is divided by the median of its (phone, block) timed runs, so
+    blocks of any size compare; a position whose median ratio is still well above 1 after the
+    warm-up runs means the warm-up is too short for that phone. Blocks whose timed median is
+    not positive take no part. ``blocks`` counts the blocks with a run time at that position;
+    the median is exact and spread over many tasks when one phone holds most runs.
+    """
+    window = run_window(runs, warmup, timed)
+    medians = timing_statistics(window.where(F.col("_n") > warmup)).select("device_id", "block_id", "median_ms")
+    rel = (
+        window.join(medians, ["device_id", "block_id"])
+        .where(F.col("median_ms") > 0)
+        .select("device_id", F.col("_n").cast("bigint").alias("run_position"), (F.col("ms") / F.col("median_ms")).alias("ratio"))
+    )
+    keys = ["device_id", "run_position"]
+    counts = rel.groupBy(*keys).agg(F.count("ratio").cast("bigint").alias("blocks"), F.avg("ratio").alias("mean_ratio"))
+    med = quantile_columns(rel, keys, "ratio", {"median_ratio": 0.5})
+    phase = F.when(F.col("run_position") <= warmup, F.lit("warmup")).otherwise(F.lit("timed"))
+    return counts.join(med, keys, "left").select(*keys, phase.alias("phase"), "blocks", "mean_ratio", "median_ratio")
+
+
 # ---------------------------------------------------------------- ranks and correlations
 
 

@@ -20,6 +20,11 @@ def field_timing_table(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_parquet(stats, out_dir or run_folder(spark, "field_timing_table", base_dir))
 
 
+def warmup_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per phone and run position: run time relative to the block's timed median (the warm-up curve)."""
+    return field.warmup_curve(Tables(spark, base_dir).field_runs)
+
+
 def normalize_device_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw phone model strings of the timing logs with their stable ids."""
     return field.normalize_device_ids(Tables(spark, base_dir).field_runs)

@@ -141,6 +141,27 @@ def test_tier_drift_compares_each_phone_with_its_own_edges(spark):
     }
 
 
+def test_warmup_curve_divides_runs_by_the_timed_median(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up timing runs: one block with two warm-up runs, three timed runs and a later run
+    # outside the window; one copy of a run; a block whose timed runs all take 0 ns.
+    ms = [10, 8, 2, 2, 4, 100]
+    rows = [("Phone A", 1, i, ms[i] * 1_000_000, t0 + dt.timedelta(seconds=i)) for i in range(6)]
+    rows.append(rows[2])
+    rows += [("Phone A", 2, 10 + i, 0 if i >= 2 else 5, t0 + dt.timedelta(seconds=i)) for i in range(5)]
+    runs = spark.createDataFrame(rows, "device_model string, block_id long, run_id long, elapsed_ns long, started_at timestamp")
+    got = sorted(tuple(r) for r in field.warmup_curve(runs, warmup=2, timed=3).collect())
+    assert got == [
+        ("phone_a", 1, "warmup", 1, 5.0, 5.0),
+        ("phone_a", 2, "warmup", 1, 4.0, 4.0),
+        ("phone_a", 3, "timed", 1, 1.0, 1.0),
+        ("phone_a", 4, "timed", 1, 1.0, 1.0),
+        ("phone_a", 5, "timed", 1, 2.0, 2.0),
+    ]
+
+
 def test_medium_tier_sample_comes_from_the_middle(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(9)], "id long, predicted_latency double").withColumns(
         {"latency_group": F.lit("medium"), "tier_ordinal": F.lit(1).cast("bigint")}
