@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, device_id_from_model, finite, tops
 from costlens.operators import tiers
-from costlens.operators.ordering import average_ranks, exact_quantiles, quantile_columns
+from costlens.operators.ordering import average_ranks, distribution, exact_quantiles, quantile_columns
 from costlens.spec import GEOMETRY_COLUMNS, TIER_ORDER
 
 COST_COLUMNS = (
@@ -379,17 +379,9 @@ def column_summary(results: DataFrame, columns=SUMMARY_COLUMNS) -> DataFrame:
     present_cols = [c for c in columns if c in results.columns]
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), finite(c).alias("value")) for c in present_cols])
     long = results.select(F.inline(pairs))
-    valid = long.where(F.col("value").isNotNull())
-    stats = valid.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    q = quantile_columns(valid, ["column_name"], "value", {"median": 0.5, "q25": 0.25, "q75": 0.75, "q90": 0.9})
+    stats = distribution(long, ["column_name"], "value", {"median": 0.5, "q25": 0.25, "q75": 0.75, "q90": 0.9})
     names = results.sparkSession.createDataFrame([(c,) for c in present_cols], "column_name string")
-    return names.join(stats, "column_name", "left").join(q, "column_name", "left").select(
+    return names.join(stats, "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "median", "q25", "q75", "q90", "min", "max",

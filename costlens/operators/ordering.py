@@ -88,6 +88,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     keys = list(keys)
     pos = positions(df.where(F.col(value).isNotNull()).select(*keys, value), keys, [value])
+    return _quantiles_of_positions(pos, keys, value, probs)
+
+
+def _quantiles_of_positions(pos: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
     n1 = (F.col("_n") - 1).cast("double")
     start, end = F.col("_start"), F.col("_start") + F.col("_cnt")
     hits = []
@@ -110,14 +114,40 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     return agg.select(*keys, "quantile", interpolated.cast("double").alias("value"))
 
 
+def _pivot_quantiles(q: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    aggs = [F.max(F.when(F.col("quantile") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
+    return q.groupBy(*keys).agg(*aggs) if keys else q.agg(*aggs)
+
+
+def distribution(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and the named exact quantiles.
+
+    Everything comes from one table of distinct (group, value) pairs with copy counts, so the
+    input is scanned once. The deviation is a second pass over that table around the group's
+    mean, which keeps it as accurate as a one-pass running variance. ``std`` is NULL for a
+    group of one value. Groups with a NULL key, and NULL values, take no part.
+    """
+    keys = list(keys)
+    pos = positions(df.where(F.col(value).isNotNull()).select(*keys, value), keys, [value])
+    v, w = F.col(value), F.col("_cnt")
+    moments = pos.groupBy(*keys).agg(
+        F.max("_n").alias("count"), (F.sum(v * w) / F.sum(w)).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max")
+    )
+    # One row per group joins back; AQE broadcasts it when its measured size is small.
+    centred = pos.join(moments.select(*keys, "mean"), keys) if keys else pos.crossJoin(F.broadcast(moments.select("mean")))
+    squares = centred.groupBy(*keys).agg(F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
+    count = F.col("count")
+    std = F.when(count > 1, F.sqrt(F.col("_ss") / (count - 1)))
+    spread = moments.join(squares, keys) if keys else moments.crossJoin(squares)
+    quantiles = _pivot_quantiles(_quantiles_of_positions(pos, keys, value, sorted(set(probs.values()))), keys, probs)
+    out = spread.join(quantiles, keys) if keys else spread.crossJoin(quantiles)
+    return out.select(*keys, count.cast("bigint").alias("count"), "mean", std.alias("std"), "min", "max", *probs)
+
+
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles pivoted to one column per name: ``keys, name1, name2, ...``."""
     keys = list(keys)
-    q = exact_quantiles(df, keys, value, sorted(set(probs.values())))
-    aggs = [F.max(F.when(F.col("quantile") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
-    if keys:
-        return q.groupBy(*keys).agg(*aggs)
-    return q.agg(*aggs)
+    return _pivot_quantiles(exact_quantiles(df, keys, value, sorted(set(probs.values()))), keys, probs)
 
 
 def average_ranks(df: DataFrame, keys: Sequence[str], value: str, rank_col: str) -> DataFrame:
