@@ -190,6 +190,32 @@ def warmup_curve(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_
     return counts.join(med, keys, "left").select(*keys, phase.alias("phase"), "blocks", "mean_ratio", "median_ratio")
 
 
+def upload_delays(runs: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per phone: how long after a run started its upload arrived, counting each run once.
+
+    ``runs`` counts runs with both timestamps; the mean, exact median, 90th and 99th percentile
+    and the largest delay are in seconds, and ``late_runs`` / ``late_share`` count the runs that
+    arrived more than ``late_after_hours`` after they started. The delay quantiles tell how long
+    an incremental job must wait before a (phone, block) table stops changing.
+    """
+    unique = runs.dropDuplicates(["run_id"]).select(
+        device_id_from_model("device_model").alias("device_id"),
+        ((F.unix_micros("uploaded_at") - F.unix_micros("started_at")) / 1e6).alias("delay_s"),
+    )
+    probs = {"median_delay_s": 0.5, "q90_delay_s": 0.9, "q99_delay_s": 0.99}
+    dist = distribution(unique, ["device_id"], "delay_s", probs)
+    late = unique.groupBy("device_id").agg(F.count_if(F.col("delay_s") > F.lit(float(late_after_hours) * 3600.0)).alias("late_runs"))
+    return dist.join(late, "device_id").select(
+        "device_id",
+        F.col("count").alias("runs"),
+        F.col("mean").alias("mean_delay_s"),
+        *probs,
+        F.col("max").alias("max_delay_s"),
+        F.col("late_runs").cast("bigint").alias("late_runs"),
+        (F.col("late_runs") / F.col("count")).alias("late_share"),
+    )
+
+
 # ---------------------------------------------------------------- ranks and correlations
 
 

@@ -25,6 +25,11 @@ def warmup_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return field.warmup_curve(Tables(spark, base_dir).field_runs)
 
 
+def upload_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per phone: the delay between a run's start and its upload, with the share of late uploads."""
+    return field.upload_delays(Tables(spark, base_dir).field_runs)
+
+
 def normalize_device_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw phone model strings of the timing logs with their stable ids."""
     return field.normalize_device_ids(Tables(spark, base_dir).field_runs)

@@ -162,6 +162,25 @@ def test_warmup_curve_divides_runs_by_the_timed_median(spark):
     ]
 
 
+def test_upload_delays_count_each_run_once(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up uploads: one after 10 s, one two days late, a copy of the first and one without an upload time.
+    rows = [
+        ("Phone A", 1, 1, 5, t0, t0 + dt.timedelta(seconds=10)),
+        ("Phone A", 1, 2, 5, t0, t0 + dt.timedelta(days=2)),
+        ("Phone A", 1, 1, 5, t0, t0 + dt.timedelta(seconds=10)),
+        ("Phone A", 1, 3, 5, t0, None),
+    ]
+    runs = spark.createDataFrame(
+        rows, "device_model string, block_id long, run_id long, elapsed_ns long, started_at timestamp, uploaded_at timestamp"
+    )
+    (r,) = field.upload_delays(runs).collect()
+    assert (r["device_id"], r["runs"], r["late_runs"], r["late_share"]) == ("phone_a", 2, 1, 0.5)
+    assert (r["median_delay_s"], r["max_delay_s"]) == ((10 + 172800) / 2, 172800.0)
+
+
 def test_medium_tier_sample_comes_from_the_middle(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(9)], "id long, predicted_latency double").withColumns(
         {"latency_group": F.lit("medium"), "tier_ordinal": F.lit(1).cast("bigint")}
