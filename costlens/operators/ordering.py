@@ -88,10 +88,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     keys = list(keys)
     pos = positions(df.where(F.col(value).isNotNull()).select(*keys, value), keys, [value])
-    return _quantiles_of_positions(pos, keys, value, probs)
+    return quantiles_of_positions(pos, keys, value, probs)
 
 
-def _quantiles_of_positions(pos: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+def quantiles_of_positions(pos: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Interpolated quantiles read off a :func:`positions` table of ``value`` (``keys, quantile, value``)."""
     n1 = (F.col("_n") - 1).cast("double")
     start, end = F.col("_start"), F.col("_start") + F.col("_cnt")
     hits = []
@@ -114,7 +115,8 @@ def _quantiles_of_positions(pos: DataFrame, keys: list[str], value: str, probs:
     return agg.select(*keys, "quantile", interpolated.cast("double").alias("value"))
 
 
-def _pivot_quantiles(q: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+def pivot_quantiles(q: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """One column per named probability from ``keys, quantile, value`` rows."""
     aggs = [F.max(F.when(F.col("quantile") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
     return q.groupBy(*keys).agg(*aggs) if keys else q.agg(*aggs)
 
@@ -139,7 +141,7 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str
     count = F.col("count")
     std = F.when(count > 1, F.sqrt(F.col("_ss") / (count - 1)))
     spread = moments.join(squares, keys) if keys else moments.crossJoin(squares)
-    quantiles = _pivot_quantiles(_quantiles_of_positions(pos, keys, value, sorted(set(probs.values()))), keys, probs)
+    quantiles = pivot_quantiles(quantiles_of_positions(pos, keys, value, sorted(set(probs.values()))), keys, probs)
     out = spread.join(quantiles, keys) if keys else spread.crossJoin(quantiles)
     return out.select(*keys, count.cast("bigint").alias("count"), "mean", std.alias("std"), "min", "max", *probs)
 
@@ -147,7 +149,7 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles pivoted to one column per name: ``keys, name1, name2, ...``."""
     keys = list(keys)
-    return _pivot_quantiles(exact_quantiles(df, keys, value, sorted(set(probs.values()))), keys, probs)
+    return pivot_quantiles(exact_quantiles(df, keys, value, sorted(set(probs.values()))), keys, probs)
 
 
 def average_ranks(df: DataFrame, keys: Sequence[str], value: str, rank_col: str) -> DataFrame:
