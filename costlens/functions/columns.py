@@ -58,11 +58,18 @@ def op_tokens(arch_str: str | Column = "arch_str") -> Column:
     return F.regexp_extract_all(col(arch_str), F.lit(ARCH_TOKEN_PATTERN), 1)
 
 
+def count_of(tokens: Column, op: str) -> Column:
+    """Elements of a token array equal to ``op``: the array's size less its size without them.
+
+    ``array_remove`` is compiled with the rest of the stage, unlike a lambda ``filter``.
+    """
+    return (F.size(tokens) - F.size(F.array_remove(tokens, F.lit(op)))).cast("bigint")
+
+
 def op_count(op: str, arch_str: str | Column = "arch_str") -> Column:
     """Number of tokens whose operation name equals ``op`` exactly; NULL for a NULL string."""
     s = col(arch_str)
-    tokens = op_tokens(s)
-    return F.when(s.isNotNull(), F.size(F.filter(tokens, lambda t: t == F.lit(op))).cast("bigint"))
+    return F.when(s.isNotNull(), count_of(op_tokens(s), op))
 
 
 def op_count_columns(arch_str: str | Column = "arch_str") -> dict[str, Column]:
@@ -81,7 +88,7 @@ def add_op_counts(df, arch_str: str | Column = "arch_str", skip_present: bool =
         return df
     tokens = F.col("_op_tokens")
     counts = {
-        f"op_count_{op}": F.when(tokens.isNotNull(), F.size(F.filter(tokens, lambda t: t == F.lit(op))).cast("bigint"))
+        f"op_count_{op}": F.when(tokens.isNotNull(), count_of(tokens, op))
         for op in CELL_OPERATIONS
     }
     return df.withColumn("_op_tokens", op_tokens(arch_str)).withColumns(counts).drop("_op_tokens")
