@@ -96,13 +96,19 @@ def quantiles_of_positions(pos: DataFrame, keys: list[str], value: str, probs: S
     n1 = (F.col("_n") - 1).cast("double")
     start, end = F.col("_start"), F.col("_start") + F.col("_cnt")
     hits = []
+    any_hit = F.lit(False)
     for p in probs:
         h = F.lit(float(p)) * n1
         lo = F.floor(h)
         hit_lo = (start <= lo) & (lo < end)
         hit_hi = (start <= lo + 1) & (lo + 1 < end)
         hits.append(F.struct(F.lit(float(p)).alias("q"), h.alias("h"), hit_lo.alias("lo"), hit_hi.alias("hi")))
-    exploded = pos.select(*keys, value, F.explode(F.filter(F.array(*hits), lambda s: s["lo"] | s["hi"])).alias("_hit"))
+        any_hit = any_hit | hit_lo | hit_hi
+    # A compiled filter first keeps the few values per group that some quantile reads; only
+    # those build and explode the array of hits.
+    exploded = pos.where(any_hit).select(
+        *keys, value, F.explode(F.filter(F.array(*hits), lambda s: s["lo"] | s["hi"])).alias("_hit")
+    )
     agg = exploded.groupBy(*keys, F.col("_hit.q").alias("quantile")).agg(
         F.max(F.when(F.col("_hit.lo"), F.col(value))).alias("_v_lo"),
         F.max(F.when(F.col("_hit.hi"), F.col(value))).alias("_v_hi"),
