@@ -203,15 +203,15 @@ def upload_delays(runs: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
         ((F.unix_micros("uploaded_at") - F.unix_micros("started_at")) / 1e6).alias("delay_s"),
     )
     probs = {"median_delay_s": 0.5, "q90_delay_s": 0.9, "q99_delay_s": 0.99}
-    dist = distribution(unique, ["device_id"], "delay_s", probs)
-    late = unique.groupBy("device_id").agg(F.count_if(F.col("delay_s") > F.lit(float(late_after_hours) * 3600.0)).alias("late_runs"))
-    return dist.join(late, "device_id").select(
+    late = {"late_runs": F.col("delay_s") > F.lit(float(late_after_hours) * 3600.0)}
+    dist = distribution(unique, ["device_id"], "delay_s", probs, counts_where=late)
+    return dist.select(
         "device_id",
         F.col("count").alias("runs"),
         F.col("mean").alias("mean_delay_s"),
         *probs,
         F.col("max").alias("max_delay_s"),
-        F.col("late_runs").cast("bigint").alias("late_runs"),
+        "late_runs",
         (F.col("late_runs") / F.col("count")).alias("late_share"),
     )
 

@@ -127,19 +127,25 @@ def pivot_quantiles(q: DataFrame, keys: list[str], probs: dict[str, float]) -> D
     return q.groupBy(*keys).agg(*aggs) if keys else q.agg(*aggs)
 
 
-def distribution(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+def distribution(
+    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], counts_where: dict[str, Column] | None = None
+) -> DataFrame:
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and the named exact quantiles.
 
     Everything comes from one table of distinct (group, value) pairs with copy counts, so the
     input is scanned once. The deviation is a second pass over that table around the group's
     mean, which keeps it as accurate as a one-pass running variance. ``std`` is NULL for a
-    group of one value. Groups with a NULL key, and NULL values, take no part.
+    group of one value. ``counts_where`` names conditions on ``value``; each adds a column
+    counting the group's values that meet it. Groups with a NULL key, and NULL values, take
+    no part.
     """
     keys = list(keys)
+    counts_where = dict(counts_where or {})
     pos = positions(df.where(F.col(value).isNotNull()).select(*keys, value), keys, [value])
     v, w = F.col(value), F.col("_cnt")
     moments = pos.groupBy(*keys).agg(
-        F.max("_n").alias("count"), (F.sum(v * w) / F.sum(w)).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max")
+        F.max("_n").alias("count"), (F.sum(v * w) / F.sum(w)).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max"),
+        *[F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("bigint").alias(name) for name, cond in counts_where.items()],
     )
     # One row per group joins back; AQE broadcasts it when its measured size is small.
     centred = pos.join(moments.select(*keys, "mean"), keys) if keys else pos.crossJoin(F.broadcast(moments.select("mean")))
@@ -149,7 +155,9 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str
     spread = moments.join(squares, keys) if keys else moments.crossJoin(squares)
     quantiles = pivot_quantiles(quantiles_of_positions(pos, keys, value, sorted(set(probs.values()))), keys, probs)
     out = spread.join(quantiles, keys) if keys else spread.crossJoin(quantiles)
-    return out.select(*keys, count.cast("bigint").alias("count"), "mean", std.alias("std"), "min", "max", *probs)
+    return out.select(
+        *keys, count.cast("bigint").alias("count"), "mean", std.alias("std"), "min", "max", *probs, *counts_where
+    )
 
 
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
