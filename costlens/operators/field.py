@@ -173,8 +173,9 @@ def warmup_curve(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_
     Every run of the window is divided by the median of its (phone, block) timed runs, so
     blocks of any size compare; a position whose median ratio is still well above 1 after the
     warm-up runs means the warm-up is too short for that phone. Blocks whose timed median is
-    not positive take no part. ``blocks`` counts the blocks with a run time at that position;
-    the median is exact and spread over many tasks when one phone holds most runs.
+    not positive take no part. ``blocks`` counts the blocks with a run time at that position
+    (a position without any gives no row); count, mean and exact median come from one table of
+    distinct ratios, spread over many tasks when one phone holds most runs.
     """
     window = run_window(runs, warmup, timed)
     medians = timing_statistics(window.where(F.col("_n") > warmup)).select("device_id", "block_id", "median_ms")
@@ -184,10 +185,11 @@ def warmup_curve(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_
         .select("device_id", F.col("_n").cast("bigint").alias("run_position"), (F.col("ms") / F.col("median_ms")).alias("ratio"))
     )
     keys = ["device_id", "run_position"]
-    counts = rel.groupBy(*keys).agg(F.count("ratio").cast("bigint").alias("blocks"), F.avg("ratio").alias("mean_ratio"))
-    med = quantile_columns(rel, keys, "ratio", {"median_ratio": 0.5})
+    dist = distribution(rel, keys, "ratio", {"median_ratio": 0.5})
     phase = F.when(F.col("run_position") <= warmup, F.lit("warmup")).otherwise(F.lit("timed"))
-    return counts.join(med, keys, "left").select(*keys, phase.alias("phase"), "blocks", "mean_ratio", "median_ratio")
+    return dist.select(
+        *keys, phase.alias("phase"), F.col("count").alias("blocks"), F.col("mean").alias("mean_ratio"), "median_ratio"
+    )
 
 
 def upload_delays(runs: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

@@ -6,7 +6,7 @@ n AS (SELECT *, row_number() OVER (PARTITION BY device_id, block_id ORDER BY sta
 w AS (SELECT device_id, block_id, rn, elapsed_ns / 1e6 AS ms FROM n WHERE rn <= 60),
 m AS (SELECT device_id, block_id, quantile_cont(ms, 0.5) AS median_ms FROM w WHERE rn > 10 GROUP BY device_id, block_id),
 r AS (SELECT w.device_id, CAST(w.rn AS BIGINT) AS run_position, w.ms / m.median_ms AS ratio
-      FROM w JOIN m ON w.device_id = m.device_id AND w.block_id = m.block_id WHERE m.median_ms > 0)
+      FROM w JOIN m ON w.device_id = m.device_id AND w.block_id = m.block_id WHERE m.median_ms > 0 AND w.ms IS NOT NULL)
 SELECT device_id, run_position, CASE WHEN run_position <= 10 THEN 'warmup' ELSE 'timed' END AS phase,
        CAST(count(ratio) AS BIGINT) AS blocks, avg(ratio) AS mean_ratio, quantile_cont(ratio, 0.5) AS median_ratio
 FROM r GROUP BY device_id, run_position
