@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, device_id_from_model, finite, tops
 from costlens.operators import tiers
-from costlens.operators.ordering import average_ranks, distribution, exact_quantiles, quantile_columns
+from costlens.operators.ordering import average_ranks, distribution, exact_quantiles
 from costlens.spec import GEOMETRY_COLUMNS, TIER_ORDER
 
 COST_COLUMNS = (
