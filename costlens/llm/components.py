@@ -9,37 +9,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.session import ensure_checkpoint_dir
+from costlens.llm.storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an edge table ``a, b`` (bigint), except lone loops.
 
     ``component`` is the smallest node that links reach. In each round every node joins its
-    neighbour of least random priority and the edges are redrawn between what is left, which
-    shrinks the graph by a constant factor on average, also for long chains. No node's
-    neighbours are ever gathered in one place, so a hub with very many links is no hot spot.
+    neighbour of least priority (a hash), and the edges are redrawn between what is left. A star
+    takes two rounds, and long chains shrink by a constant factor on average. No node's neighbours
+    are ever gathered in one place, so a hub with very many links is no hot spot.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     steps: list[DataFrame] = []
-    edges = edges.where("a <> b").select("a", "b").distinct().checkpoint()
+    priority = lambda node: F.struct(F.xxhash64(F.col(node)).alias("p"), F.col(node).alias("to"))
+    edges = stored(edges.where("a <> b").select("a", "b").distinct())
     while not edges.isEmpty():
-        priority = lambda node: F.struct(F.xxhash64(F.col(node), F.lit(len(steps))).alias("p"), F.col(node).alias("to"))
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = both.groupBy("a").agg(F.min(priority("b")).alias("next")).select(
-            F.col("a").alias("node"), F.least(F.col("next"), priority("a"))["to"].alias("to")
-        ).checkpoint()
+        best = both.groupBy("a").agg(F.min(priority("b")).alias("best"))
+        step = stored(best.select(F.col("a").alias("node"), F.least("best", priority("a"))["to"].alias("to")))
         steps.append(step)
         redrawn = edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
         redrawn = redrawn.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-        edges = redrawn.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+        edges = stored(redrawn.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = steps.pop()
     while steps:
         later = roots.select(F.col("node").alias("to"), F.col("to").alias("root"))
         roots = steps.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
-    roots = roots.checkpoint()
+    roots = stored(roots)
     names = roots.groupBy("to").agg(F.min("node").alias("component"))
     return roots.join(names, "to").select("node", "component")
 

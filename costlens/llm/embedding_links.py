@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.components import connected_components, local_components, run_starts, whole_runs
-from costlens.session import ensure_checkpoint_dir
+from costlens.llm.storage import stored
 from costlens.sources.tables import read_table
 
 COSINE = 0.93
@@ -116,7 +116,6 @@ def embedding_classes(
 ) -> DataFrame:
     """Per vec_id: ``n_links``, the smallest vec_id reachable (``component_id``), and ``kept`` if that is itself."""
     spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     sound = F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
@@ -130,7 +129,8 @@ def embedding_classes(
     sound = sound.where(F.size("vector") == size).select("vec_id", "label", "vector", F.xxhash64("label", "vector").alias("h1"), F.xxhash64("vector", "label").alias("h2"))
     distinct = sound.groupBy("h1", "h2").agg(
         F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")
-    ).checkpoint()
+    )
+    distinct = stored(distinct)
     sample = distinct.orderBy("h1").limit(max(64, SAMPLE_NUMBERS // size)).select("vector").toArrow()["vector"].combine_chunks()
     index = spark.sparkContext.broadcast(HammingTables(_matrix(sample, size), count, cosine))
 
@@ -156,7 +156,8 @@ def embedding_classes(
         "first", "copies", "vector", "strings", "table", "block", (F.col("block") != F.col("other")).alias("cut"),
         F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
     )
-    found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_pairs_in_cells(cosine, size), "first long, links long, other long").checkpoint()
+    cells = cells.repartition("cell").sortWithinPartitions("cell")
+    found = stored(cells.mapInArrow(_pairs_in_cells(cosine, size), "first long, links long, other long"))
 
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     heads = distinct.select("h1", "h2", "first", "copies").join(links, "first", "left")

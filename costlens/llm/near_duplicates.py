@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.components import connected_components, local_components, run_starts, whole_runs
+from costlens.llm.storage import stored
 from costlens.llm.text import ranges, shingle_hashes, text_slices
-from costlens.session import ensure_checkpoint_dir
 from costlens.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -148,10 +148,9 @@ def _links(similarity):
 
 def duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` of every document; the class is named by its smallest doc_id."""
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = rows.where("doc_id is not null")
-    signed = named.mapInArrow(_signatures, "doc_id long, f1 long, f2 long, n long, bands array<long>").checkpoint()
+    signed = stored(named.mapInArrow(_signatures, "doc_id long, f1 long, f2 long, n long, bands array<long>"))
 
     distinct = signed.groupBy("f1", "f2", "n", "bands").agg(F.min("doc_id").alias("first"))
     copies = signed.join(distinct.select("f1", "f2", "first"), ["f1", "f2"]).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.llm.storage import stored
 from costlens.llm.text import text_slices
-from costlens.session import ensure_checkpoint_dir
 from costlens.sources.tables import read_table
 
 ORDER = 5
@@ -81,9 +81,9 @@ def kneser_ney(grams: DataFrame, order: int = ORDER) -> DataFrame:
     ``kind`` 0 is the log probability of a seen n-gram, 1 the log weight that its context leaves to
     lower orders.
     """
-    tables = [grams.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()]
+    tables = [stored(grams.groupBy("gram").agg(F.sum("n").alias("n")))]
     for k in range(order - 1, 0, -1):  # lower orders count the different bytes before an n-gram
-        tables.append(tables[-1].groupBy(F.col("gram").bitwiseAND((1 << 8 * k) - 1).alias("gram")).agg(F.count("*").alias("n")).checkpoint())
+        tables.append(stored(tables[-1].groupBy(F.col("gram").bitwiseAND((1 << 8 * k) - 1).alias("gram")).agg(F.count("*").alias("n"))))
     entries, lower = None, None
     for k, table in enumerate(reversed(tables), 1):
         once, twice, thrice, more = (x or 0 for x in table.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first())
@@ -102,7 +102,7 @@ def kneser_ney(grams: DataFrame, order: int = ORDER) -> DataFrame:
             table = table.withColumn("suffix", F.col("gram").bitwiseAND((1 << 8 * (k - 1)) - 1)).join(lower, "suffix")
             rest = F.col("p_lower")
         probability = (F.col("n") - F.col("discount") + F.col("left") * rest) / F.col("total")
-        table = table.select("gram", probability.alias("p")).checkpoint()
+        table = stored(table.select("gram", probability.alias("p")))
         lower = table.select(F.col("gram").alias("suffix"), F.col("p").alias("p_lower"))
         each = table.select(F.lit(k).alias("order"), F.lit(0).alias("kind"), F.col("gram").alias("code"), F.log("p").alias("value"))
         weights = contexts.select(F.lit(k), F.lit(1), "context", F.log(F.col("left") / F.col("total")))
@@ -145,7 +145,7 @@ class ModelPart:
 def _parts(entries: DataFrame) -> list[ModelPart]:
     """The model in parts of bounded size; a part is read only when its turn comes."""
     before = F.when(F.col("kind") == 1, F.col("code")).otherwise(F.shiftright("code", 8)).bitwiseAND(255)
-    entries = entries.withColumn("previous", F.when(F.col("order") > 1, before).otherwise(-1).cast("int")).checkpoint()
+    entries = stored(entries.withColumn("previous", F.when(F.col("order") > 1, before).otherwise(-1).cast("int")))
     sizes = dict(entries.groupBy("previous").count().collect())
     groups, room = [[]], PART_ENTRIES
     for byte in range(256):
@@ -186,7 +186,6 @@ def classify(
     docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = QUANTILE
 ) -> DataFrame:
     """The documents with ``perplexity``, ``limit`` (the language's threshold) and ``accepted``."""
-    ensure_checkpoint_dir(docs.sparkSession)
     good = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     good = good.where("quality = 1 and coalesce(toxic, 0) = 0").select("labelled")
     slim = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.col(lang).alias("lang"))
