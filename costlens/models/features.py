@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from costlens.functions.columns import add_op_counts, block_geometry_columns
 from costlens.spec import BLOCK_SPACE, CELL_SPACE, FeatureSpec
 
+WEIGHT_COL = "_weight"
+GROUPS_PER_PARTITION = 50_000
+
 
 class DeriveFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the parsed features of a search space: operation counts or block geometry.
@@ -76,25 +80,43 @@ def predictor(spec: FeatureSpec, regressor) -> Pipeline:
     return Pipeline(stages=[*feature_stages(spec), regressor])
 
 
+def grouped_rows(estimator, encoded: DataFrame) -> DataFrame:
+    """Training rows with equal features as one row: their mean label, weighted by their number.
+
+    For squared loss this has the same optimum as the single rows, and the number of groups is
+    bounded by the feature values that occur, not by the size of the table.
+    """
+    label = estimator.getOrDefault("labelCol")
+    keys = [estimator.getOrDefault("featuresCol")]
+    if estimator.hasParam("validationIndicatorCol") and estimator.isDefined("validationIndicatorCol"):
+        keys.append(estimator.getOrDefault("validationIndicatorCol"))
+    grouped = encoded.where(F.col(label).isNotNull()).groupBy(*keys)
+    return grouped.agg(F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias(WEIGHT_COL))
+
+
 def fit_pipeline(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit the encoding stages on ``rows``, then the final estimator on cached encoded rows.
 
-    The encoders need one pass over the raw table; the estimator (a regression or a tree
-    ensemble) makes several. Only the columns the estimator reads are cached, so its passes
-    neither re-parse the raw columns nor hold them in memory. The cache is released once the
-    fit is done.
+    Regressors with squared loss get grouped and weighted rows, which are few; forests draw
+    single rows and so get them. The cache is released once the fit is done.
     """
     *prep, estimator = pipeline.getStages()
     prep_model = Pipeline(stages=prep).fit(rows)
     encoded = prep_model.transform(rows)
-    reads = [
-        estimator.getOrDefault(p)
-        for p in ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol")
-        if estimator.hasParam(p) and estimator.isDefined(p)
-    ]
-    cached = encoded.select(*[c for c in dict.fromkeys(reads) if c in encoded.columns]).persist()
+    if isinstance(estimator, RandomForestRegressor):
+        cached = encoded.select(estimator.getOrDefault("featuresCol"), estimator.getOrDefault("labelCol")).persist()
+        training = cached
+    else:
+        cached = grouped_rows(estimator, encoded).persist()
+        groups, total = cached.agg(F.count(F.lit(1)), F.sum(WEIGHT_COL)).first()
+        # Boosting runs many small jobs, so its few rows stay in few partitions.
+        training = cached.coalesce(1 + groups // GROUPS_PER_PARTITION)
+        estimator = estimator.copy({estimator.weightCol: WEIGHT_COL})
+        if isinstance(estimator, GBTRegressor) and total:
+            least = min(0.49, estimator.getMinInstancesPerNode() / total)
+            estimator = estimator.copy({estimator.minInstancesPerNode: 1, estimator.minWeightFractionPerNode: least})
     try:
-        fitted = estimator.fit(cached)
+        fitted = estimator.fit(training)
     finally:
         cached.unpersist()
     return PipelineModel(stages=[*prep_model.stages, fitted])

@@ -1,11 +1,12 @@
 """A ReLU multi-layer perceptron regressor trained data-parallel on Spark.
 
 MLlib has no neural regressor, so this estimator trains one with federated averaging
-(McMahan et al., 2017): rows are hashed into bounded shards; each round the current weights
-are broadcast, every shard runs a few epochs of mini-batch Adam in NumPy on its own rows, and
+(McMahan et al., 2017): rows are hashed into a fixed number of shards; each round the current
+weights are broadcast, every shard runs a few epochs of mini-batch Adam in NumPy on its own rows, and
 the new weights are the row-weighted mean of the shards' results. A seeded 10% of the rows is
 held out for early stopping; the best round's weights are kept. Only the weights (a few
-thousand numbers per shard) travel to the driver, never rows.
+thousand numbers per shard) travel to the driver, never rows. Rows may carry weights: equal rows
+are meant to come as one weighted row, which bounds a shard by the feature values that occur.
 
 Numeric slots (the last ``numericSize`` entries of the feature vector) are standardised with
 the training mean and population deviation; indicator slots stay as they are.
@@ -22,14 +23,14 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasWeightCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.workers import ship_by_value
 
-ROWS_PER_SHARD = 50_000
+SHARDS = 4
 
 # Slots of the per-round aggregate that carry counts rather than weights.
 N_SLOT, VAL_SSE_SLOT, VAL_N_SLOT = -1, -2, -3
@@ -59,7 +60,7 @@ def forward(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     return a[:, 0]
 
 
-def _gradients(params, x, y, alpha):
+def _gradients(params, x, y, w, alpha):
     acts = [x]
     a = x
     layers = len(params) // 2
@@ -69,19 +70,19 @@ def _gradients(params, x, y, alpha):
             a = np.maximum(a, 0.0)
         acts.append(a)
     n = x.shape[0]
-    delta = (acts[-1][:, 0] - y)[:, None] / n
+    delta = ((acts[-1][:, 0] - y) * w / w.sum())[:, None]
     grads = [None] * len(params)
     for i in reversed(range(layers)):
-        w = params[2 * i]
-        grads[2 * i] = acts[i].T @ delta + alpha * w / n
+        layer = params[2 * i]
+        grads[2 * i] = acts[i].T @ delta + alpha * layer / n
         grads[2 * i + 1] = delta.sum(axis=0)
         if i > 0:
-            delta = (delta @ w.T) * (acts[i] > 0)
+            delta = (delta @ layer.T) * (acts[i] > 0)
     return grads
 
 
-def local_adam(params, x, y, epochs, batch, lr, alpha, rng):
-    """Mini-batch Adam for ``epochs`` passes over (x, y), starting from ``params``."""
+def local_adam(params, x, y, w, epochs, batch, lr, alpha, rng):
+    """Mini-batch Adam for ``epochs`` passes over (x, y) with row weights ``w``, starting from ``params``."""
     params = [p.copy() for p in params]
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -92,7 +93,7 @@ def local_adam(params, x, y, epochs, batch, lr, alpha, rng):
         order = rng.permutation(n)
         for start in range(0, n, batch):
             idx = order[start:start + batch]
-            g = _gradients(params, x[idx], y[idx], alpha)
+            g = _gradients(params, x[idx], y[idx], w[idx], alpha)
             t += 1
             for k in range(len(params)):
                 m[k] = b1 * m[k] + (1 - b1) * g[k]
@@ -120,7 +121,7 @@ def unflatten(flat: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
 # ---------------------------------------------------------------- Spark estimator
 
 
-class _MLPParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed):
+class _MLPParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasWeightCol):
     hiddenLayers = Param(Params._dummy(), "hiddenLayers", "hidden layer sizes", TypeConverters.toListInt)
     learningRate = Param(Params._dummy(), "learningRate", "Adam step size", TypeConverters.toFloat)
     batchSize = Param(Params._dummy(), "batchSize", "mini-batch rows", TypeConverters.toInt)
@@ -131,13 +132,13 @@ class _MLPParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed):
     patienceEpochs = Param(Params._dummy(), "patienceEpochs", "epochs without improvement before stopping", TypeConverters.toInt)
     tol = Param(Params._dummy(), "tol", "minimum validation improvement", TypeConverters.toFloat)
     numericSize = Param(Params._dummy(), "numericSize", "trailing slots to standardise", TypeConverters.toInt)
-    rowsPerShard = Param(Params._dummy(), "rowsPerShard", "target rows per shard", TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "parts trained side by side and averaged", TypeConverters.toInt)
 
     def __init__(self):
         super().__init__()
         self._setDefault(
             hiddenLayers=[64, 32], learningRate=0.001, batchSize=128, maxEpochs=400, localEpochs=5, alpha=0.0001,
-            validationFraction=0.1, patienceEpochs=10, tol=1e-4, numericSize=0, rowsPerShard=ROWS_PER_SHARD, seed=42,
+            validationFraction=0.1, patienceEpochs=10, tol=1e-4, numericSize=0, shards=SHARDS, seed=42,
         )
 
 
@@ -155,24 +156,25 @@ class MLPRegressor(Estimator, _MLPParams, DefaultParamsReadable, DefaultParamsWr
     def _fit(self, dataset: DataFrame) -> "MLPRegressionModel":
         g = self.getOrDefault
         seed = int(g(self.seed)) & 0x7FFFFFFF
-        rows = dataset.select(vector_to_array(g(self.featuresCol)).alias("x"), F.col(g(self.labelCol)).cast("double").alias("y"))
+        weight = F.col(g(self.weightCol)).cast("double") if self.isDefined(self.weightCol) else F.lit(1.0)
+        rows = dataset.select(vector_to_array(g(self.featuresCol)).alias("x"), F.col(g(self.labelCol)).cast("double").alias("y"), weight.alias("w"))
         rows = rows.where(F.col("y").isNotNull())
         n_rows, width = rows.agg(F.count(F.lit(1)), F.max(F.size("x"))).first()
         if not n_rows:
             raise ValueError("no training rows")
         k = g(self.numericSize)
         slots = list(range(width - k, width))
-        # Means and population deviations of the numeric slots: one distributed aggregate.
-        moments = rows.agg(
-            *[F.avg(F.col("x")[i]).alias(f"m{i}") for i in slots], *[F.stddev_pop(F.col("x")[i]).alias(f"s{i}") for i in slots]
-        ).first() if slots else None
+        # Weighted means and population deviations of the numeric slots, one aggregate each.
+        average = lambda x: F.sum(x * F.col("w")) / F.sum("w")
+        moments = rows.agg(*[average(F.col("x")[i]).alias(f"m{i}") for i in slots]).first() if slots else None
+        spread = rows.agg(*[F.sqrt(average(F.pow(F.col("x")[i] - moments[f"m{i}"], 2))).alias(f"s{i}") for i in slots]).first() if slots else None
         mean = np.zeros(width)
         scale = np.ones(width)
         for i in slots:
             mean[i] = moments[f"m{i}"] or 0.0
-            s = moments[f"s{i}"] or 0.0
+            s = spread[f"s{i}"] or 0.0
             scale[i] = s if s > 0 else 1.0
-        shards = max(1, int(math.ceil(n_rows / g(self.rowsPerShard))))
+        shards = g(self.shards)
         h = F.xxhash64(F.lit(seed), "x", "y")
         prepared = (
             rows.withColumns(
@@ -182,7 +184,7 @@ class MLPRegressor(Estimator, _MLPParams, DefaultParamsReadable, DefaultParamsWr
                     "_h": h,
                 }
             )
-            .repartition(shards, "_shard")
+            .repartitionById(shards, "_shard")
             .persist()
         )
         sizes = [width, *g(self.hiddenLayers), 1]
@@ -246,17 +248,18 @@ def _round_function(shared, sizes, mean, scale, epochs, batch, lr, alpha, seed,
             return
         x = (np.stack(pdf["x"].to_numpy()) - mean) / scale
         y = pdf["y"].to_numpy(dtype=float)
+        w = pdf["w"].to_numpy(dtype=float)
         val = pdf["_val"].to_numpy(dtype=bool)
         params = unflatten(np.asarray(shared.value), sizes)
-        val_sse = float(np.sum((forward(params, x[val]) - y[val]) ** 2)) if val.any() else 0.0
-        train_x, train_y = x[~val], y[~val]
+        val_sse = float(np.sum(w[val] * (forward(params, x[val]) - y[val]) ** 2)) if val.any() else 0.0
+        train_x, train_y, train_w = x[~val], y[~val], w[~val]
         shard = int(pdf["_shard"].iloc[0])
         if len(train_y):
             rng = np.random.default_rng([seed, round_no, shard])
-            params = local_adam(params, train_x, train_y, epochs, batch, lr, alpha, rng)
-        flat = flatten(params) * len(train_y)
+            params = local_adam(params, train_x, train_y, train_w, epochs, batch, lr, alpha, rng)
+        flat = flatten(params) * train_w.sum()
         slots = np.concatenate([np.arange(flat.size), [N_SLOT, VAL_SSE_SLOT, VAL_N_SLOT]]).astype("int32")
-        values = np.concatenate([flat, [float(len(train_y)), val_sse, float(val.sum())]])
+        values = np.concatenate([flat, [float(train_w.sum()), val_sse, float(w[val].sum())]])
         yield pd.DataFrame({"i": slots, "v": values})
 
     return run

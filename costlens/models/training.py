@@ -186,6 +186,6 @@ def write_run_report(spark: SparkSession, path, spec, target, dataset_name, rows
         spec.search_space, dataset_name, int(rows_total), int(rows_used), target,
         (list(spec.categorical), list(spec.numeric)), float(share), int(seed),
         [(name, m["mae"], m["rmse"], m["mape_percent"]) for name, _, m in results],
-        best, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        best, dt.datetime.now(dt.timezone.utc),
     )
     spark.createDataFrame([record], REPORT_SCHEMA).coalesce(1).write.mode("overwrite").json(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens.session import output_path
 
@@ -25,6 +26,13 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name that changes when files below ``path`` are added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    row = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.count("*")).first()
+    return f"{(row[0] or 0) & (2**64 - 1):016x}-{row[1]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from costlens.functions.columns import positive, present
 from costlens.operators import errors, recommend as rec, reports, tiers
 from costlens.operators.errors import DEFAULT_TAG, KEYS
-from costlens.plans.common import run_folder
-from costlens.sources.csv_io import write_csv
+from costlens.plans.common import run_folder, write_parquet
+from costlens.sources.csv_io import read_csv, write_csv
 from costlens.sources.tables import Tables
 
 
@@ -105,12 +105,14 @@ def prediction_report_rows(predictions: DataFrame, cells: DataFrame) -> DataFram
 def prediction_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per (target, model tag) errors of stored predictions, plus one nested JSON report per target."""
     t = Tables(spark, base_dir)
-    rows = prediction_report_rows(t.cell_predictions, t.cell_results)
+    folder = out_dir or run_folder(spark, "prediction_report", base_dir)
+    # The pairs are joined once: the nested report is made from the written rows.
+    rows = write_parquet(prediction_report_rows(t.cell_predictions, t.cell_results), f"{folder}-rows")
     nested = rows.groupBy("target").agg(
         F.sort_array(F.collect_list(F.struct("model_tag", "pairs", "mae", "rmse", "mape_percent"))).alias("results"),
         F.max(F.when(F.col("best"), F.col("model_tag"))).alias("best_model"),
     )
-    nested.write.mode("overwrite").json(out_dir or run_folder(spark, "prediction_report", base_dir))
+    nested.write.mode("overwrite").json(folder)
     return rows
 
 
@@ -146,15 +148,15 @@ def recommend(
     max_energy: float | None = None,
     device: str | None = None,
     dataset: str | None = None,
-    top: int = 10,
+    top_n: int = 10,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Top-N stored predictions under budgets, written as CSV with a header (also when empty)."""
     p = Tables(spark, base_dir).cell_predictions
-    out = rec.recommend(p, model_tag, sort_by, max_latency, max_energy, device, dataset, top)
+    out = rec.recommend(p, model_tag, sort_by, max_latency, max_energy, device, dataset, top_n)
     path = out_dir or run_folder(spark, "recommendations", base_dir)
     write_csv(out.coalesce(1), path)
-    return spark.read.schema(out.schema).option("header", True).csv(path)
+    return read_csv(spark, path, out.schema)
 
 
 def recommendation_summary(
@@ -166,11 +168,11 @@ def recommendation_summary(
     max_energy: float | None = None,
     device: str | None = None,
     dataset: str | None = None,
-    top: int = 10,
+    top_n: int = 10,
 ) -> DataFrame:
     """Count and best predictions of a top-N recommendation."""
     p = Tables(spark, base_dir).cell_predictions
-    return rec.recommendation_summary(rec.recommend(p, model_tag, sort_by, max_latency, max_energy, device, dataset, top))
+    return rec.recommendation_summary(rec.recommend(p, model_tag, sort_by, max_latency, max_energy, device, dataset, top_n))
 
 
 # ---------------------------------------------------------------- tiers over stored predictions

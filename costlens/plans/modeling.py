@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.functions.columns import geometry_complete
 from costlens.models import experiments, field_models, regressors as R
 from costlens.models.features import feature_vectors as encode_vectors
 from costlens.models.features import one_hot as encode_one_hot
@@ -19,10 +20,10 @@ from costlens.models.store import load_model, model_exists, save_model
 from costlens.models.training import holdout, train_and_select as fit_candidates
 from costlens.models.training import usable_training_rows, with_early_stop_flag
 from costlens.operators import blocks, cells, recommend as rec, tiers
-from costlens.plans.common import path_exists, run_folder, write_parquet
-from costlens.sources.csv_io import write_csv
-from costlens.sources.tables import Tables
-from costlens.spec import BLOCK_SPACE, CELL_SPACE, CELL_SPEC, spec_for
+from costlens.plans.common import input_version, path_exists, run_folder, write_parquet
+from costlens.sources.csv_io import read_csv, write_csv
+from costlens.sources.tables import Tables, table_path
+from costlens.spec import BLOCK_SPACE, CELL_SPACE, CELL_SPEC, GEOMETRY_COLUMNS, spec_for
 
 KEY_OUT = ("dataset", "arch_id", "device", "latency")
 
@@ -138,11 +139,16 @@ def recommend_scored(
     max_energy: float | None = None,
     device: str | None = None,
     dataset: str | None = None,
-    top: int = 10,
+    top_n: int = 10,
     out_dir: str | None = None,
+    model_root: str | None = None,
 ) -> DataFrame:
-    """Score every complete configuration, then the top N under budgets; written with a header."""
-    root = ensure_models(spark, base_dir, CELL_SPACE, ("latency", "energy"))
+    """Score every complete configuration, then the top N under budgets; written with a header.
+
+    A model store named by ``model_root`` must hold both models; the folder's own store trains
+    them on first use.
+    """
+    root = model_root or ensure_models(spark, base_dir, CELL_SPACE, ("latency", "energy"))
     rows = cells.scorable_rows(Tables(spark, base_dir).cell_results)
     # Filter on device and dataset before scoring, so the models only see candidate rows.
     if device is not None:
@@ -151,12 +157,47 @@ def recommend_scored(
         rows = rows.where(F.col("dataset") == F.lit(dataset))
     scored = score_rows(spark, root, rows)
     cand = rec.budget_filter(scored, max_latency, max_energy)
-    out = rec.top_n(cand, rec.recommendation_order(sort_by), top).select(
+    out = rec.top_n(cand, rec.recommendation_order(sort_by), top_n).select(
         "position", "dataset", "arch_id", "device", "latency", "energy", "predicted_latency", "predicted_energy"
     )
     path = out_dir or run_folder(spark, "recommendations_scored", base_dir)
     write_csv(out.coalesce(1), path)
-    return spark.read.schema(out.schema).option("header", True).csv(path)
+    return read_csv(spark, path, out.schema)
+
+
+def recommend_blocks(
+    spark: SparkSession,
+    base_dir: str,
+    sort_by: str = "latency",
+    max_latency: float | None = None,
+    max_energy: float | None = None,
+    device: str | None = None,
+    dataset: str | None = None,
+    top_n: int = 10,
+    compact: bool = False,
+    out_dir: str | None = None,
+    model_root: str | None = None,
+) -> DataFrame:
+    """Score every complete block, then the top N under budgets; written with a header.
+
+    Blocks have no dataset, so a dataset filter is an error. ``compact`` leaves out the search
+    space and the geometry. For ``model_root`` see :func:`recommend_scored`.
+    """
+    if dataset is not None:
+        raise ValueError("blocks belong to no dataset; leave the dataset filter out")
+    root = model_root or ensure_models(spark, base_dir, BLOCK_SPACE, ("latency", "energy"))
+    rows = Tables(spark, base_dir).block_results.select("block_id", "device", "block_name").distinct()
+    if device is not None:
+        rows = rows.where(F.col("device") == F.lit(device))
+    scored = score_rows(spark, root, blocks.with_geometry(rows).where(geometry_complete()), BLOCK_SPACE)
+    order = rec.recommendation_order(sort_by, ("block_id", "device", "block_name"))
+    best = rec.top_n(rec.budget_filter(scored, max_latency, max_energy), order, top_n).withColumn("search_space", F.lit(BLOCK_SPACE))
+    long_only = () if compact else ("search_space",)
+    geometry = () if compact else GEOMETRY_COLUMNS
+    out = rec.select_present(best, ("position", *long_only, "block_id", "device", "predicted_latency", "predicted_energy", *geometry, "block_name"))
+    path = out_dir or run_folder(spark, "recommendations_blocks", base_dir)
+    write_csv(out.coalesce(1), path)
+    return read_csv(spark, path, out.schema)
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +221,12 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree errors under random, unseen-architecture and unseen-device hold-outs."""
     out = experiments.compare_splits(Tables(spark, base_dir).cell_results)
-    return write_parquet(out, run_folder(spark, "compare_splits", base_dir))
+    return write_parquet(out, _splits_folder(spark, base_dir))
+
+
+def _splits_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where the hold-out table of exactly these measurements lies."""
+    return run_folder(spark, f"compare_splits/{input_version(spark, table_path(base_dir, 'cell_results'))}", base_dir)
 
 
 def device_transfer_errors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,9 +238,9 @@ def device_transfer_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_headline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-split and unseen-architecture MAE and the hardest unseen device.
 
-    Reuses the hold-out table written by :func:`compare_splits` for the same folder.
+    Reuses the hold-out table that :func:`compare_splits` wrote for the same, unchanged files.
     """
-    path = run_folder(spark, "compare_splits", base_dir)
+    path = _splits_folder(spark, base_dir)
     splits = spark.read.parquet(path) if path_exists(spark, path + "/_SUCCESS") else compare_splits(spark, base_dir)
     return experiments.split_headline(splits)
 

@@ -42,12 +42,10 @@ def capped_sample(spark: SparkSession, base_dir: str, cap: int = 5000, seed: int
 def group_membership(spark: SparkSession, base_dir: str, model_tag: str = "gbt_2026_03") -> DataFrame:
     """Cell rows marked 'in' when their architecture has a prediction of ``model_tag``, else 'out'.
 
-    The key set is the distinct arch_id values of that model's predictions; a left semi join
-    gives the 'in' side and a left anti join the 'out' side.
+    The key set is the distinct arch_id values of that model's predictions; one left join marks
+    the rows that found a key.
     """
     t = Tables(spark, base_dir)
-    keys = t.cell_predictions.where(F.col("model_tag") == F.lit(model_tag)).select("arch_id").distinct()
+    keys = t.cell_predictions.where(F.col("model_tag") == F.lit(model_tag)).select("arch_id").distinct().withColumn("side", F.lit("in"))
     rows = t.cell_results.select("dataset", "arch_id", "device", "latency")
-    inside = rows.join(keys, "arch_id", "left_semi").withColumn("side", F.lit("in"))
-    outside = rows.join(keys, "arch_id", "left_anti").withColumn("side", F.lit("out"))
-    return inside.unionByName(outside).select("side", "dataset", "arch_id", "device", "latency")
+    return rows.join(keys, "arch_id", "left").select(F.coalesce("side", F.lit("out")).alias("side"), "dataset", "arch_id", "device", "latency")

@@ -43,30 +43,29 @@ CELL_COLUMNS = (
 def flatten_cells(cell_dump: DataFrame) -> DataFrame:
     """One row per (dump chunk, config position, latency key) with sibling metrics aligned by position.
 
-    Operation counts are derived per config before the device explode, so each architecture
-    string is parsed once rather than once per device.
+    A chunk is first spread over its devices, each with only its own three arrays, and then over
+    the positions, so the chunk's map of all metrics is never copied per architecture.
     """
     chunks = unique_chunks(cell_dump, ["dataset", "first_id"])
-    configs = add_op_counts(
-        chunks.select("dataset", "first_id", "metrics", F.posexplode("config").alias("pos", "cfg")), F.col("cfg.arch_str")
-    )
     latency_keys = F.filter(F.map_keys("metrics"), lambda k: k.endswith(LATENCY_SUFFIX))
-    rows = configs.select("*", F.explode(latency_keys).alias("_key"))
-    device = _strip_suffix("_key", LATENCY_SUFFIX)
-    rows = rows.withColumn("device", device)
-    idx = F.col("pos") + 1
+    devices = chunks.select("*", F.explode(latency_keys).alias("_key")).withColumn("device", _strip_suffix("_key", LATENCY_SUFFIX))
 
-    def metric(key):
-        return clean(F.try_element_at(F.try_element_at(F.col("metrics"), key), idx))
+    def series(suffix):
+        return F.coalesce(F.try_element_at("metrics", F.concat("device", F.lit(suffix))), F.array().cast("array<double>"))
 
+    arrays = devices.select(
+        "dataset", "first_id", "device", "config", series(LATENCY_SUFFIX).alias("latency"),
+        series(ENERGY_SUFFIX).alias("energy"), series(INTENSITY_SUFFIX).alias("arithmetic_intensity"), F.size("config").alias("_size"),
+    )
+    zipped = F.arrays_zip("config", "latency", "energy", "arithmetic_intensity")
+    cells = arrays.select("dataset", "first_id", "device", "_size", F.posexplode(zipped).alias("pos", "cell")).where("pos < _size")
+    rows = add_op_counts(cells.withColumn("cfg", F.col("cell.config")), F.col("cfg.arch_str"))
     return rows.select(
         F.lit(CELL_SPACE).alias("search_space"),
         "dataset",
         (F.col("first_id") + F.col("pos")).cast("bigint").alias("arch_id"),
         "device",
-        metric(F.col("_key")).alias("latency"),
-        metric(F.concat(F.col("device"), F.lit(ENERGY_SUFFIX))).alias("energy"),
-        metric(F.concat(F.col("device"), F.lit(INTENSITY_SUFFIX))).alias("arithmetic_intensity"),
+        *[clean(F.col(f"cell.{metric}")).alias(metric) for metric in ("latency", "energy", "arithmetic_intensity")],
         F.col("cfg.name").alias("arch_name"),
         F.col("cfg.C").cast("bigint").alias("base_channels"),
         F.col("cfg.N").cast("bigint").alias("num_cells"),

@@ -94,7 +94,8 @@ def run_timing_stream(
     spark: SparkSession, source: str, schema, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Process every available upload of ``source`` (restartable) and return the current table."""
-    reader = spark.readStream.schema(schema)
+    # A file counts however old it is: late uploads may keep the time they were recorded.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not is_directory(spark, source):

@@ -12,11 +12,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
-from costlens.models.experiments import family_transfer_errors, permutation_importance
-from costlens.models.features import predictor
+from costlens.models.experiments import compare_splits, family_transfer_errors, permutation_importance
+from costlens.models.features import fit_pipeline, predictor
 from costlens.models.store import ModelNotFoundError, load_model
 from costlens.models.training import train_and_select
-from costlens.spec import CELL_SPEC
+from costlens.plans import modeling
+from costlens.spec import BLOCK_SPEC, CELL_SPEC
 
 OPS = ["avg_pool_3x3", "nor_conv_1x1", "nor_conv_3x3", "skip_connect", "none"]
 
@@ -124,3 +125,45 @@ def test_constant_feature_has_zero_importance(spark):
     assert out["base_channels"]["importance_mean"] == 0.0 and out["num_cells"]["importance_mean"] == 0.0
     assert out["device"]["importance_mean"] > 0 and out["device"]["feature_type"] == "categorical"
     assert sorted(r["position"] for r in out.values()) == list(range(1, len(out) + 1))
+
+
+def test_grouped_rows_fit_like_single_rows(spark):
+    # Repeated made-up measurements with different labels.
+    cells = synthetic_cells(spark, n=300).withColumn("copy", F.explode(F.array(*[F.lit(i) for i in range(4)])))
+    rows = cells.withColumn("label", F.col("latency") + F.col("copy") * 0.1)
+    for regressor in (R.linear_regressor(), R.boosted_regressor(max_trees=10, early_stopping=False)):
+        plain = predictor(CELL_SPEC, regressor).fit(rows).transform(rows).orderBy("arch_id", "copy").toPandas()["prediction"]
+        grouped = fit_pipeline(predictor(CELL_SPEC, regressor), rows).transform(rows).orderBy("arch_id", "copy").toPandas()["prediction"]
+        assert np.abs(plain - grouped).mean() < 0.02 * plain.mean()
+
+
+def test_splits_cover_every_device_with_exact_row_counts(spark):
+    cells = synthetic_cells(spark, n=503)
+    got = {(r["split"], r["test_group"]): r for r in compare_splits(cells, make_regressor=R.linear_regressor, workers=2).collect()}
+    sizes = {r["device"]: r["count"] for r in cells.groupBy("device").count().collect()}
+    assert got.keys() == {("random", None), ("architecture", None)} | {("device", d) for d in sizes}
+    assert got["random", None]["test_rows"] == got["architecture", None]["test_rows"] == 101
+    assert all(got["device", d]["test_rows"] == n and got["device", d]["train_rows"] == 503 - n for d, n in sizes.items())
+
+
+def test_blocks_are_recommended_within_caps(spark, scratch):
+    # Made-up blocks; the first name does not parse.
+    name = "ConvBlock_H{0}_W{0}_Cin16_Cout16_exp1_kernel3_stride1_group1"
+    rows = [(i, d, 1.0 + i, 2.0 + i, name.format(8 + i) if i else "odd") for i in range(40) for d in ("dev_a", "dev_b")]
+    table = spark.createDataFrame(rows, "block_id long, device string, latency double, energy double, block_name string")
+    table.write.parquet(f"{scratch}/block_results.parquet")
+    with pytest.raises(ModelNotFoundError):
+        modeling.recommend_blocks(spark, scratch, model_root=f"{scratch}/none")
+    with pytest.raises(ValueError):
+        modeling.recommend_blocks(spark, scratch, dataset="shapes10")
+    for target in ("latency", "energy"):
+        train_and_select(table, BLOCK_SPEC, target, f"{scratch}/models", models={"linear_regression": R.linear_regressor})
+    best = modeling.recommend_blocks(spark, scratch, max_latency=20.0, top_n=5, out_dir=f"{scratch}/out", model_root=f"{scratch}/models")
+    assert best.columns == [
+        "position", "search_space", "block_id", "device", "predicted_latency", "predicted_energy", "input_h", "input_w", "cin", "cout",
+        "expansion", "kernel", "stride", "group", "block_name",
+    ]
+    got = best.orderBy("position").collect()
+    assert [r["position"] for r in got] == [1, 2, 3, 4, 5] and got[0]["block_id"] == 1 and all(r["predicted_latency"] <= 20 for r in got)
+    compact = modeling.recommend_blocks(spark, scratch, max_latency=0.001, compact=True, out_dir=f"{scratch}/out", model_root=f"{scratch}/models")
+    assert compact.count() == 0 and "cin" not in compact.columns
