@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from costlens.llm.text import ranges, token_pieces
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 _WORDS_AT_ONCE = 20_000
 
 
@@ -34,8 +34,8 @@ def tokenizer_content(path: str) -> str:
 class TextEncoder:
     """Encodes columns of texts to the ids the tokenizer gives for the whole texts.
 
-    Texts are cut where no token can span the cut (see :func:`token_pieces`). Pieces already
-    encoded are remembered, up to ``KNOWN_WORDS`` of them; beyond that the memory starts anew.
+    Texts are cut where no token can span the cut (see :func:`token_pieces`). The first
+    ``KNOWN_WORDS`` different pieces, which hold the frequent ones, are remembered.
     """
 
     def __init__(self, content: str):
@@ -43,9 +43,6 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
@@ -66,16 +63,16 @@ class TextEncoder:
         coded = pieces.dictionary_encode()
         rows = pc.index_in(coded.dictionary, value_set=self.words)
         if rows.null_count:
-            missing = coded.dictionary.filter(rows.is_null())
-            if len(self.words) + len(missing) > KNOWN_WORDS:
-                self._forget()
-                missing = coded.dictionary
-            self._learn(missing)
+            self._learn(coded.dictionary.filter(rows.is_null()))
             rows = pc.index_in(coded.dictionary, value_set=self.words)
         which = rows.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
         n = self.lengths[which]
         ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(per_text)])]
-        return self.ids[ranges(self.starts[which], n)], np.diff(ends)
+        ids = self.ids[ranges(self.starts[which], n)]
+        if len(self.words) > KNOWN_WORDS:
+            self.words, self.ids = self.words[:KNOWN_WORDS], self.ids[: self.starts[KNOWN_WORDS]]
+            self.starts, self.lengths = self.starts[:KNOWN_WORDS], self.lengths[:KNOWN_WORDS]
+        return ids, np.diff(ends)
 
 
 @functools.lru_cache(maxsize=2)
