@@ -187,7 +187,8 @@ def classify(
 ) -> DataFrame:
     """The documents with ``perplexity``, ``limit`` (the language's threshold) and ``accepted``."""
     good = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    good = good.where("quality = 1 and coalesce(toxic, 0) = 0").select("labelled")
+    # Hash tables of ids, so that texts are neither sorted nor, however few labels there are, joined in another way.
+    good = good.where("quality = 1 and coalesce(toxic, 0) = 0").select("labelled").hint("shuffle_hash")
     slim = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     held_out = F.pmod(F.xxhash64("doc"), F.lit(HELD_OUT)) == 0
     trusted = lambda which: slim.where(which).join(good, F.col("doc") == F.col("labelled"), "left_semi")
