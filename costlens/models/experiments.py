@@ -1,7 +1,8 @@
 """Model diagnostics: hold-out strategies and permutation importance.
 
-Each hold-out is one more fit of the same predictor; the fits are independent, so they run
-from a few driver threads and Spark schedules their jobs side by side.
+Each hold-out is one more fit of the same predictor. The default boosted trees are fitted for all
+hold-outs in one Spark job (:mod:`costlens.models.holdout_trees`). Any other regressor is fitted from
+a few driver threads, and Spark schedules their jobs side by side.
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import device_family
-from costlens.models import regressors as R
 from costlens.models.features import fit_pipeline, predictor
+from costlens.models.holdout_trees import SCHEMA as SPLIT_SCHEMA
+from costlens.models.holdout_trees import holdout_errors
 from costlens.models.training import error_metrics, fit_workers, holdout, run_parallel, usable_training_rows, with_early_stop_flag
 from costlens.operators.cells import with_op_counts
 from costlens.operators.splits import capped_sample, group_split, seeded_hash, split_flag
 from costlens.spec import CELL_SPEC, DEFAULT_SEED, FeatureSpec
 
-SPLIT_SCHEMA = "split string, test_group string, train_rows bigint, test_rows bigint, mae double, rmse double, mape_percent double"
+
+def _held_out_by(split: str, group=None):
+    """One entry of the list of hold-outs that leave a row out of training."""
+    return F.struct(F.lit(split).alias("split"), F.lit(group).cast("string").alias("test_group") if group is None else F.col(group).alias("test_group"))
 
 
 def _fit_eval(spec, make_regressor, train: DataFrame, test: DataFrame):
@@ -38,7 +43,16 @@ def compare_splits(
     """Refit one model under a random row hold-out, an unseen-architecture hold-out and one
     unseen-device fold per device; one row of errors per hold-out."""
     spark = table.sparkSession
-    make_regressor = make_regressor or (lambda: R.boosted_regressor("label"))
+    if make_regressor is None:
+        rows = with_early_stop_flag(usable_training_rows(table, spec, target))
+        flagged = group_split(split_flag(rows, seed=seed), "arch_id", seed=seed)
+        random = F.when(F.col("is_test"), _held_out_by("random"))
+        architecture = F.when(F.col("role") == "test", _held_out_by("architecture"))
+        tests = F.array_compact(F.array(random, architecture, _held_out_by("device", "device")))
+        flagged = flagged.withColumn("tests", tests).persist()
+        errors = spark.createDataFrame(holdout_errors(flagged, spec).collect(), SPLIT_SCHEMA)  # one row per hold-out
+        flagged.unpersist()
+        return errors
     rows = usable_training_rows(table, spec, target).persist()
     flagged = split_flag(rows, seed=seed).persist()
     train, test = holdout(rows, flagged=flagged)
@@ -83,9 +97,14 @@ def family_transfer_errors(
     line); each fit reads the whole table.
     """
     spark = table.sparkSession
-    make_regressor = make_regressor or (lambda: R.boosted_regressor("label"))
     rows = usable_training_rows(table, spec, target).withColumn("_family", device_family("device")).persist()
     families = rows.groupBy("_family").agg(F.count_distinct("device").alias("_devices")).orderBy("_family").collect()
+    if make_regressor is None:
+        flagged = with_early_stop_flag(rows.drop("_family")).withColumn("_family", device_family("device"))
+        errors = holdout_errors(flagged.withColumn("tests", F.array(_held_out_by("family", "_family"))), spec).collect()
+        rows.unpersist()
+        devices = {r["_family"]: r["_devices"] for r in families}
+        return spark.createDataFrame([(e["test_group"], devices[e["test_group"]], *e[2:]) for e in errors], FAMILY_SCHEMA)
 
     def task(family: str, devices: int):
         train = rows.where(F.col("_family") != F.lit(family)).drop("_family")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
 from costlens.models.experiments import compare_splits, family_transfer_errors, permutation_importance
+from costlens.models.holdout_trees import boosted_predictions
 from costlens.models.features import fit_pipeline, predictor
 from costlens.models.store import ModelNotFoundError, load_model
 from costlens.models.training import train_and_select
@@ -137,15 +138,36 @@ def test_grouped_rows_fit_like_single_rows(spark):
         assert np.abs(plain - grouped).mean() < 0.02 * plain.mean()
 
 
-def test_splits_cover_every_device_with_exact_row_counts(spark):
+@pytest.mark.parametrize("regressor", [None, R.linear_regressor])
+def test_splits_cover_every_device_with_exact_row_counts(spark, regressor):
     cells = synthetic_cells(spark, n=503)
-    got = {(r["split"], r["test_group"]): r for r in compare_splits(cells, make_regressor=R.linear_regressor, workers=2).collect()}
+    got = {(r["split"], r["test_group"]): r for r in compare_splits(cells, make_regressor=regressor, workers=2).collect()}
     sizes = {r["device"]: r["count"] for r in cells.groupBy("device").count().collect()}
     assert got.keys() == {("random", None), ("architecture", None)} | {("device", d) for d in sizes}
     assert got["random", None]["test_rows"] == got["architecture", None]["test_rows"] == 101
     assert all(got["device", d]["test_rows"] == n and got["device", d]["train_rows"] == 503 - n for d, n in sizes.items())
 
 
+def test_boosted_hold_outs_predict_what_was_seen_and_not_new_devices(spark):
+    cells = synthetic_cells(spark, n=3000)
+    got = {(r["split"], r["test_group"]): r for r in compare_splits(cells).collect()}
+    assert got["random", None]["mape_percent"] < 10 and got["architecture", None]["mape_percent"] < 10
+    assert got["device", "dev_c"]["mape_percent"] > 20
+    families = {r["family"]: r for r in family_transfer_errors(cells).collect()}
+    assert families.keys() == {"dev_a", "dev_b", "dev_c"} and families["dev_a"]["devices"] == 1
+    assert sum(r["test_rows"] for r in families.values()) == 3000
+
+
+def test_boosted_predictions_split_on_categories_and_numbers():
+    # Category 1 differs from both of its neighbours; the weight-0 rows are only predicted.
+    category, number = np.repeat([0, 1, 2, 1], 4), np.tile([0, 1, 2, 3], 4)
+    label = np.where(category == 1, 5.0, 1.0) + (number > 1)
+    weight = np.repeat([30.0, 30.0, 30.0, 0.0], 4)
+    got = boosted_predictions([category], [number], np.where(weight > 0, label, 0), weight, np.zeros(16, bool))
+    assert np.allclose(got, label, atol=1e-3)
+    assert np.isnan(boosted_predictions([category], [number], label, 0 * weight, np.zeros(16, bool))).all()
+
+
 def test_blocks_are_recommended_within_caps(spark, scratch):
     # Made-up blocks; the first name does not parse.
     name = "ConvBlock_H{0}_W{0}_Cin16_Cout16_exp1_kernel3_stride1_group1"
