@@ -10,9 +10,11 @@ of at most ``PART_ENTRIES`` entries; parts are divided by the byte before the pr
 part holds all that a position needs. A larger model means more passes through the same stream of
 documents and not more memory.
 
-A document is rejected if its perplexity exceeds the ``QUANTILE`` of the held-out trusted documents
-of its language (of all languages, where a language has none). Null and empty texts have no
-perplexity and are accepted; so is everything if no document is trusted.
+Two perplexities per byte are taken of a document: that of the whole text, which shows junk, and that
+of its least likely ``WINDOW`` bytes (``peak``), which shows single words that trusted text doesn't use,
+such as insults. A document is rejected if either exceeds the ``QUANTILE`` of the held-out trusted
+documents of its language (of all languages, where a language has none). Null and empty texts have
+no perplexity and are accepted; so is everything if no document is trusted.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from costlens.sources.tables import read_table
 
 ORDER = 5
 QUANTILE = 0.995
+WINDOW = 8
 PART_ENTRIES = 2_000_000
 HELD_OUT = 5
 _KEPT_COUNTS = 1 << 21
@@ -162,30 +165,54 @@ def _parts(entries: DataFrame) -> list[ModelPart]:
     return parts
 
 
-def add_perplexity(docs: DataFrame, parts: list, *, text: str = "text", name: str = "perplexity") -> DataFrame:
-    """Add every text's perplexity per byte, null for null and empty texts."""
-    columns = [f for f in docs.schema if f.name != name]
-    out = docs.select(*[f.name for f in columns], F.lit(0.0).alias(name))
-    schema = T.StructType([*columns, T.StructField(name, T.DoubleType())])
-    for part in parts:
+def _perplexities(logs: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
+    """Per text the perplexity of all its bytes and that of its least likely ``WINDOW`` bytes."""
+    sums = np.concatenate([[0], np.cumsum(logs, dtype=float)])
+    ends = np.cumsum(lengths)
+    starts, some = ends - lengths, lengths > 0
+    after = np.arange(1, len(logs) + 1)
+    before = np.maximum(after - WINDOW, np.repeat(starts, lengths))  # a window stays inside its text
+    peak = np.zeros(len(lengths))
+    if some.any():
+        peak[some] = np.minimum.reduceat(sums[after] - sums[before], starts[some]) / WINDOW
+    mean = (sums[ends] - sums[starts]) / np.maximum(lengths, 1)
+    return [pa.array(np.exp(-x), mask=~some) for x in (mean, peak)]
 
-        def score(batches, part=part):
+
+def add_perplexity(docs: DataFrame, parts: list, *, text: str = "text") -> DataFrame:
+    """Add ``perplexity`` and ``peak`` per byte of every text, null for null and empty texts.
+
+    Every part of the model adds its share of the log probabilities, which pass from one part to the
+    next as one binary value per text.
+    """
+    out = docs.drop("perplexity", "peak")
+    kept = list(out.schema)
+    for number, part in enumerate(parts):
+        last = number == len(parts) - 1
+        added = [T.StructField(x, T.DoubleType()) for x in ("perplexity", "peak")] if last else [T.StructField("perplexity", T.BinaryType())]
+        schema = T.StructType([*kept, *added])
+
+        def score(batches, part=part, first=number == 0, last=last, names=schema.names):
             for batch in text_slices(batches, text, 4 << 20):
                 codes, lengths = ngram_codes(batch.column(text))
-                ends = np.cumsum(lengths)
-                sums = np.concatenate([[0], np.cumsum(part.value.log_probabilities(codes), dtype=float)])
-                total = batch.column(name).to_numpy() + sums[ends] - sums[ends - lengths]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(total)], batch.schema.names)
+                logs = part.value.log_probabilities(codes)
+                if not first:
+                    logs = logs + np.frombuffer(b"".join(batch.column("perplexity").to_pylist()), np.float32)
+                if last:
+                    new = _perplexities(logs, lengths)
+                else:
+                    offsets = np.concatenate([[0], np.cumsum(lengths * 4)]).astype(np.int32)
+                    new = [pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(logs)])]
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(names) - len(new)], *new], names)
 
         out = out.mapInArrow(score, schema)
-    size = F.octet_length(F.col(text))
-    return out.withColumn(name, F.when(size > 0, F.exp(-F.col(name) / size)))
+    return out
 
 
 def classify(
     docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = QUANTILE
 ) -> DataFrame:
-    """The documents with ``perplexity``, ``limit`` (the language's threshold) and ``accepted``."""
+    """The documents with ``perplexity``, ``peak``, their language's thresholds ``limit`` and ``peak_limit``, and ``accepted``."""
     good = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     # Hash tables of ids, so that texts are neither sorted nor, however few labels there are, joined in another way.
     good = good.where("quality = 1 and coalesce(toxic, 0) = 0").select("labelled").hint("shuffle_hash")
@@ -194,24 +221,29 @@ def classify(
     trusted = lambda which: slim.where(which).join(good, F.col("doc") == F.col("labelled"), "left_semi")
     parts = _parts(kneser_ney(trusted(~held_out).select("text").mapInArrow(_count, "gram long, n long")))
 
-    known = add_perplexity(trusted(held_out), parts).select("lang", "perplexity").where("perplexity is not null")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    by_language = known.where("lang is not null").groupBy("lang").agg(limit.alias("limit")).collect()  # one row per language
-    overall = known.agg(limit).first()[0]
-    limits = F.lit(overall).cast("double")
-    if by_language:
-        pairs = [F.lit(x) for row in by_language for x in row]
-        limits = F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(F.col(lang), F.lit(""))), limits)
-    scored = add_perplexity(docs.drop("limit", "accepted"), parts, text=text)
-    return scored.withColumn("limit", limits).withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)))
+    known = add_perplexity(trusted(held_out), parts).select("lang", "perplexity", "peak").where("perplexity is not null")
+    thresholds = [F.percentile_approx(x, quantile, 10_000) for x in ("perplexity", "peak")]
+    by_language = known.where("lang is not null").groupBy("lang").agg(*thresholds).collect()  # one row per language
+    overall = known.agg(*thresholds).first()
+    out = add_perplexity(docs.drop("limit", "peak_limit", "accepted"), parts, text=text)
+    for i, name in enumerate(["limit", "peak_limit"]):
+        limit = F.lit(overall[i]).cast("double")
+        if by_language:
+            pairs = [F.lit(x) for row in by_language for x in (row[0], row[i + 1])]
+            limit = F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(F.col(lang), F.lit(""))), limit)
+        out = out.withColumn(name, limit)
+    usual = (F.col("perplexity") <= F.col("limit")) & (F.col("peak") <= F.col("peak_limit"))
+    return out.withColumn("accepted", F.coalesce(usual, F.lit(True)))
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with their own columns."""
-    return classify(docs, labels).where("accepted").select(*docs.columns)
+    """The documents that the classifier accepts, with their own columns, whatever their names."""
+    own = [f"own_{name}" for name in docs.columns]
+    rated = classify(docs.toDF(*own), labels, doc_id="own_doc_id", text="own_text", lang="own_lang")
+    return rated.where("accepted").select(*own).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document its perplexity, its language's limit and whether it is accepted."""
+    """Per document its two perplexities, their limits in its language and whether it is accepted."""
     docs = classify(read_table(spark, base_dir, "documents").select("doc_id", "lang", "text"), read_table(spark, base_dir, "labels"))
-    return docs.select("doc_id", "lang", "perplexity", "limit", "accepted")
+    return docs.select("doc_id", "lang", "perplexity", "limit", "peak", "peak_limit", "accepted")
