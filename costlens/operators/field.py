@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import cost_feature_columns, device_id_from_model, finite, tops
+from costlens.functions.columns import clean, cost_feature_columns, device_id_from_model, finite, tops
 from costlens.operators import tiers
 from costlens.operators.ordering import average_ranks, distribution, exact_quantiles
 from costlens.spec import GEOMETRY_COLUMNS, TIER_ORDER
@@ -192,6 +192,32 @@ def warmup_curve(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_
     )
 
 
+def spike_runs(runs: DataFrame, warmup: int = WARMUP_RUNS, timed: int = TIMED_RUNS) -> DataFrame:
+    """Timed runs above the upper whisker of their (phone, block), with its median and whisker in ms.
+
+    The whisker is the largest timed value within 1.5 interquartile ranges of the third quartile. A
+    group has at most ``timed`` runs, so its sorted runs fit one array and no join is needed.
+    """
+    kept = timed_runs(runs, warmup, timed).where(F.col("elapsed_ns").isNotNull())
+    groups = kept.groupBy("device_id", "block_id").agg(
+        F.sort_array(F.collect_list(F.struct("elapsed_ns", "run_id", "started_at"))).alias("_runs")
+    )
+    values = F.col("_runs.elapsed_ns")
+    q1, q3 = _interpolated(values, 0.25), _interpolated(values, 0.75)
+    groups = groups.withColumns({"_median": _interpolated(values, 0.5), "_fence": q3 + 1.5 * (q3 - q1)})
+    groups = groups.withColumn("_whisker", F.array_max(F.filter(values, lambda v: v <= F.col("_fence"))))
+    spikes = groups.select(
+        "device_id", "block_id", "_median", "_whisker",
+        F.inline(F.filter("_runs", lambda r: r["elapsed_ns"] > F.col("_whisker"))),
+    )
+    return spikes.select(
+        "device_id", "block_id", "run_id", "started_at",
+        (F.col("elapsed_ns") / 1e6).alias("elapsed_ms"),
+        (F.col("_median") / 1e6).alias("median_ms"),
+        (F.col("_whisker") / 1e6).alias("upper_whisker_ms"),
+    )
+
+
 def upload_delays(runs: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Per phone: how long after a run started its upload arrived, counting each run once.
 
@@ -245,8 +271,12 @@ def with_ranks(df: DataFrame, by_device: bool = False, prefix: str = "") -> Data
 
 
 def rank_agreement(results: DataFrame, by_device: bool = False) -> DataFrame:
-    """Average ranks of predicted and measured latency over complete pairs (per phone if asked)."""
-    return with_ranks(results, by_device).select(
+    """Average ranks of predicted and measured latency over complete pairs (per phone if asked).
+
+    Infinities are ranked like other values; only NULL and NaN make a pair incomplete.
+    """
+    values = results.withColumns({"_pred": clean("predicted_latency"), "_meas": clean("measured_median_ms")})
+    return with_ranks(values, by_device).select(
         "block_id", "real_device", "predicted_latency", "measured_median_ms", "predicted_rank", "measured_rank",
         "rank_difference",
     )

@@ -82,6 +82,29 @@ def recommendation_summary(recommendations: DataFrame) -> DataFrame:
     )
 
 
+def budget_compliance(predictions: DataFrame, cells: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per model and device, how predicted compliance with the budgets compares with the measured one.
+
+    ``budgets`` is one row of ``latency_budget, energy_budget``. Every prediction is paired with every
+    complete positive measurement of its configuration. ``precision`` is the share of pairs predicted
+    to fit that do, ``recall`` the share of fitting pairs that were predicted.
+    """
+    keys = ["dataset", "arch_id", "device"]
+    measured = cells.where(positive("latency") & positive("energy")).select(*keys, "latency", "energy")
+    predicted = predictions.select("model_tag", *keys, "predicted_latency", "predicted_energy")
+    pairs = predicted.join(measured, keys).crossJoin(F.broadcast(budgets))
+    within = lambda latency, energy: (F.col(latency) <= F.col("latency_budget")) & (F.col(energy) <= F.col("energy_budget"))
+    says = positive("predicted_latency") & positive("predicted_energy") & within("predicted_latency", "predicted_energy")
+    counts = pairs.select("model_tag", "device", says.alias("_says"), within("latency", "energy").alias("_is")).groupBy("model_tag", "device").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if("_says").alias("predicted_fit"),
+        F.count_if("_is").alias("measured_fit"),
+        F.count_if(F.col("_says") & F.col("_is")).alias("both_fit"),
+    )
+    share = lambda whole: F.when(F.col(whole) > 0, F.col("both_fit") / F.col(whole))
+    return counts.select("*", share("predicted_fit").alias("precision"), share("measured_fit").alias("recall"))
+
+
 def pareto_front(scored: DataFrame, keys=("device", "dataset")) -> DataFrame:
     """Configurations not dominated on (predicted latency, predicted energy) within each group.
 

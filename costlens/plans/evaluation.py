@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costlens.functions.columns import positive, present
 from costlens.operators import errors, recommend as rec, reports, tiers
 from costlens.operators.errors import DEFAULT_TAG, KEYS
+from costlens.operators.profile import default_budgets
 from costlens.plans.common import run_folder, write_parquet
 from costlens.sources.csv_io import read_csv, write_csv
 from costlens.sources.tables import Tables
@@ -222,6 +223,17 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def budget_compliance(
+    spark: SparkSession, base_dir: str, max_latency: float | None = None, max_energy: float | None = None
+) -> DataFrame:
+    """How many configurations predicted to fit the budgets really do; budgets default to :func:`default_budgets`."""
+    t = Tables(spark, base_dir)
+    given = {"latency_budget": max_latency, "energy_budget": max_energy}
+    budgets = default_budgets(t.cell_results) if None in given.values() else spark.range(1)
+    budgets = budgets.withColumns({name: F.lit(float(cap)) for name, cap in given.items() if cap is not None})
+    return rec.budget_compliance(t.cell_predictions, t.cell_results, budgets.select(*given))
+
+
 def pareto_front(spark: SparkSession, base_dir: str, model_tag: str = DEFAULT_TAG) -> DataFrame:
     """Per device and dataset, the stored predictions that no other configuration of the same
     group beats on both predicted latency and predicted energy."""

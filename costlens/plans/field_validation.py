@@ -25,6 +25,11 @@ def warmup_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return field.warmup_curve(Tables(spark, base_dir).field_runs)
 
 
+def spike_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timed runs far above the rest of their phone and block, as background load causes them."""
+    return field.spike_runs(Tables(spark, base_dir).field_runs)
+
+
 def upload_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per phone: the delay between a run's start and its upload, with the share of late uploads."""
     return field.upload_delays(Tables(spark, base_dir).field_runs)

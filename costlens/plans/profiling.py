@@ -43,6 +43,11 @@ def default_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.default_budgets(Tables(spark, base_dir).cell_results)
 
 
+def energy_latency_coupling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device, how closely measured energy follows measured latency."""
+    return profile.energy_latency_coupling(Tables(spark, base_dir).cell_results)
+
+
 def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based per-device latency quantiles for very large tables."""
     return profile.approx_latency_quantiles(Tables(spark, base_dir).cell_results)

@@ -210,3 +210,11 @@ def test_device_files_prefer_current_layout(spark):
     assert out == [("a", "validation_a.csv"), ("b", "validation_b_v1.csv"), ("b", "validation_b_v1.csv")]
     with pytest.raises(field.NoDeviceFilesError):
         field.ingest_device_files(df.limit(0))
+
+
+def test_infinite_latencies_are_ranked(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [(1, "a", 1.0, 5.0), (2, "a", inf, 3.0), (3, "a", nan, 1.0), (4, "a", 2.0, None), (5, "a", 0.5, inf)]
+    results = spark.createDataFrame(rows, "block_id long, real_device string, predicted_latency double, measured_median_ms double")
+    ranks = {r["block_id"]: (r["predicted_rank"], r["measured_rank"]) for r in field.rank_agreement(results).collect()}
+    assert ranks == {1: (2.0, 2.0), 2: (3.0, 1.0), 3: (None, None), 4: (None, None), 5: (1.0, 3.0)}
