@@ -12,9 +12,17 @@ documents and not more memory.
 
 Two perplexities per byte are taken of a document: that of the whole text, which shows junk, and that
 of its least likely ``WINDOW`` bytes (``peak``), which shows single words that trusted text doesn't use,
-such as insults. A document is rejected if either exceeds the ``QUANTILE`` of the held-out trusted
-documents of its language (of all languages, where a language has none). Null and empty texts have
-no perplexity and are accepted; so is everything if no document is trusted.
+such as insults. A document is rejected if either exceeds its limit, which is the ``QUANTILE`` of the
+held-out trusted documents of its language. Documents without a language count as one language.
+
+* The longer a text, the less likely are its least likely bytes, also in clean text. Such an extreme of
+  many windows follows Gumbel's distribution, whose logarithmic scale is read off the spread of the
+  held-out documents; the limit of ``peak`` rises by this scale with the logarithm of the length, from
+  the median length on.
+* Fewer than 1 / (1 - ``QUANTILE``) documents don't reach up to the quantile. The limits then lie above
+  the largest value, by the tail of an exponential distribution with the documents' spread.
+* A language with fewer than ``LEAST_HELD_OUT`` held-out documents has no limits, and its documents are
+  accepted. So are null and empty texts, which have no perplexity.
 """
 
 from __future__ import annotations
@@ -39,6 +47,7 @@ QUANTILE = 0.995
 WINDOW = 8
 PART_ENTRIES = 2_000_000
 HELD_OUT = 5
+LEAST_HELD_OUT = 10
 _KEPT_COUNTS = 1 << 21
 
 
@@ -209,10 +218,27 @@ def add_perplexity(docs: DataFrame, parts: list, *, text: str = "text") -> DataF
     return out
 
 
+def _limits(known: DataFrame, quantile: float) -> DataFrame:
+    """Per language the logarithms of both limits, and how the second one rises with a text's length.
+
+    ``known`` has ``lang, perplexity, peak, size`` of held-out documents. A text of ``size`` bytes has
+    the limits ``exp(top)`` and ``exp(peak_top + rise * ln(max(size, usual) / usual))``.
+    """
+    known = known.select("lang", F.log("perplexity").alias("all"), F.log("peak").alias("worst"), F.log("size").alias("length"))
+    spread = F.stddev_pop("worst") / F.sqrt(F.lit(math.pi**2 / 6) + F.var_pop("length"))
+    shapes = known.groupBy("lang").agg(F.count("*").alias("n"), spread.alias("rise"), F.percentile_approx("length", 0.5, 10_000).alias("usual"))
+    shapes = shapes.where(F.col("n") >= LEAST_HELD_OUT).withColumnRenamed("lang", "known_lang")
+    known = known.join(F.broadcast(shapes), F.col("lang").eqNullSafe(F.col("known_lang")))
+    known = known.withColumn("worst", F.col("worst") - F.col("rise") * F.greatest(F.col("length") - F.col("usual"), F.lit(0)))
+    beyond = F.greatest(-F.log(F.first("n") * (1 - quantile)), F.lit(0))
+    tops = [(F.percentile_approx(x, quantile, 10_000) + beyond * F.stddev_pop(x)).alias(name) for x, name in (("all", "top"), ("worst", "peak_top"))]
+    return known.groupBy("lang").agg(*tops, F.first("rise").alias("rise"), F.first("usual").alias("usual"))
+
+
 def classify(
     docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", quantile: float = QUANTILE
 ) -> DataFrame:
-    """The documents with ``perplexity``, ``peak``, their language's thresholds ``limit`` and ``peak_limit``, and ``accepted``."""
+    """The documents with ``perplexity``, ``peak``, their thresholds ``limit`` and ``peak_limit``, and ``accepted``."""
     good = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     # Hash tables of ids, so that texts are neither sorted nor, however few labels there are, joined in another way.
     good = good.where("quality = 1 and coalesce(toxic, 0) = 0").select("labelled").hint("shuffle_hash")
@@ -221,17 +247,20 @@ def classify(
     trusted = lambda which: slim.where(which).join(good, F.col("doc") == F.col("labelled"), "left_semi")
     parts = _parts(kneser_ney(trusted(~held_out).select("text").mapInArrow(_count, "gram long, n long")))
 
-    known = add_perplexity(trusted(held_out), parts).select("lang", "perplexity", "peak").where("perplexity is not null")
-    thresholds = [F.percentile_approx(x, quantile, 10_000) for x in ("perplexity", "peak")]
-    by_language = known.where("lang is not null").groupBy("lang").agg(*thresholds).collect()  # one row per language
-    overall = known.agg(*thresholds).first()
+    known = add_perplexity(trusted(held_out), parts).where("perplexity is not null")
+    known = stored(known.select("lang", "perplexity", "peak", F.octet_length("text").alias("size")))
+    found = _limits(known, quantile).collect()  # one row per language
     out = add_perplexity(docs.drop("limit", "peak_limit", "accepted"), parts, text=text)
-    for i, name in enumerate(["limit", "peak_limit"]):
-        limit = F.lit(overall[i]).cast("double")
-        if by_language:
-            pairs = [F.lit(x) for row in by_language for x in (row[0], row[i + 1])]
-            limit = F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(F.col(lang), F.lit(""))), limit)
-        out = out.withColumn(name, limit)
+
+    def of_language(name):
+        own = [F.lit(x) for row in found if row["lang"] is not None for x in (row["lang"], row[name])]
+        unknown = F.lit(next((row[name] for row in found if row["lang"] is None), None)).cast("double")
+        named = F.try_element_at(F.create_map(*own), F.coalesce(F.col(lang), F.lit(""))) if own else F.lit(None).cast("double")
+        return F.when(F.col(lang).isNull(), unknown).otherwise(named)
+
+    longer = F.greatest(F.log(F.octet_length(text)) - of_language("usual"), F.lit(0))
+    out = out.withColumn("limit", F.exp(of_language("top")))
+    out = out.withColumn("peak_limit", F.exp(of_language("peak_top") + of_language("rise") * longer))
     usual = (F.col("perplexity") <= F.col("limit")) & (F.col("peak") <= F.col("peak_limit"))
     return out.withColumn("accepted", F.coalesce(usual, F.lit(True)))
 
