@@ -5,8 +5,10 @@ best) that turns vectors into balanced binary codes with few flipped bits betwee
 Codes are cut into short bit strings, and each string is one table: vectors of the same label
 that agree in any whole table are candidates, reranked by the cosine of the original vectors in
 double precision. The string length follows the logarithm of the number of vectors, so tables
-stay sparse, and the number of tables follows from the recall wanted at the threshold; several
-rotations supply the bits.
+stay sparse. Tables are added, with bits of further rotations, until the wanted share of pairs at the
+threshold meets in one of them. That is measured on pairs made from the sample, as close pairs lie
+further apart once the mean is subtracted. If ``MOST_TABLES`` are too few, strings get shorter, down to
+none, where all vectors of a label are compared.
 
 A pair that meets in several tables counts in the first one only, so links are summed without
 ever being listed. Equal vectors are searched once and counted with their copies. A table cell with
@@ -34,6 +36,8 @@ COSINE = 0.93
 RECALL = 0.99
 SAMPLE_NUMBERS = 1 << 21
 ITERATIONS = 30
+PAIRS = 4096
+MOST_TABLES = 128
 BLOCK = 1024
 
 
@@ -44,15 +48,46 @@ class HammingTables:
         unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
         self.mean = unit.mean(axis=0)
         self.bits = min(max(8, math.ceil(math.log2(max(rows, 2))) - 4), 30)
-        agree = (1 - math.acos(cosine) / math.pi) ** self.bits
-        self.tables = math.ceil(math.log(1 - recall) / math.log(1 - agree))
         _, _, axes = np.linalg.svd(unit - self.mean, full_matrices=False)
         axes = axes[:64].T
-        rng, maps = np.random.default_rng(5), []
-        while sum(m.shape[1] for m in maps) < self.bits * self.tables:
+        rng, maps, self.tables = np.random.default_rng(5), [], 0
+        one, other = self._pairs(unit, cosine, rng)
+        same = np.empty((len(one), 0), bool)
+        while not self.tables:
             maps.append(axes @ self._rotation((unit - self.mean) @ axes, rng))
+            same = np.concatenate([same, (one @ maps[-1] > 0) == (other @ maps[-1] > 0)], axis=1)
+            self.tables = self._tables_needed(same, recall)
+            while not self.tables and same.shape[1] >= MOST_TABLES * self.bits:
+                self.bits -= 1
+                self.tables = self._tables_needed(same, recall)
         self.maps = np.concatenate(maps, axis=1)[:, : self.bits * self.tables]
 
+    def _pairs(self, unit: np.ndarray, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Centred pairs at this cosine: a vector of the sample, and it turned about the mean towards others."""
+        vectors, b, c = unit[rng.integers(len(unit), size=(3, PAIRS))]
+        own, away = vectors - self.mean, b - c
+        length = np.linalg.norm(own, axis=1, keepdims=True)
+        away -= own * (own * away).sum(axis=1, keepdims=True) / np.maximum(length, 1e-9) ** 2
+        size = np.linalg.norm(away, axis=1, keepdims=True)
+        away *= np.where(size > 1e-9, length / np.maximum(size, 1e-9), 0)
+        low, high = np.zeros((len(own), 1)), np.full((len(own), 1), math.pi)
+        for _ in range(30):
+            angle = (low + high) / 2
+            turned = np.cos(angle) * own + np.sin(angle) * away
+            found = turned + self.mean
+            closer = (vectors * found).sum(axis=1, keepdims=True) > cosine * np.linalg.norm(found, axis=1, keepdims=True)
+            low, high = np.where(closer, angle, low), np.where(closer, high, angle)
+        return own, turned
+
+    def _tables_needed(self, same: np.ndarray, recall: float) -> int:
+        """The least number of tables in which enough pairs meet, given their equal bits; 0 if there are too few bits."""
+        if not self.bits:
+            return 1
+        tables = same.shape[1] // self.bits
+        met = same[:, : tables * self.bits].reshape(len(same), tables, self.bits).all(axis=2)
+        enough = np.flatnonzero(np.logical_or.accumulate(met, axis=1).mean(axis=0) >= recall)
+        return int(enough[0]) + 1 if len(enough) else 0
+
     @staticmethod
     def _rotation(centred: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         rotation = np.linalg.qr(rng.standard_normal((centred.shape[1],) * 2))[0]

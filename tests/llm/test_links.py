@@ -97,6 +97,24 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["class_id"] for r in near_duplicates.duplicate_classes(frame).collect()} == {0}
 
 
+@pytest.mark.parametrize("common", [0, 0.5, 0.7])
+def test_close_vectors_meet_in_a_table_whatever_their_mean(common):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    own, noise = (unit(np.insert(rng.standard_normal((20_000, 63)), 0, 0, axis=1)) for _ in range(2))
+    noise = unit(noise - own * (own * noise).sum(axis=1, keepdims=True))
+    part = (0.935 - common) / (1 - common)  # cosine of a pair without the common direction
+    a, b = (np.sqrt(1 - common) * x + np.sqrt(common) * np.eye(64)[0] for x in (own, part * own + np.sqrt(1 - part**2) * noise))
+    assert np.allclose((a * b).sum(axis=1), 0.935)
+    tables = embedding_links.HammingTables(a, 1_000_000, 0.93)
+    assert (tables.strings(a[:5000]) == tables.strings(b[:5000])).any(axis=1).mean() > 0.98
+
+
+def test_two_close_vectors_are_linked(spark):
+    frame = spark.createDataFrame([(1, [1.0, 0.1], 0), (2, [1.0, -0.1], 0)], "vec_id long, embedding array<float>, label int")
+    assert [r["n_links"] for r in embedding_links.embedding_classes(frame).collect()] == [1, 1]
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_embedding_links_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_links, "BLOCK", block)
