@@ -7,8 +7,10 @@ rewrites its history: such a turn gets no piece and is flagged. Rendering the tu
 probe character for its text shows where inside the span the text itself lies, which is the loss
 mask of an assistant turn.
 
-A conversation is streamed through its task turn by turn and never held as a whole. Prefixes keep
-their last ``WINDOW`` turns, so a template may look back that far.
+Prefixes are rendered whole, so a template may read any earlier turn; the work then grows with the
+square of a conversation's turns. A template that reads only the last few turns before the new one
+can say how many in its attribute ``looks_back``. Prefixes are then cut to these, and a conversation
+is streamed through its task turn by turn and never held as a whole.
 
 Turns are ordered by turn, then role and text, so repeated turns stay. Null texts and roles count
 as empty ones; turns without a conv_id form one conversation.
@@ -24,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 8
 PROBE = "\ue000"
 Turn = tuple[str, str]
 
@@ -59,6 +60,9 @@ def instruction_template(turns: list[Turn]) -> str:
     return "".join(out)
 
 
+instruction_template.looks_back = 0  # every turn is written by itself
+
+
 def read_turn(piece: str) -> Turn:
     """Role and text of a turn as the instruction template wrote it."""
     match = _TURN.match(piece)
@@ -80,13 +84,14 @@ def render_turn(before: list[Turn], turn: Turn, template: Callable[[list[Turn]],
 
 
 def format_conversations(
-    turns: DataFrame, template: Callable[[list[Turn]], str] = instruction_template, *, loss_roles: tuple[str, ...] = ("assistant",), window: int = WINDOW
+    turns: DataFrame, template: Callable[[list[Turn]], str] = instruction_template, *, loss_roles: tuple[str, ...] = ("assistant",)
 ) -> DataFrame:
     """One row per turn: ``conv_id, piece, loss_start, loss_end, rewritten``.
 
     A conversation's pieces joined in row order are its formatted text. ``loss_start`` and
     ``loss_end`` bound the loss mask inside the piece. Rows of a conversation stay together.
     """
+    looks_back = getattr(template, "looks_back", None)
 
     def render(batches):
         current, before = object(), []
@@ -98,7 +103,9 @@ def format_conversations(
                 piece, start, end = render_turn(before, (role, text), template)
                 masked = role in loss_roles and piece is not None
                 rows.append((conv_id, piece, start if masked else 0, end if masked else 0, piece is None))
-                before = [*before, (role, text)][-window:]
+                before.append((role, text))
+                if looks_back is not None:
+                    del before[: max(len(before) - looks_back, 0)]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             types = (batch.schema.field("conv_id").type, pa.string(), pa.int32(), pa.int32(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["conv_id", "piece", "loss_start", "loss_end", "rewritten"])
