@@ -48,7 +48,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_URL = re.compile(r"://[^\s/@<>\"']+@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s<>\"']*)?")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?i:(?:[ ]?(?:no|nr|number|id)\b\.?)?)\s{0,3}[:#=]?\s{0,3}([0-9](?:[ -]?[0-9]){5,19})(?![0-9A-Za-z])")
-_SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"',;]{8,200})")
+_SECRET_SIGN = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?")
+_SECRET = re.compile(r"[^\s\"',;]{8,}")
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 
@@ -82,7 +83,7 @@ def _anchors() -> ahocorasick.Automaton:
 def find_spans(text: str) -> list[tuple[int, str, int]]:
     """All spans as (start, kind, end) in code points, by start and then in the order of ``KINDS``."""
     spans: list[tuple[int, str, int]] = []
-    read = dict.fromkeys(("email", "ip", "card", "phone", "url", "account", "secret"), 0)
+    read = dict.fromkeys((*KINDS, "value"), 0)
     for last, (anchor, size) in _anchors().iter(text):
         at = last - size + 1
         if anchor == "digit":
@@ -127,10 +128,13 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
                 spans.append((at, "secret", match.end()))
                 read["secret"] = match.end()
         elif anchor == "secret":
-            match = _SECRET.match(text, last + 1)
-            if match and match.start(1) >= read["secret"] and any("0" <= c <= "9" for c in match.group(1)):
-                spans.append((match.start(1), "secret", match.end()))
-                read["secret"] = match.end()
+            sign = _SECRET_SIGN.match(text, last + 1)
+            match = _SECRET.match(text, sign.end()) if sign and sign.end() >= max(read["secret"], read["value"]) else None
+            if match:
+                read["value"] = match.end()
+                if any("0" <= c <= "9" for c in match.group()):
+                    spans.append((match.start(), "secret", match.end()))
+                    read["secret"] = match.end()
         elif at >= read["account"] and not (at and text[at - 1].isalnum()):
             start = last + 1
             while start < min(len(text), last + 5) and text[start] in " :#=":
