@@ -11,9 +11,10 @@ whole document.
 Documents are only read, never shuffled. The items' index is broadcast in parts of bounded size,
 so a larger benchmark means more passes and not more memory.
 
-Null or empty texts, on either side, have no shingles and match nothing; an item of fewer than
-five words matches only a document that consists of just those words. Repeated items and
-documents are reported once per row.
+An item of two to four words is found wherever a document has these words in a row. A single word
+says nothing about where it comes from, so an item of one word matches only a document that consists
+of just that word. Null or empty texts, on either side, have no shingles and match nothing. Repeated
+items and documents are reported once per row.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.llm.text import ranges, shingle_hashes, text_slices
+from costlens.llm.text import ranges, text_slices, word_hashes, word_runs, word_shingles
 from costlens.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -39,11 +40,21 @@ class ItemIndex:
     """MinHash values of benchmark items by size class, with their exact shingle sets."""
 
     def __init__(self, texts: list[str], threshold: float):
-        hashes, counts = shingle_hashes(pa.array(texts, pa.string()))
+        words, n_words = word_hashes(pa.array(texts, pa.string()))
+        hashes, counts = word_shingles(words, n_words)
         ends = np.cumsum(counts)
         self.threshold = threshold
         self.items = [np.unique(hashes[e - n : e]) for e, n in zip(ends, counts, strict=True)]
-        sizes = np.array([len(x) for x in self.items], int)
+        self.short = {}
+        for size in (2, 3, 4):
+            members = np.flatnonzero(n_words == size)
+            if len(members):
+                runs = word_runs(words, n_words, size)[0][(np.cumsum(np.maximum(n_words - size + 1, 0)) - 1)[members]]
+                order = np.argsort(runs)
+                known = np.zeros(1 << 20, bool)
+                known[runs & np.uint64(0xFFFFF)] = True
+                self.short[size] = known, runs[order], members[order]
+        sizes = np.array([0 if 2 <= n <= 4 else len(x) for x, n in zip(self.items, n_words, strict=True)], int)
         self.classes = {}
         for level in sorted({int(n - 1).bit_length() for n in sizes if n}):
             members = [i for i, n in enumerate(sizes) if n and int(n - 1).bit_length() == level]
@@ -55,9 +66,11 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """(text position, item position, shared shingles) of every contained item."""
-        hashes, counts = shingle_hashes(texts)
+        words, n_words = word_hashes(texts)
+        hits = self._search_short(words, n_words)
+        hashes, counts = word_shingles(words, n_words)
         if not len(hashes) or not self.classes:
-            return []
+            return hits
         found: set[tuple[int, int]] = set()
         starts = np.cumsum(counts) - counts
         for k, multiplier in enumerate(_MULTIPLIERS):
@@ -74,7 +87,7 @@ class ItemIndex:
                 n = np.searchsorted(values[:, k], minima[maybe], "right") - low
                 document = np.searchsorted(first + blocks, np.repeat(maybe, n), "right")
                 found.update(zip(document.tolist(), members[ranges(low, n), k].tolist(), strict=True))
-        hits, sets = [], {}
+        sets = {}
         for text, item in sorted(found):
             if text not in sets:
                 sets = {text: np.unique(hashes[starts[text] : starts[text] + counts[text]])}
@@ -83,6 +96,17 @@ class ItemIndex:
                 hits.append((text, item, shared))
         return hits
 
+    def _search_short(self, words: np.ndarray, n_words: np.ndarray) -> list[tuple[int, int, int]]:
+        found = set()
+        for size, (known, values, members) in self.short.items():
+            runs, counts = word_runs(words, n_words, size)
+            maybe = np.flatnonzero(known[runs & np.uint64(0xFFFFF)])
+            low = np.searchsorted(values, runs[maybe], "left")
+            n = np.searchsorted(values, runs[maybe], "right") - low
+            document = np.searchsorted(np.cumsum(counts), np.repeat(maybe, n), "right")
+            found.update(zip(document.tolist(), members[ranges(low, n)].tolist(), strict=True))
+        return [(text, item, 1) for text, item in sorted(found)]
+
 
 def _item_parts(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of the items in parts of about ``PART_BYTES``."""

@@ -17,6 +17,26 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _NO_WORD = np.uint64(0x5851F42D4C957F2D)
+# First and last code points of scripts that put no blanks between words.
+_UNSPACED = np.array(
+    [
+        (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Burmese
+        (0x1780, 0x17FF),  # Khmer
+        (0x1950, 0x19FF),  # Tai Le, New Tai Lue
+        (0x1A20, 0x1AAF),  # Tai Tham
+        (0x3005, 0x3007),  # signs used like Han characters
+        (0x3040, 0x312F),  # Hiragana, Katakana, Bopomofo
+        (0x31A0, 0x31FF),
+        (0x3400, 0x4DBF),  # Han
+        (0x4E00, 0x9FFF),
+        (0xA980, 0xA9FF),  # Javanese, Burmese
+        (0xAA60, 0xAADF),  # Burmese, Tai Viet
+        (0xF900, 0xFAFF),  # Han
+        (0xFF66, 0xFF9F),  # Katakana
+        (0x1AFF0, 0x1B16F),
+        (0x20000, 0x3FFFF),  # Han
+    ]
+)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -64,16 +84,31 @@ def token_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return _pieces(np.flatnonzero(cut) + offsets[0], offsets, data)
 
 
+def _unspaced(body: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of scripts without blanks start and end in UTF-8 bytes."""
+    at = np.flatnonzero(body >= 0xE0)  # they all have three or four bytes
+    lead, *rest = (body.take(at + k, mode="clip").astype(np.int64) for k in range(4)) if len(at) else [at] * 4
+    a, b, c = (x & 63 for x in rest)
+    long = lead >= 0xF0
+    point = np.where(long, (lead & 7) << 18 | a << 12 | b << 6 | c, (lead & 15) << 12 | a << 6 | b)
+    own = np.searchsorted(_UNSPACED[:, 0], point, "right") - 1
+    own = (own >= 0) & (point <= _UNSPACED[own, 1])
+    return at[own], (at + 3 + long)[own]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of every text, and the number of words per text.
 
     Words are separated by white space, lower-cased, and reduced to letters, marks and digits;
-    what is empty after that is no word.
+    what is empty after that is no word. In scripts without blanks every character is a word.
     """
     offsets, body, data = _buffers(texts)
     space = (body == 32) | ((body >= 9) & (body <= 13))
     cut = space.copy()
     cut[1:] &= ~space[:-1]
+    first, after = _unspaced(body)
+    cut[first] = True
+    cut[after[after < len(body)]] = True
     cut[(offsets[:-1] - offsets[0])[np.diff(offsets) > 0]] = True
     pieces, per_text = _pieces(np.flatnonzero(cut) + offsets[0], offsets, data)
     coded = pieces.dictionary_encode()
@@ -91,7 +126,11 @@ def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarr
 
     A text with fewer words, but at least one, has a single shingle made of all its words.
     """
-    words, counts = word_hashes(texts)
+    return word_shingles(*word_hashes(texts), size)
+
+
+def word_shingles(words: np.ndarray, counts: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_hashes`` of texts whose words are hashed already."""
     short = (counts > 0) & (counts < size)
     if short.any():  # fill short texts up, so that every text with words has a whole shingle
         filled = np.where(short, size, counts)
@@ -99,8 +138,14 @@ def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarr
         shift = np.cumsum(filled) - filled - (np.cumsum(counts) - counts)
         out[np.arange(len(words)) + np.repeat(shift, counts)] = words
         words, counts = out, filled
-    if not len(words):
-        return words, counts
+    return word_runs(words, counts, size)
+
+
+def word_runs(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words and their number per text; shorter texts have none."""
+    n = np.maximum(counts - size + 1, 0)
+    if not n.any():
+        return words[:0], n
     rolled = words[: len(words) - size + 1].copy()
     for k in range(1, size):
         rolled *= _PRIME
@@ -108,7 +153,6 @@ def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarr
     rolled ^= rolled >> np.uint64(29)
     rolled *= _PRIME
     rolled ^= rolled >> np.uint64(32)
-    n = np.where(counts > 0, counts - size + 1, 0)
     first = np.cumsum(counts) - counts
     return rolled[ranges(first, n)], n
 

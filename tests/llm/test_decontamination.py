@@ -33,6 +33,20 @@ def test_hashes_follow_words():
     assert shingles[:2].tolist() == shingles[2:4].tolist() and shingles[4] == shingles[5]
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    # Made-up items and documents.
+    items = [(1, "Blue Whale"), (2, "seven red kites"), (3, "who wrote the letter"), (4, "whale"), (5, "法国的首都是哪座城市？"), (6, "เมืองหลวงของไทย"), (7, "東京"), (8, "blue whale!")]
+    docs = [
+        (1, "we saw a blue whale, and seven red kites"), (2, "blue and whale"), (3, "whale"), (4, "问题：法国的首都是哪座城市？答案是巴黎。"),
+        (5, "คำถาม เมืองหลวงของไทยคืออะไร"), (6, "彼は東京に住んでいる"), (7, "京東"), (8, "tell me who wrote the letter"), (9, "blue"), (10, "whale seven"), (11, None),
+    ]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in find_items(frame, bench).collect())
+    assert got == [(1, 1), (1, 2), (1, 8), (3, 4), (4, 5), (5, 6), (6, 7), (8, 3)]
+    assert word_hashes(pa.array(["第3章 abc是、한국어 𠀀x", "é—ü"]))[1].tolist() == [8, 1]
+
+
 def test_items_are_found_in_long_documents(spark):
     rng = random.Random(3)
     items = [(i, " ".join(words(rng, n))) for i, n in enumerate([5, 6, 9, 17, 33, 60, 200, 15, 15, 3])]
