@@ -4,7 +4,8 @@
    1 + ln(count). Each shingle is a Poisson process of arrivals whose rate is its weight; an
    arrival hits a random position of the signature, and the earliest one there wins. Processes end
    once no later arrival can win. Two signatures agree at a position with the probability Jaccard
-   similarity of the documents.
+   similarity of the documents. Documents that repeat shingles get a second signature with equal
+   weights, for which that is the Jaccard similarity of the sets, however often they repeat.
 2. Documents with equal shingles are one candidate. The others become candidates of each other
    if a band of ``ROWS`` positions agrees; at a similarity of 0.8 one of ``BANDS`` bands does with
    probability 0.9999. Bands are linked to one member each, never pair by pair, and the connected
@@ -75,13 +76,22 @@ def probability_signatures(shingles: np.ndarray, weights: np.ndarray, per_text:
     return winner.reshape(-1, size)
 
 
+def _bands(signatures: np.ndarray) -> np.ndarray:
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signatures), 1))
+    for row in range(ROWS):
+        bands = mix(bands ^ signatures[:, row::ROWS])
+    return bands
+
+
 def _signatures(batches):
     for batch in text_slices(batches, "text"):
         shingles, counts, n = distinct_shingles(batch.column("text"))
-        signatures = probability_signatures(shingles, 1 + np.log(counts), n, BANDS * ROWS)
-        bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(n), 1))
-        for row in range(ROWS):
-            bands = mix(bands ^ signatures[:, row::ROWS])
+        bands = np.tile(_bands(probability_signatures(shingles, 1 + np.log(counts), n, BANDS * ROWS)), 2)
+        repeating = np.bincount(np.repeat(np.arange(len(n)), n), counts > 1, len(n)) > 0
+        own = np.repeat(repeating, n)  # for the other texts both signatures are the same
+        bands[repeating, BANDS:] = _bands(probability_signatures(shingles[own], np.ones(own.sum()), n[repeating], BANDS * ROWS))
+        new = np.ones(bands.shape, bool)
+        new[:, BANDS:] = bands[:, BANDS:] != bands[:, :BANDS]
         # Two sums over all shingles stand for the whole set with its counts.
         totals = np.zeros((2, len(shingles) + 1), np.uint64)
         for k in range(2):
@@ -89,14 +99,14 @@ def _signatures(batches):
         ends = np.concatenate([[0], np.cumsum(n)])
         totals = np.diff(totals[:, ends], axis=1)
         some = np.flatnonzero(n)
-        offsets = pa.array(np.arange(len(some) + 1) * BANDS, pa.int32())
+        offsets = pa.array(np.concatenate([[0], np.cumsum(new[some].sum(axis=1))]), pa.int32())
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(pa.array(some)),
                 pa.array(totals[0, some].view(np.int64)),
                 pa.array(totals[1, some].view(np.int64)),
                 pa.array(n[some], pa.int64()),
-                pa.ListArray.from_arrays(offsets, pa.array(bands[some].ravel().view(np.int64))),
+                pa.ListArray.from_arrays(offsets, pa.array(bands[some][new[some]].view(np.int64))),
             ],
             ["doc_id", "f1", "f2", "n", "bands"],
         )

@@ -88,6 +88,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.duplicate_classes(frame.limit(0)).count() == 0
 
 
+def test_repeated_passages_do_not_hide_near_duplicates(spark):
+    docs = []
+    for pair in range(10):
+        shared = [f"w{pair}x{i}" for i in range(105)]
+        docs += [(2 * pair, " ".join(shared)), (2 * pair + 1, " ".join(shared + [f"r{pair}x{i}" for i in range(20)] * 1000))]
+    assert all(len(sets_of(a) & sets_of(b)) >= 0.8 * len(sets_of(a) | sets_of(b)) for (_, a), (_, b) in zip(docs[::2], docs[1::2]))
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == {i: i - i % 2 for i in range(20)}
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
     rng = random.Random(8)
