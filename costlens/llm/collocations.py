@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from costlens.llm.near_duplicates import mix
 from costlens.llm.storage import stored
 from costlens.llm.text import ranges, text_slices
-from costlens.llm.words import CodeFilter, Words, byte_set, count_codes, runs_of
+from costlens.llm.words import CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
 from costlens.sources.tables import read_table
 
 LEAST = 10
@@ -52,28 +52,33 @@ def _words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _runs(batch: pa.RecordBatch, size: int, known) -> np.ndarray:
-    """Codes of all runs of ``size`` words whose two shorter runs pass the filter ``known``."""
-    _, codes, counts = _words(batch)
+    """Codes of all words, or tagged ones of the runs of ``size`` words whose shorter runs pass ``known``."""
+    words, codes, counts = _words(batch)
     if size == 1:
         return codes
     at, runs = runs_of(codes, counts, size)
     begins, inner = runs_of(codes, counts, size - 1)
     may = np.zeros(len(codes), bool)
     may[begins] = known.value.has(inner)
-    return runs[may[at] & may[at + 1]]
+    may = may[at] & may[at + 1]
+    return runs[may] | text_tags(codes, words.per_text)[at[may]]
 
 
 def _candidates(batches, wanted):
-    """Distinct phrases that pass the filters of their size: codes of the phrase and its parts, and its text."""
+    """Phrases that pass the filters of their size: codes of the phrase and its parts, and its text.
+
+    The second filter knows one text for each phrase, so that few others send the same phrase.
+    """
     for batch in text_slices(batches, "text"):
         words, codes, counts = _words(batch)
-        owner = np.repeat(np.arange(batch.num_rows), words.per_text)
+        owner, tags = np.repeat(np.arange(batch.num_rows), words.per_text), text_tags(codes, words.per_text)
         pairs = np.zeros(len(codes), np.uint64)
         begins, inner = runs_of(codes, counts, 2)
         pairs[begins] = inner
-        for size, known in wanted:
+        for size, (known, sources) in enumerate(wanted, 2):
             at, runs = runs_of(codes, counts, size)
             found = np.flatnonzero(known.value.has(runs))
+            found = found[sources.value.has(mix(runs[found] | tags[at[found]]))]
             _, first = np.unique(runs[found], return_index=True)
             at, runs = at[found[first]], runs[found[first]]
             nothing = np.zeros(len(at), np.uint64)
@@ -92,9 +97,10 @@ class PhraseTrie:
     """
 
     def __init__(self, phrases: np.ndarray, codes: np.ndarray):
-        self.vocabulary = np.unique(phrases[phrases != 0])
-        self.digits = max(1, -(-int(len(self.vocabulary)).bit_length() // 8))
-        number = np.searchsorted(self.vocabulary, phrases)
+        vocabulary = np.unique(phrases[phrases != 0])
+        self.vocabulary = CodeTable(vocabulary)
+        self.digits = max(1, -(-len(vocabulary).bit_length() // 8))
+        number = np.searchsorted(vocabulary, phrases)
         node, count, edges, ends = np.zeros(len(phrases), np.int64), 1, [], np.zeros(len(phrases), np.int64)
         for word in range(phrases.shape[1]):
             alive = np.flatnonzero(phrases[:, word])
@@ -148,8 +154,7 @@ class PhraseTrie:
 
     def count(self, codes: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add to ``sums`` how often each state is reached after a whole word from any position."""
-        number = np.searchsorted(self.vocabulary, codes)
-        known = self.vocabulary[np.minimum(number, len(self.vocabulary) - 1)] == codes
+        number, known = self.vocabulary.find(codes)
         left = np.repeat(np.cumsum(counts), counts) - np.arange(len(codes))
         at, state = np.flatnonzero(known), np.zeros(np.count_nonzero(known), np.int64)
         for word in range(3):
@@ -201,11 +206,13 @@ def collocations(docs: DataFrame, *, text: str = "text", lang: str = "lang", lea
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    filters = []
-    for size in (1, 2, 3):
-        counted = count_codes(texts, partial(_runs, size=size, known=filters[-1] if filters else None), least)
-        filters.append(spark.sparkContext.broadcast(CodeFilter(counted)))
-    found = texts.mapInArrow(partial(_candidates, wanted=[(2, filters[1]), (3, filters[2])]), ", ".join(f"{c} long" for c in _COLUMNS) + ", lang string, phrase string")
+    share = spark.sparkContext.broadcast
+    known, wanted = share(CodeFilter(count_codes(texts, partial(_runs, size=1, known=None), least))), []
+    for size in (2, 3):
+        counted = stored(count_codes(texts, partial(_runs, size=size, known=known), least, tagged=True))
+        known = share(CodeFilter(counted))
+        wanted.append((known, share(CodeFilter(counted, "source"))))
+    found = texts.mapInArrow(partial(_candidates, wanted=wanted), ", ".join(f"{c} long" for c in _COLUMNS) + ", lang string, phrase string")
     phrases = stored(found.dropDuplicates(["code"]))
     words = phrases.select(F.explode(F.array("first", "second", "third")).alias("code")).where("code <> 0").distinct()
     wanted = phrases.select(*_COLUMNS[:4]).unionAll(words.select("code", F.col("code").alias("first"), F.lit(0).cast("long"), F.lit(0).cast("long")))

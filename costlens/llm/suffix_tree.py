@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from costlens.llm.near_duplicates import mix
 from costlens.llm.storage import stored
 from costlens.llm.text import text_slices
-from costlens.llm.words import CodeFilter, Words, byte_set, count_codes, runs_of
+from costlens.llm.words import CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
 from costlens.sources.tables import read_table
 
 CONTEXT = 3
@@ -53,29 +53,35 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.codes, ends, _END), words.per_text + 1
 
 
-def _runs(batch: pa.RecordBatch, size: int, known: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of the runs of ``size`` tokens that may occur ``LEAST`` times, of their contexts and suffixes.
-
-    A run can't be more frequent than the two shorter ones inside it, which must pass the last filter.
-    """
+def _frequent_runs(batch: pa.RecordBatch, size: int, known) -> np.ndarray:
+    """Tagged codes of the runs of ``size`` tokens whose two shorter runs pass the filter ``known``."""
     codes, counts = tokens(batch.column("text"))
     at, runs = runs_of(codes, counts, size)
-    shorter = np.zeros(len(codes), np.uint64)
     begins, inner = runs_of(codes, counts, size - 1)
-    shorter[begins] = inner
-    context, suffix = shorter[at], shorter[at + 1]
-    may = known[-1].value.has(context) & known[-1].value.has(suffix)
-    return runs[may], context[may], suffix[may]
+    may = np.zeros(len(codes), bool)
+    may[begins] = known.value.has(inner)
+    may = may[at] & may[at + 1]
+    return runs[may] | text_tags(codes, counts)[at[may]]
+
 
+def _listed(batches, wanted):
+    """The runs that pass the filters of their size, with their contexts and suffixes.
 
-def _listed(batches, size, known, wanted):
-    """Distinct runs with their contexts and suffixes, if the filter ``wanted`` has them."""
+    The second filter knows one text for each run, so that few others send the same run.
+    """
     for batch in text_slices(batches, "text"):
-        runs, context, suffix = _runs(batch, size, known)
-        kept = wanted.value.has(runs)
-        _, first = np.unique(runs[kept], return_index=True)
-        columns = [pa.array(x[kept][first].view(np.int64)) for x in (runs, context, suffix)]
-        yield pa.RecordBatch.from_arrays(columns, ["code", "context", "suffix"])
+        codes, counts = tokens(batch.column("text"))
+        tags, shorter = text_tags(codes, counts), codes
+        for size, (known, sources) in enumerate(wanted, 2):
+            at, runs = runs_of(codes, counts, size)
+            kept = np.flatnonzero(known.value.has(runs))
+            kept = kept[sources.value.has(mix(runs[kept] | tags[at[kept]]))]
+            _, first = np.unique(runs[kept], return_index=True)
+            kept = kept[first]
+            columns = [x.view(np.int64) for x in (runs[kept], shorter[at[kept]], shorter[at[kept] + 1])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kept), size)), *map(pa.array, columns)], ["size", "code", "context", "suffix"])
+            shorter = np.zeros(len(codes), np.uint64)
+            shorter[at] = runs
 
 
 class SuffixTree:
@@ -91,20 +97,22 @@ class SuffixTree:
         share = spark.sparkContext.broadcast
         words = stored(count_codes(texts, lambda batch: tokens(batch.column("text"))[0]))
         total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        self.tokens, self.longest, self.filters = total, 1, []
         mass = total + ROOT_EXTRA * (distinct + 1)
-        self.unknown = float(np.log(ROOT_EXTRA / mass))
-        root = F.log((F.col("n") + ROOT_EXTRA) / mass)
-        levels = [words.select("code", "n", root.alias("p"))]
-        parts, known = [], [share(CodeFilter(words.where(F.col("n") >= least)))]
+        self.tokens, self.unknown = total, float(np.log(ROOT_EXTRA / mass))
+        words = words.withColumn("root", F.log((F.col("n") + ROOT_EXTRA) / mass))
+        frequent, known, counted = words.where(F.col("n") >= least), [], []
         for size in range(2, context + 2):
-            counted = stored(count_codes(texts, lambda batch, size=size, known=tuple(known): _runs(batch, size, known)[0], least))
-            if counted.isEmpty():
-                break
-            known.append(share(CodeFilter(counted)))
-            listed = texts.mapInArrow(partial(_listed, size=size, known=known[:-1], wanted=known[-1]), "code long, context long, suffix long")
-            runs = stored(listed.distinct().join(counted, "code"))
-            shorter = levels[-1]
+            before = known[-1][0] if known else share(CodeFilter(frequent))
+            counted.append(stored(count_codes(texts, partial(_frequent_runs, size=size, known=before), least, tagged=True)))
+            known.append((share(CodeFilter(counted[-1])), share(CodeFilter(counted[-1], "source"))))
+        listed = stored(texts.mapInArrow(partial(_listed, wanted=known), "size long, code long, context long, suffix long"))
+
+        no_number = F.lit(None).cast("double")
+        terms = frequent.select("code", "n", "root", no_number.alias("weight"), F.col("root").alias("term"))
+        shorter = frequent.select("code", "n", F.col("root").alias("p"))
+        for size, runs in enumerate(counted, 2):
+            own = listed.where(F.col("size") == size).select("code", "context", "suffix").distinct()
+            runs = runs.select("code", "n").join(own, "code")
             runs = runs.join(shorter.select(F.col("code").alias("suffix"), F.col("p").alias("below")), "suffix")
             runs = runs.join(shorter.select(F.col("code").alias("context"), F.col("n").alias("seen")), "context")
             runs = stored(runs.withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("seen"))))
@@ -118,29 +126,23 @@ class SuffixTree:
             left = (F.col("seen") - F.col("following") + DISCOUNT * F.col("listed")) / F.col("seen")
             states = states.withColumn("weight", F.log(left / F.greatest(1 - F.col("taken"), F.lit(1e-12))))
             gain = F.col("gain") + (F.col("seen") - F.col("following")) * F.col("weight")
-            states = stored(states.where(gain > penalty * np.log(max(total, 2)) * F.col("listed")).select("context", "weight"))
-            kept = runs.join(states, "context")
-            parts.append(states.select(F.col("context").alias("code"), "weight", F.col("weight").alias("term")))
-            parts.append(kept.select("code", F.lit(None).cast("double"), (F.col("own") - F.col("weight") - F.col("below")).alias("term")))
-            # The probability after the longest state so far is what the next level is compared with.
-            after = F.when(F.col("weight").isNull(), F.col("below")).otherwise(F.col("own"))
-            levels.append(stored(runs.join(states, "context", "left").select("code", "n", after.alias("p"))))
-            self.longest = size
-        terms = parts[0] if parts else spark.createDataFrame([], "code long, weight double, term double")
-        for part in parts[1:]:
-            terms = terms.unionAll(part)
-        terms = terms.groupBy("code").agg(F.max("weight").alias("weight"), F.sum("term").alias("term"))
-        counts = levels[0].select("code", "n", F.col("p").alias("root"))
-        for level in levels[1:]:
-            counts = counts.unionAll(level.select("code", "n", F.lit(None).cast("double")))
-        term = F.coalesce("term", F.lit(0.0)) + F.coalesce("root", F.lit(0.0))
-        self.terms = stored(counts.join(terms, "code", "left").select("code", "n", "root", "weight", term.alias("term")).where("root is not null or term <> 0"))
-        runs = self.terms.where("root is null")
-        self.runs = share(CodeFilter(runs)) if self.longest > 1 else None
+            states = states.where(gain > penalty * np.log(max(total, 2)) * F.col("listed"))
+            runs = stored(runs.join(states.select("context", "weight"), "context", "left"))
+            kept = runs.where("weight is not null")
+            terms = terms.unionAll(kept.select("context", F.lit(None).cast("long"), no_number, "weight", "weight").distinct())
+            term = F.coalesce(F.col("own") - F.col("weight") - F.col("below"), F.lit(0.0))
+            terms = terms.unionAll(runs.select("code", "n", no_number, no_number, term))
+            # The next level is compared with the probability after the longest state so far.
+            shorter = runs.select("code", "n", F.when(F.col("weight").isNull(), F.col("below")).otherwise(F.col("own")).alias("p"))
+        terms = terms.groupBy("code").agg(*[f(c).alias(c) for f, c in ((F.max, "n"), (F.max, "root"), (F.max, "weight"), (F.sum, "term"))])
+        terms = terms.where("root is not null or term <> 0")
+        rare = words.where(F.col("n") < least).select("code", "n", "root", no_number.alias("weight"), F.col("root").alias("term"))
+        self.terms = stored(terms.unionAll(rare))
+        self.longest, self.runs = context + 1, share(CodeFilter(self.terms.where("root is null")))
 
 
 class _Head:
-    """The terms that occur most often, at most ``HEAD`` of them, in ascending order of their codes."""
+    """The terms that occur most often, at most ``HEAD`` of them."""
 
     def __init__(self, terms: DataFrame):
         sizes = terms.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()  # at most 64 rows
@@ -150,13 +152,8 @@ class _Head:
         self.least = least
         table = terms.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
         codes = table["code"].to_numpy().view(np.uint64)
-        order = np.argsort(codes)
-        self.codes = np.append(codes[order], np.uint64(2**64 - 1))
-        self.root, self.term = (np.append(table[c].to_numpy()[order], 0.0) for c in ("root", "term"))
-
-    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.codes, codes)
-        return at, self.codes[at] == codes
+        self.find = CodeTable(codes).find
+        self.root, self.term = (np.append(table[c].fill_null(0.0).to_numpy(), 0.0) for c in ("root", "term"))
 
 
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from costlens.llm.text import ranges, text_slices
 FILTER_BITS = 26
 SHARDS_PER_TASK = 8
 _HELD_CODES = 1 << 22
+_TAG = np.uint64(0xFFFF)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -72,23 +73,26 @@ class Words:
         return np.diff(np.append(np.flatnonzero(new), len(new)))
 
 
-def code_sums(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in ascending order and the sums of their counts."""
-    order = np.argsort(codes, kind="stable")
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.empty(0, np.int64)
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
+def text_tags(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every code a number below 65,536 that tells its text from most others, whatever its batch."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
+    ends = np.cumsum(counts)
+    return np.repeat(mix(sums[ends] - sums[ends - counts]) & _TAG, counts)
 
 
-def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray], at_least: int = 1) -> DataFrame:
+def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray], at_least: int = 1, tagged: bool = False) -> DataFrame:
     """``code, n`` of all codes that ``codes`` gives for the batches of ``rows``, if n >= ``at_least``.
 
     A task sums its own codes first and sends each range of codes as one packed row, so a shuffled code
     takes little more than its eight bytes, and a frequent one is sent once per task. The receiving
     tasks hold one range at a time.
+
+    The lowest 16 bits of ``tagged`` codes are no part of them but the tag of their text. They come back
+    in a column ``source``, which names one text that has the code: ``mix`` of the code with that tag.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = parts * SHARDS_PER_TASK
+    whole = ~_TAG if tagged else ~np.uint64(0)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [np.empty(0, np.uint64)], 0
@@ -101,7 +105,9 @@ def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray],
         yield packed(np.concatenate(held))
 
     def packed(found: np.ndarray) -> pa.RecordBatch:
-        found, counts = np.unique(found, return_counts=True)
+        found.sort()
+        first = _first_of_runs(found & whole)
+        counts, found = np.diff(np.append(first, len(found))), found[first]
         shard = ((found >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         ends = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
         some = np.flatnonzero(np.diff(ends))
@@ -123,13 +129,43 @@ def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray],
             yield unpacked(held)
 
     def unpacked(held: list) -> pa.RecordBatch:
-        codes, counts = (b"".join(x) for x in zip(*held, strict=True))
-        found, counts = code_sums(np.frombuffer(codes, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
-        kept = counts >= at_least
-        return pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), pa.array(counts[kept])], ["code", "n"])
-
+        found, counts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*held, strict=True), (np.uint64, np.uint32), strict=True))
+        order = np.argsort(found)
+        found, counts = found[order], counts[order].astype(np.int64)
+        first = _first_of_runs(found & whole)
+        found, counts = found[first], np.add.reduceat(counts, first)
+        found, counts = found[counts >= at_least], counts[counts >= at_least]
+        columns = [found & whole, counts, mix(found)] if tagged else [found, counts]
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], names)
+
+    names = ["code", "n", "source"][: 2 + tagged]
     sent = rows.mapInArrow(pack, "task int, shard int, codes binary, counts binary")
-    return sent.repartitionById(parts, "task").sortWithinPartitions("shard").select("shard", "codes", "counts").mapInArrow(summed, "code long, n long")
+    sent = sent.repartitionById(parts, "task").sortWithinPartitions("shard").select("shard", "codes", "counts")
+    return sent.mapInArrow(summed, ", ".join(f"{name} long" for name in names))
+
+
+def _first_of_runs(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
+
+
+class CodeTable:
+    """Positions of codes in a list of distinct ones, found by their leading bits."""
+
+    def __init__(self, codes: np.ndarray):
+        self.order = np.argsort(codes)
+        self.codes = np.append(codes[self.order], np.uint64(2**64 - 1))
+        self.order = np.append(self.order, 0)
+        self.shift = np.uint64(64 - max(len(codes), 2).bit_length())
+        self.first = np.searchsorted(self.codes[:-1], np.arange(1 << 64 - int(self.shift), dtype=np.uint64) << self.shift)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the codes, and which of them are in the list at all."""
+        at = self.first[codes >> self.shift]
+        behind = np.flatnonzero(self.codes[at] < codes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.codes[at[behind]] < codes[behind]]
+        return self.order[at], (self.codes[at] == codes) & (at < len(self.codes) - 1)
 
 
 class CodeFilter:
@@ -152,10 +188,13 @@ class CodeFilter:
 
 
 def runs_of(codes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of ``size`` codes starts inside stretches of ``counts`` codes, and the run's own code."""
+    """Where each run of ``size`` codes starts inside stretches of ``counts`` codes, and the run's own code.
+
+    The code of a run of two or more ends in 16 zero bits, which leave room for a tag.
+    """
     n = np.maximum(counts - size + 1, 0)
     at = ranges(np.cumsum(counts) - counts, n)
     joined = codes[at]
     for k in range(1, size):
-        joined = mix(joined * np.uint64(3) ^ codes[at + k])
+        joined = mix(joined * np.uint64(3) ^ codes[at + k]) & ~_TAG
     return at, joined
