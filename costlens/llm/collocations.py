@@ -206,12 +206,12 @@ def collocations(docs: DataFrame, *, text: str = "text", lang: str = "lang", lea
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    share = spark.sparkContext.broadcast
-    known, wanted = share(CodeFilter(count_codes(texts, partial(_runs, size=1, known=None), least))), []
+    broadcast = spark.sparkContext.broadcast
+    known, wanted = broadcast(CodeFilter(count_codes(texts, partial(_runs, size=1, known=None), least))), []
     for size in (2, 3):
         counted = stored(count_codes(texts, partial(_runs, size=size, known=known), least, tagged=True))
-        known = share(CodeFilter(counted))
-        wanted.append((known, share(CodeFilter(counted, "source"))))
+        known = broadcast(CodeFilter(counted))
+        wanted.append((known, broadcast(CodeFilter(counted, "source"))))
     found = texts.mapInArrow(partial(_candidates, wanted=wanted), ", ".join(f"{c} long" for c in _COLUMNS) + ", lang string, phrase string")
     phrases = stored(found.dropDuplicates(["code"]))
     words = phrases.select(F.explode(F.array("first", "second", "third")).alias("code")).where("code <> 0").distinct()

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.storage import stored
+from costlens.llm.storage import scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,24 +20,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes two rounds, and long chains shrink by a constant factor on average. No node's neighbours
     are ever gathered in one place, so a hub with very many links is no hot spot.
     """
+    with scratch(edges.sparkSession) as keep:
+        return stored(_components(edges, keep))
+
+
+def _components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     steps: list[DataFrame] = []
     priority = lambda node: F.struct(F.xxhash64(F.col(node)).alias("p"), F.col(node).alias("to"))
-    edges = stored(edges.where("a <> b").select("a", "b").distinct())
+    edges = keep(edges.where("a <> b").select("a", "b").distinct())
     while not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         best = both.groupBy("a").agg(F.min(priority("b")).alias("best"))
-        step = stored(best.select(F.col("a").alias("node"), F.least("best", priority("a"))["to"].alias("to")))
+        step = keep(best.select(F.col("a").alias("node"), F.least("best", priority("a"))["to"].alias("to")))
         steps.append(step)
         redrawn = edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
         redrawn = redrawn.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-        edges = stored(redrawn.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        edges = keep(redrawn.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = steps.pop()
     while steps:
         later = roots.select(F.col("node").alias("to"), F.col("to").alias("root"))
         roots = steps.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
-    roots = stored(roots)
+    roots = keep(roots)
     names = roots.groupBy("to").agg(F.min("node").alias("component"))
     return roots.join(names, "to").select("node", "component")
 

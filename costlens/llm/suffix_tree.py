@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.near_duplicates import mix
-from costlens.llm.storage import stored
+from costlens.llm.storage import scratch, stored
 from costlens.llm.text import text_slices
 from costlens.llm.words import CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
 from costlens.sources.tables import read_table
@@ -93,9 +93,13 @@ class SuffixTree:
     """
 
     def __init__(self, texts: DataFrame, context: int = CONTEXT, least: int = LEAST, penalty: float = PENALTY):
+        with scratch(texts.sparkSession) as keep:
+            self._fit(texts, context, least, penalty, keep)
+
+    def _fit(self, texts: DataFrame, context: int, least: int, penalty: float, keep) -> None:
         spark = texts.sparkSession
         share = spark.sparkContext.broadcast
-        words = stored(count_codes(texts, lambda batch: tokens(batch.column("text"))[0]))
+        words = keep(count_codes(texts, lambda batch: tokens(batch.column("text"))[0]))
         total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         mass = total + ROOT_EXTRA * (distinct + 1)
         self.tokens, self.unknown = total, float(np.log(ROOT_EXTRA / mass))
@@ -103,9 +107,9 @@ class SuffixTree:
         frequent, known, counted = words.where(F.col("n") >= least), [], []
         for size in range(2, context + 2):
             before = known[-1][0] if known else share(CodeFilter(frequent))
-            counted.append(stored(count_codes(texts, partial(_frequent_runs, size=size, known=before), least, tagged=True)))
+            counted.append(keep(count_codes(texts, partial(_frequent_runs, size=size, known=before), least, tagged=True)))
             known.append((share(CodeFilter(counted[-1])), share(CodeFilter(counted[-1], "source"))))
-        listed = stored(texts.mapInArrow(partial(_listed, wanted=known), "size long, code long, context long, suffix long"))
+        listed = keep(texts.mapInArrow(partial(_listed, wanted=known), "size long, code long, context long, suffix long"))
 
         no_number = F.lit(None).cast("double")
         terms = frequent.select("code", "n", "root", no_number.alias("weight"), F.col("root").alias("term"))
@@ -115,7 +119,7 @@ class SuffixTree:
             runs = runs.select("code", "n").join(own, "code")
             runs = runs.join(shorter.select(F.col("code").alias("suffix"), F.col("p").alias("below")), "suffix")
             runs = runs.join(shorter.select(F.col("code").alias("context"), F.col("n").alias("seen")), "context")
-            runs = stored(runs.withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("seen"))))
+            runs = keep(runs.withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("seen"))))
             states = runs.groupBy("context").agg(
                 F.first("seen").alias("seen"),
                 F.count("*").alias("listed"),
@@ -127,7 +131,7 @@ class SuffixTree:
             states = states.withColumn("weight", F.log(left / F.greatest(1 - F.col("taken"), F.lit(1e-12))))
             gain = F.col("gain") + (F.col("seen") - F.col("following")) * F.col("weight")
             states = states.where(gain > penalty * np.log(max(total, 2)) * F.col("listed"))
-            runs = stored(runs.join(states.select("context", "weight"), "context", "left"))
+            runs = keep(runs.join(states.select("context", "weight"), "context", "left"))
             kept = runs.where("weight is not null")
             terms = terms.unionAll(kept.select("context", F.lit(None).cast("long"), no_number, "weight", "weight").distinct())
             term = F.coalesce(F.col("own") - F.col("weight") - F.col("below"), F.lit(0.0))
@@ -145,11 +149,10 @@ class _Head:
     """The terms that occur most often, at most ``HEAD`` of them."""
 
     def __init__(self, terms: DataFrame):
-        sizes = terms.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()  # at most 64 rows
-        sums = np.cumsum([r["count"] for r in sizes])
-        fits = int(np.searchsorted(sums, HEAD, "right"))
-        least = 2 ** sizes[fits - 1]["size"] if fits else None
-        self.least = least
+        size = F.floor(F.log2("n") * 8)  # at most 512 steps
+        sizes = terms.groupBy(size.alias("size")).agg(F.count("*").alias("terms"), F.min("n").alias("least")).orderBy(F.desc("size")).collect()
+        fits = int(np.searchsorted(np.cumsum([r["terms"] for r in sizes]), HEAD, "right"))
+        self.least = least = sizes[fits - 1]["least"] if fits else None
         table = terms.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
         codes = table["code"].to_numpy().view(np.uint64)
         self.find = CodeTable(codes).find
