@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from costlens.llm.near_duplicates import mix
 from costlens.llm.storage import stored
 from costlens.llm.text import ranges, text_slices
-from costlens.llm.words import CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
+from costlens.llm.words import SLICE_BYTES, CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
 from costlens.sources.tables import read_table
 
 LEAST = 10
@@ -69,7 +69,7 @@ def _candidates(batches, wanted):
 
     The second filter knows one text for each phrase, so that few others send the same phrase.
     """
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         words, codes, counts = _words(batch)
         owner, tags = np.repeat(np.arange(batch.num_rows), words.per_text), text_tags(codes, words.per_text)
         pairs = np.zeros(len(codes), np.uint64)
@@ -171,7 +171,7 @@ class PhraseTrie:
 
 def _trie_counts(batches, trie, languages):
     sums, words_of = np.zeros(trie.value.size, np.int64), {}
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         words, codes, counts = _words(batch)
         trie.value.count(codes, counts, sums)
         if languages:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.storage import stored
 from costlens.llm.text import ranges, text_slices
-from costlens.llm.words import Words, byte_set
+from costlens.llm.words import SLICE_BYTES, Words, byte_set
 from costlens.sources.tables import read_table
 
 TOP = 10
@@ -146,7 +146,7 @@ def search(treap: Treap, items: np.ndarray, rows: np.ndarray, weights: np.ndarra
 def _statistics(batches, terms, whole):
     """Documents per term; under -1 the number of documents with any term, under -2 that of all terms."""
     df, n, total = np.zeros(len(terms.value), np.int64), 0, 0
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         _, term, _, per_text = postings(batch.column("text"), terms.value)
         df += np.bincount(term, minlength=len(df))
         n, total = n + np.count_nonzero(per_text), total + int(per_text.sum())
@@ -170,7 +170,7 @@ def _best_in_ranges(batches, query, top):
         result = search(Treap(row, place[column], impact), items, rows, weights, top) if len(row) else (order[:0],) * 3
         return pa.RecordBatch.from_arrays([pa.array(result[0]), pa.array(ids[order][result[1]]), pa.array(result[2])], ["item", "doc_id", "score"])
 
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         text, term, tf, per_text = postings(batch.column("text"), terms)
         middle = 10 + 90 * per_text * n_docs // max(total, 1)
         held.append((batch.column("doc_id").to_numpy(), text, row_of[term], 1_000_000_000 * tf // (1000 * tf + 8 * middle[text])))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from costlens.llm.near_duplicates import mix
 from costlens.llm.storage import scratch, stored
 from costlens.llm.text import text_slices
-from costlens.llm.words import CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
+from costlens.llm.words import SLICE_BYTES, CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
 from costlens.sources.tables import read_table
 
 CONTEXT = 3
@@ -69,7 +69,7 @@ def _listed(batches, wanted):
 
     The second filter knows one text for each run, so that few others send the same run.
     """
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         codes, counts = tokens(batch.column("text"))
         tags, shorter = text_tags(codes, counts), codes
         for size, (known, sources) in enumerate(wanted, 2):
@@ -167,7 +167,7 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _score_heads(batches, head, runs, longest):
     """Per row what the broadcast terms add, and the codes of all others."""
     number = TaskContext.get().partitionId() << 40
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         codes, counts = tokens(batch.column("text"))
         at, found = head.value.find(codes)
         root, score = _sums(np.where(found, head.value.root[at], 0), counts), _sums(np.where(found, head.value.term[at], 0), counts)

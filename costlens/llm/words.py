@@ -19,6 +19,7 @@ from costlens.llm.text import ranges, text_slices
 
 FILTER_BITS = 26
 SHARDS_PER_TASK = 8
+SLICE_BYTES = 1 << 21  # small enough for a core's caches
 _HELD_CODES = 1 << 22
 _TAG = np.uint64(0xFFFF)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -96,7 +97,7 @@ def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray],
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [np.empty(0, np.uint64)], 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             held.append(codes(batch))
             n += len(held[-1])
             if n >= _HELD_CODES:
