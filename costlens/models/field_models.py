@@ -12,7 +12,7 @@ from costlens.models import regressors as R
 from costlens.models.features import fit_pipeline
 from costlens.models.training import fit_workers, run_parallel
 from costlens.operators.splits import group_kfold
-from costlens.spec import FIELD_FEATURES, FIELD_TARGETS, GEOMETRY_COLUMNS
+from costlens.spec import FIELD_FEATURES, GEOMETRY_COLUMNS
 
 # Derived block costs used as features (the two partial MAC terms are left out).
 COST_FEATURES = (
@@ -21,6 +21,14 @@ COST_FEATURES = (
 )
 CV_FEATURES = ("predicted_latency",) + GEOMETRY_COLUMNS + COST_FEATURES
 
+# What grouped cross-validation predicts, and the column that holds it.
+CV_TARGETS = {
+    "latency_median_ms": "measured_median_ms",
+    "cpu_per_run_ms": "cpu_per_run_ms",
+    "pss_after_kb": "pss_after_kb",
+    "native_heap_after_kb": "native_heap_after_kb",
+}
+
 
 def _zero_filled(df: DataFrame, features) -> DataFrame:
     return df.withColumns({f: F.coalesce(finite(f), F.lit(0.0)) for f in features})
@@ -44,17 +52,21 @@ def forest_model(results: DataFrame, trees: int = 200, depth: int = 6, seed: int
 
 
 def cross_validate_targets(
-    results: DataFrame, targets=FIELD_TARGETS, n_splits: int = 6, num_trees: int = 200, depth: int = 6, seed: int = 42,
+    results: DataFrame, targets: dict[str, str] = CV_TARGETS, n_splits: int = 6, num_trees: int = 200, depth: int = 6, seed: int = 42,
     workers: int | None = None,
 ) -> DataFrame:
-    """Out-of-fold forest predictions per target over block-grouped folds, pooled per target."""
+    """Out-of-fold forest quality per target over block-grouped folds, pooled per target.
+
+    ``targets`` maps names to columns; a target whose column is absent is skipped.
+    """
     spark = results.sparkSession
     with_costs = results.withColumns({c: v for c, v in cost_feature_columns().items() if c in COST_FEATURES})
-    present_targets = [t for t in targets if t in results.columns]
     jobs = []
     scored_parts = []
-    for target in present_targets:
-        rows = with_costs.withColumn("label", finite(target)).where(F.col("label").isNotNull())
+    for target, column in targets.items():
+        if column not in results.columns:
+            continue
+        rows = with_costs.withColumn("label", finite(column)).where(F.col("label").isNotNull())
         rows = _zero_filled(rows, CV_FEATURES).select("block_id", "label", *CV_FEATURES)
         folded = group_kfold(rows, "block_id", n_splits).persist()
         folds = [r[0] for r in folded.select("fold").distinct().collect()]
