@@ -32,7 +32,9 @@ Turn = tuple[str, str]
 # Control strings of the instruction template.
 CONTROL = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[TURN]", "[/TURN]")
 _CONTROL = re.compile("|".join(map(re.escape, CONTROL)))
-_TURN = re.compile(r"<s>\[INST\] (?P<user>.*) \[/INST\]\Z|(?P<assistant>.*)</s>\Z|<<SYS>>(?P<system>.*)<</SYS>>\Z|\[TURN\](?P<role>[^\n]*)\n(?P<other>.*)\[/TURN\]\Z", re.S)
+_TURN = re.compile(
+    r"<s>\[INST\] (?P<user>.*?) \[/INST\]|<<SYS>>(?P<system>.*?)<</SYS>>|\[TURN\](?P<role>[^\n]*)\n(?P<other>.*?)\[/TURN\]|(?P<assistant>.*?)</s>", re.S
+)
 
 
 def escape(text: str) -> str:
@@ -60,15 +62,21 @@ def instruction_template(turns: list[Turn]) -> str:
     return "".join(out)
 
 
-instruction_template.looks_back = 0  # every turn is written by itself
+# No turn depends on others. With one turn before it, outputs are still compared and a rewrite would show.
+instruction_template.looks_back = 1
 
 
-def read_turn(piece: str) -> Turn:
-    """Role and text of a turn as the instruction template wrote it."""
-    match = _TURN.match(piece)
-    kind = match.lastgroup
-    role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], match["role"]) if kind == "other" else kind
-    return role, unescape(match[kind])
+def read_turns(text: str) -> tuple[list[Turn], str]:
+    """Roles and texts of all whole turns in a text of the instruction template, and what follows them.
+
+    Turns are told apart by their marks alone, which escaped texts can't hold.
+    """
+    turns, end = [], 0
+    while match := _TURN.match(text, end):
+        kind, end = match.lastgroup, match.end()
+        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], match["role"]) if kind == "other" else kind
+        turns.append((role, unescape(match[kind])))
+    return turns, text[end:]
 
 
 def render_turn(before: list[Turn], turn: Turn, template: Callable[[list[Turn]], str]) -> tuple[str | None, int, int]:
@@ -125,7 +133,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     pieces = format_conversations(turns)
 
     def digest(batches):
-        current, state = None, None
+        current, state, rest = None, None, ""
 
         def row():
             return [current, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]]
@@ -136,12 +144,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                 if state is None or conv_id != current:
                     if state:
                         rows.append(row())
-                    current, state = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = read_turn(piece)
-                state[1].update(f"{role}\n{text}\n".encode())
+                    current, state, rest = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0], ""
+                turns, rest = read_turns(rest + piece)
+                for role, text in turns:
+                    state[1].update(f"{role}\n{text}\n".encode())
                 learned = unescape(piece[start:end])
                 state[3].update(learned.encode())
-                state[0], state[2], state[4] = state[0] + 1, state[2] + len(learned), state[4] + len(piece)
+                state[0], state[2], state[4] = state[0] + len(turns), state[2] + len(learned), state[4] + len(piece)
             yield table(rows, batch.schema.field("conv_id").type)
         if state:
             yield table([row()], batch.schema.field("conv_id").type)

@@ -15,8 +15,8 @@ ever being listed. Equal vectors are searched once and counted with their copies
 very many vectors is cut into blocks that meet pairwise in separate tasks.
 
 Vectors that are null, zero, or hold null or non-finite components, and those without a label, are
-linked with nothing, and neither are vectors whose length is not the table's most common one.
-A repeated vec_id counts as one node with the links of all its rows.
+linked with nothing. Only vectors of the same length are compared; each length has its own tables.
+A repeated vec_id is one row of the result, with the links of all its different vectors.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def _pairs_in_cells(cosine: float, size: int):
             vectors = _matrix(batch.column("vector"), size)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             codes = batch.column("strings").flatten().to_numpy().reshape(n, -1)
-            ids, copies, table = (batch.column(c).to_numpy() for c in ("first", "copies", "table"))
+            ids, copies, table = (batch.column(c).to_numpy() for c in ("node", "copies", "table"))
             block, cut = batch.column("block").to_numpy(), batch.column("cut").to_numpy(zero_copy_only=False)
             earlier = np.arange(codes.shape[1])
             found_a, found_b = [], []
@@ -140,65 +140,71 @@ def _pairs_in_cells(cosine: float, size: int):
             some = np.flatnonzero(links)
             label = local_components(n, a, b)[some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(links[some].astype(np.int64)), pa.array(ids[label])], ["first", "links", "other"]
+                [pa.array(ids[some]), pa.array(links[some].astype(np.int64)), pa.array(ids[label])], ["node", "links", "other"]
             )
 
     return pairs
 
 
-def embedding_classes(
-    vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = COSINE
-) -> DataFrame:
-    """Per vec_id: ``n_links``, the smallest vec_id reachable (``component_id``), and ``kept`` if that is itself."""
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
-    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    sound = F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
-    sound = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & sound)
-    ids = rows.select("vec_id").distinct()
-    sizes = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size, count = sizes
-
-    sound = sound.where(F.size("vector") == size).select("vec_id", "label", "vector", F.xxhash64("label", "vector").alias("h1"), F.xxhash64("vector", "label").alias("h2"))
-    distinct = sound.groupBy("h1", "h2").agg(
-        F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")
-    )
-    distinct = stored(distinct)
+def _links_of_length(distinct: DataFrame, size: int, count: int, cosine: float) -> DataFrame:
+    """``node, links, other`` over the different vectors of one length (``node, copies, vector, label``)."""
     sample = distinct.orderBy("h1").limit(max(64, SAMPLE_NUMBERS // size)).select("vector").toArrow()["vector"].combine_chunks()
-    index = spark.sparkContext.broadcast(HammingTables(_matrix(sample, size), count, cosine))
+    index = distinct.sparkSession.sparkContext.broadcast(HammingTables(_matrix(sample, size), count, cosine))
 
     def strings(batches):
         for batch in batches:
             codes = index.value.strings(_matrix(batch.column("vector"), size))
             ends = pa.array(np.arange(len(codes) + 1) * index.value.tables, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("first", "copies", "vector", "label")), pa.ListArray.from_arrays(ends, pa.array(codes.ravel()))],
-                ["first", "copies", "vector", "label", "strings"],
+                [*(batch.column(c) for c in ("node", "copies", "vector", "label")), pa.ListArray.from_arrays(ends, pa.array(codes.ravel()))],
+                ["node", "copies", "vector", "label", "strings"],
             )
 
-    kind = dict(sound.dtypes)
-    coded = distinct.select("first", "copies", "vector", "label").mapInArrow(
-        strings, f"first long, copies long, vector {kind['vector']}, label {kind['label']}, strings array<int>"
+    kind = dict(distinct.dtypes)
+    coded = distinct.select("node", "copies", "vector", "label").mapInArrow(
+        strings, f"node long, copies long, vector {kind['vector']}, label {kind['label']}, strings array<int>"
     )
     spread = coded.select("*", F.posexplode("strings").alias("table", "string")).withColumn("home", F.xxhash64("label", "table", "string"))
     large = spread.select("home").groupBy("home").count().where(F.col("count") > BLOCK).select("home", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("first"), F.coalesce("blocks", F.lit(1))).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int")
     spread = spread.join(large, "home", "left").withColumn("block", own)
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
     cells = spread.select(
-        "first", "copies", "vector", "strings", "table", "block", (F.col("block") != F.col("other")).alias("cut"),
+        "node", "copies", "vector", "strings", "table", "block", (F.col("block") != F.col("other")).alias("cut"),
         F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
     )
     cells = cells.repartition("cell").sortWithinPartitions("cell")
-    found = stored(cells.mapInArrow(_pairs_in_cells(cosine, size), "first long, links long, other long"))
+    return stored(cells.mapInArrow(_pairs_in_cells(cosine, size), "node long, links long, other long"))
+
+
+def embedding_classes(
+    vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = COSINE
+) -> DataFrame:
+    """Per vec_id: ``n_links``, the smallest vec_id reachable (``component_id``), and ``kept`` if that is itself."""
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    sound = F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
+    sound = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & sound)
+    sound = sound.select("vec_id", "label", "vector", F.xxhash64("label", "vector").alias("h1"), F.xxhash64("vector", "label").alias("h2"))
+    distinct = sound.groupBy("h1", "h2").agg(
+        F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")
+    )
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    found = None
+    for size, count in distinct.groupBy(F.size("vector")).count().collect():  # one row per vector length
+        own = _links_of_length(distinct.where(F.size("vector") == size), size, count, cosine)
+        found = own if found is None else found.unionAll(own)
+    ids = rows.select("vec_id").distinct()
+    if found is None:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    links = found.groupBy("first").agg(F.sum("links").alias("links"))
-    heads = distinct.select("h1", "h2", "first", "copies").join(links, "first", "left")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    heads = distinct.select("h1", "h2", "node", "first", "copies").join(links, "node", "left")
     members = sound.select("vec_id", "h1", "h2").distinct().join(heads, ["h1", "h2"])
     counted = members.groupBy("vec_id").agg(F.sum(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    edges = found.select(F.col("first").alias("a"), F.col("other").alias("b")).unionAll(members.select("vec_id", "first"))
+    name = distinct.select("node", "first")
+    other = name.select(F.col("node").alias("other"), F.col("first").alias("b"))
+    edges = found.join(name, "node").join(other, "other").select(F.col("first").alias("a"), "b").unionAll(members.select("vec_id", "first"))
     classes = connected_components(edges).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
     return ids.join(counted, "vec_id", "left").join(classes, "vec_id", "left").select(

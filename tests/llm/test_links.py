@@ -151,3 +151,25 @@ def test_embedding_links_match_brute_force(spark, monkeypatch, block):
     assert all(r["n_links"] <= degree[i] and r["kept"] == (r["component_id"] == i) for i, r in got.items())
     assert np.mean([got[i]["component_id"] == c for i, c in components.items()]) > 0.99
     assert embedding_links.embedding_classes(frame.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_and_of_repeated_ids_are_linked(spark):
+    rng = np.random.default_rng(12)
+    rows = [(100, [1.0, 2.0], 0), (101, [1.0, 2.0], 0), (102, [2.0, 4.1], 0), (103, [1.0, 2.0, 0.0], 0)]
+    for i in range(60):
+        rows.append((i, rng.standard_normal(3).tolist(), 0))
+    a, b = [5.0, 0.1, 0.0], [0.0, -0.1, 5.0]
+    rows += [(200, a, 1), (200, b, 1), (201, [5.0, 0.0, 0.0], 1), (202, [0.0, 0.0, 5.0], 1), (203, b, 1), (200, a, 1)]
+    unit = lambda v: np.array(v) / np.linalg.norm(v)
+    different = {(i, tuple(v), label) for i, v, label in rows}
+    links = {i: 0 for i, _, _ in rows}
+    edges = []
+    for i, v, x in different:
+        for j, w, y in different:
+            if (i, v) != (j, w) and x == y and len(v) == len(w) and unit(v) @ unit(w) >= 0.93:
+                links[i] += 1
+                edges.append((i, j))
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    got = {r["vec_id"]: r for r in embedding_links.embedding_classes(frame).collect()}
+    assert {i: r["n_links"] for i, r in got.items()} == links and links[200] == 3
+    assert {i: r["component_id"] for i, r in got.items()} == {i: i for i in links} | union_find(edges)
