@@ -23,9 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, without the lines that other documents repeat."""
-    rest = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return rest.select(*docs.columns)
+    """All documents, without the lines that other documents repeat. Those left without any text go."""
+    own = [f"own_{name}" for name in docs.columns]
+    rest = line_dedup.drop_repeated_lines(docs.toDF(*own), doc_id="own_doc_id", text="own_text")
+    rest = rest.where((F.col("n_dropped") == 0) | F.col("own_text").rlike(r"\S")).select(*own).toDF(*docs.columns)
+    return rest.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
