@@ -6,11 +6,14 @@ by (started_at, run_id): a run outside that window can never enter the statistic
 the state per key is bounded however many runs arrive. Copies of a run are recognised by
 ``run_id``. Every micro-batch emits the refreshed statistics of the keys it touched; the sink
 writes each batch to its own folder (overwritten when a batch is replayed), so a restart from
-the checkpoint neither loses nor double counts runs. The current table is the latest row per key.
+the checkpoint neither loses nor double counts runs. The current table is the
+latest row per key; each run ends with a snapshot of it, and the next one reads that and new batches only.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from costlens.functions.columns import device_id_from_model
 from costlens.operators.field import TIMED_RUNS, WARMUP_RUNS
-from costlens.plans.common import is_directory, path_exists, run_folder
+from costlens.plans.common import is_directory
 from costlens.sources.tables import table_path
+from costlens.streaming.snapshots import complete_tables, stream_folder
 from costlens.workers import ship_by_value
 
 STATE_SCHEMA = "started array<bigint>, run_ids array<bigint>, elapsed array<bigint>"
@@ -117,17 +121,32 @@ def run_timing_stream(
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, updates_path):
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    updates = spark.read.parquet(updates_path)
-    return latest_per_key(updates)
+    return current_table(spark, out_dir)
+
+
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The statistics after the last batch, from the last snapshot and the batches written since.
+
+    The result is the next snapshot, so later runs don't read these batches again.
+    """
+    folder = f"{out_dir.rstrip('/')}/snapshots"
+    snapshots, batches = complete_tables(spark, folder), complete_tables(spark, f"{out_dir.rstrip('/')}/updates")
+    last = max(snapshots, default=-1)
+    new = {number: path for number, path in batches.items() if number > last}
+    if new:
+        parts = [spark.read.parquet(path).withColumn("batch_id", F.lit(number)) for number, path in new.items()]
+        if snapshots:
+            parts.append(spark.read.parquet(snapshots[last]).withColumn("batch_id", F.lit(last)))
+        last = max(new)
+        latest_per_key(reduce(DataFrame.unionByName, parts)).write.mode("overwrite").parquet(f"{folder}/{last}")
+    return spark.read.parquet(f"{folder}/{last}") if last >= 0 else spark.createDataFrame([], OUTPUT_SCHEMA)
 
 
 def timing_statistics_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the timing runs of ``base_dir`` into per-phone, per-block statistics."""
     source = table_path(base_dir, "field_runs")
     schema = spark.read.parquet(source).schema
-    return run_timing_stream(spark, source, schema, out_dir or run_folder(spark, "timing_stream", base_dir))
+    return run_timing_stream(spark, source, schema, out_dir or stream_folder(spark, "timing_stream", base_dir, "field_runs"))
 
 
 ship_by_value(__name__)
