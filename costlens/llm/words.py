@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from costlens.llm.near_duplicates import mix
 from costlens.llm.text import ranges, text_slices
 
-FILTER_BITS = 26
+FILTER_BITS = 27
 SHARDS_PER_TASK = 8
 SLICE_BYTES = 1 << 21  # small enough for a core's caches
 _HELD_CODES = 1 << 22
 _TAG = np.uint64(0xFFFF)
+_SHIFTS = (64 - FILTER_BITS, 16)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -170,23 +171,30 @@ class CodeTable:
 
 
 class CodeFilter:
-    """A bitmap of fixed size that holds all given codes and, the fuller it is, some others too."""
+    """A bitmap of fixed size that holds all given codes and, the fuller it is, some others too.
+
+    A code has two bits in it, one for its first and one for its middle part.
+    """
 
     def __init__(self, codes: DataFrame, column: str = "code"):
-        code = F.col(column)
-        word = F.shiftrightunsigned(code, 64 - FILTER_BITS + 6)
-        bit = F.shiftrightunsigned(code, 64 - FILTER_BITS).bitwiseAND(63).cast("int")
-        found = codes.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
+        places = F.array(*[F.shiftrightunsigned(F.col(column), shift).bitwiseAND((1 << FILTER_BITS) - 1) for shift in _SHIFTS])
+        found = codes.select(F.explode(places).alias("place"), F.expr("1L").alias("one"))
+        found = found.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(one, cast(place & 63 as int))")).alias("bits")).toArrow()
         self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         self.bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def __contains__(self, code: int) -> bool:
         return bool(self.has(np.array([code], np.uint64))[0])
 
-    def has(self, codes: np.ndarray) -> np.ndarray:
-        at = codes >> np.uint64(64 - FILTER_BITS)
+    def _bit(self, codes: np.ndarray, shift: int) -> np.ndarray:
+        at = codes >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+    def has(self, codes: np.ndarray) -> np.ndarray:
+        found = self._bit(codes, _SHIFTS[0])
+        found[found] = self._bit(codes[found], _SHIFTS[1])
+        return found
+
 
 def runs_of(codes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of ``size`` codes starts inside stretches of ``counts`` codes, and the run's own code.
