@@ -112,15 +112,16 @@ class PhraseTrie:
             ends[alive] = node[alive]
         edges = np.concatenate(edges) if edges else np.empty(0, np.int64)
         parent, symbol = edges >> 8, edges & 255
-        base = self._bases(parent, symbol, count)
+        base, size = self._bases(parent, symbol, count)
         place = np.concatenate([[0], base[parent] + symbol + 1])  # the root's place is 0
-        self.base, self.check = np.zeros(self.size, np.int64), np.full(self.size, -1)
+        self.base, self.check, self.phrase = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
         self.base[place] = base + 1
         self.check[place[1:]] = place[parent]
-        self.accepts, self.codes = place[ends], codes
+        self.phrase[place[ends]] = np.arange(len(phrases))
+        self.codes = codes
 
-    def _bases(self, parent: np.ndarray, symbol: np.ndarray, nodes: int) -> np.ndarray:
-        """Offsets at which the children of all nodes fall on different places.
+    def _bases(self, parent: np.ndarray, symbol: np.ndarray, nodes: int) -> tuple[np.ndarray, int]:
+        """Offsets at which the children of all nodes fall on different places, and the array's size.
 
         Nodes with most children come first. All open nodes try a random offset at once; those that
         meet a taken place, or a node before them, try again, and the array grows if few succeed.
@@ -149,11 +150,10 @@ class PhraseTrie:
         single = np.flatnonzero(degree == 1)
         places = np.flatnonzero(np.append(taken, np.zeros(len(single), bool)) == 0)[: len(single)]
         base[single] = places - symbol[first[single]]
-        self.size = int(max(len(taken), places.max(initial=0) + 1)) + 257
-        return base
+        return base, int(max(len(taken), places.max(initial=0) + 1)) + 257
 
     def count(self, codes: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
-        """Add to ``sums`` how often each state is reached after a whole word from any position."""
+        """Add to ``sums`` how often each phrase occurs."""
         number, known = self.vocabulary.find(codes)
         left = np.repeat(np.cumsum(counts), counts) - np.arange(len(codes))
         at, state = np.flatnonzero(known), np.zeros(np.count_nonzero(known), np.int64)
@@ -162,7 +162,8 @@ class PhraseTrie:
                 after = self.base[state] + (number[at + word] >> 8 * digit & 255)
                 alive = self.check[after] == state
                 at, state = at[alive], after[alive]
-            sums += np.bincount(state, minlength=len(sums))
+            found = self.phrase[state]
+            sums += np.bincount(found[found >= 0], minlength=len(sums))
             more = left[at] > word + 1
             at, state = at[more], state[more]
             more = known[at + word + 1]
@@ -170,7 +171,7 @@ class PhraseTrie:
 
 
 def _trie_counts(batches, trie, languages):
-    sums, words_of = np.zeros(trie.value.size, np.int64), {}
+    sums, words_of = np.zeros(len(trie.value.codes), np.int64), {}
     for batch in text_slices(batches, "text", SLICE_BYTES):
         words, codes, counts = _words(batch)
         trie.value.count(codes, counts, sums)
@@ -178,21 +179,24 @@ def _trie_counts(batches, trie, languages):
             langs, where = np.unique(_language_codes(batch.column("lang")), return_inverse=True)
             for lang, n in zip(langs.tolist(), np.bincount(where, words.per_text, len(langs)).astype(int).tolist(), strict=True):
                 words_of[lang] = words_of.get(lang, 0) + n
-    n = sums[trie.value.accepts]
-    codes = np.concatenate([trie.value.codes[n > 0], np.array(list(words_of), np.uint64)])
-    n = np.concatenate([n[n > 0], np.array(list(words_of.values()), np.int64)])
+    codes = np.concatenate([trie.value.codes[sums > 0], np.array(list(words_of), np.uint64)])
+    n = np.concatenate([sums[sums > 0], np.array(list(words_of.values()), np.int64)])
     yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
 
+def _built_trie(phrases: DataFrame) -> PhraseTrie:
+    table = phrases.select(*_COLUMNS[:4]).toArrow()
+    codes, *words = (table[c].to_numpy().view(np.uint64) for c in _COLUMNS[:4])
+    return PhraseTrie(np.stack(words, axis=1), codes)
+
+
 def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``code, n``: exact counts of ``phrases`` (``code, first, second, third``) and of all words per language."""
     spark = texts.sparkSession
     parts = 1 + phrases.count() // PART_PHRASES
     counts = None
     for part in range(parts):  # each part is counted and stored before the next one is built
-        own = phrases.where(F.pmod(F.xxhash64("first"), F.lit(parts)) == part).toArrow()
-        codes, *words = (own[c].to_numpy().view(np.uint64) for c in _COLUMNS[:4])
-        trie = spark.sparkContext.broadcast(PhraseTrie(np.stack(words, axis=1), codes))
+        trie = spark.sparkContext.broadcast(_built_trie(phrases.where(F.pmod(F.xxhash64("first"), F.lit(parts)) == part)))
         found = stored(texts.mapInArrow(partial(_trie_counts, trie=trie, languages=part == 0), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
         trie.unpersist()
         counts = found if counts is None else counts.unionAll(found)

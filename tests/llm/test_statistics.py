@@ -146,9 +146,11 @@ def test_large_tries_find_every_phrase():
     codes = np.unique(rng.integers(1, 1 << 60, 3000).astype(np.uint64))
     phrases = np.unique(codes[rng.integers(0, len(codes), (60_000, 3)) * rng.integers(0, 2, (60_000, 3)) % len(codes)], axis=0)
     trie = collocations.PhraseTrie(phrases, np.arange(len(phrases)))
-    sums = np.zeros(trie.size, np.int64)
+    sums = np.zeros(len(phrases), np.int64)
     trie.count(phrases.ravel(), np.full(len(phrases), 3), sums)
-    assert (sums[trie.accepts] == 1).all() and len(set(trie.accepts.tolist())) == len(phrases)
+    wanted = {tuple(p[p != 0].tolist()) for p in phrases}
+    inner = [tuple(p[k : k + n].tolist()) for p in phrases for k in range(3) for n in range(1, 4 - k)]
+    assert sums.sum() == sum(run in wanted for run in inner) and sums.min() >= 1
 
 
 def expected_documents(docs, items, top=10):
