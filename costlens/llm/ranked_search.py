@@ -5,7 +5,7 @@ part of the document's score before the term's weight. A K2-treap halves the gri
 down to single points. It keeps only cells that hold points, as four bits for the occupied quarters of each
 cell, and each cell's largest impact.
 
-A search goes down the document ranges, for all items together. Each of an item's terms follows its row's
+A search goes down the document ranges, for ``ITEMS_AT_ONCE`` items together. Each of an item's terms follows its row's
 path through the cells of a range, and the sum of its cells' impacts bounds the score of every document
 there. The most promising ranges are opened first. Ranges that can't reach an item's ``TOP`` documents any
 more are left closed, so the result is exact. Each range of ``RANGE`` documents is searched where it was read,
@@ -38,6 +38,7 @@ from costlens.sources.tables import read_table
 TOP = 10
 RANGE = 8192
 DIVE = 8
+ITEMS_AT_ONCE = 16
 PART_BYTES = 1 << 20
 _SEPARATORS = byte_set((0, 47), (58, 64), (91, 96), (123, 127))
 _BITS = np.array([bin(x).count("1") for x in range(16)])
@@ -167,7 +168,10 @@ def _best_in_ranges(batches, query, top):
         order = np.argsort(ids, kind="stable")  # columns in the order of doc_id
         place = np.empty(len(ids), np.int64)
         place[order] = np.arange(len(ids))
-        result = search(Treap(row, place[column], impact), items, rows, weights, top) if len(row) else (order[:0],) * 3
+        treap = Treap(row, place[column], impact) if len(row) else None
+        bounds = np.searchsorted(items, np.arange(0, items[-1] + 1 + ITEMS_AT_ONCE, ITEMS_AT_ONCE))
+        parts = [search(treap, items[a:b], rows[a:b], weights[a:b], top) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if a < b and treap]
+        result = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [order[:0]] * 3
         return pa.RecordBatch.from_arrays([pa.array(result[0]), pa.array(ids[order][result[1]]), pa.array(result[2])], ["item", "doc_id", "score"])
 
     for batch in text_slices(batches, "text", SLICE_BYTES):
