@@ -6,7 +6,9 @@ counter snapshots (``field_snapshots``). NaN and infinities are missing values t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import clean, cost_feature_columns, device_id_from_model, finite, tops
@@ -41,9 +43,9 @@ def throughput(results: DataFrame) -> DataFrame:
     )
 
 
-def with_errors(results: DataFrame) -> DataFrame:
+def with_errors(results: DataFrame, usable: Callable[[str], Column] = finite) -> DataFrame:
     """Clean predicted/measured latency and add error columns (NULL where either is missing)."""
-    p, m = finite("predicted_latency"), finite("measured_median_ms")
+    p, m = usable("predicted_latency"), usable("measured_median_ms")
     out = results.withColumns({"_pred": p, "_meas": m})
     err = F.col("_pred") - F.col("_meas")
     return out.withColumns(
@@ -57,7 +59,8 @@ def with_errors(results: DataFrame) -> DataFrame:
 
 
 def residuals(results: DataFrame) -> DataFrame:
-    e = with_errors(results)
+    """Prediction errors per row, NULL for a NULL or NaN input; an infinite input has an infinite error."""
+    e = with_errors(results, clean)
     return e.select(
         "block_id", "real_device", "predicted_latency", "measured_median_ms",
         F.col("error"), F.col("absolute_error"), F.col("squared_error"), F.col("percentage_error"),
