@@ -159,24 +159,12 @@ def permutation_importance(
     sample = sample.withColumn("_h", seeded_hash(test.columns, seed))
     sample = sample.withColumn("_i", F.row_number().over(Window.orderBy("_h", *test.columns)) - 1).drop("_h").persist()
     base = model.transform(sample).select("_i", F.abs(F.col("prediction") - F.col("label")).alias("_base_err"))
-    copies = []
-    for r in range(repeats):
-        perm = sample.select("_i").withColumn(
-            "_donor", F.row_number().over(Window.orderBy(F.xxhash64(F.lit(seed), F.lit(r), F.col("_i")), "_i")) - 1
-        )
-        for f in features:
-            donor_values = sample.select(F.col("_i").alias("_donor"), F.col(f).alias("_value"))
-            shuffled = (
-                sample.join(perm, "_i")
-                .join(donor_values, "_donor")
-                .withColumn(f, F.col("_value"))
-                .drop("_value", "_donor")
-                .withColumns({"_feature": F.lit(f), "_repeat": F.lit(r)})
-            )
-            copies.append(shuffled)
-    allcopies = copies[0]
-    for c in copies[1:]:
-        allcopies = allcopies.unionByName(c)
+    order = sample.select("_i", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_repeat"))
+    shuffled = Window.partitionBy("_repeat").orderBy(F.xxhash64(F.lit(seed), "_repeat", "_i"), "_i")
+    order = order.withColumn("_donor", F.row_number().over(shuffled) - 1)
+    donors = sample.select(F.col("_i").alias("_donor"), F.struct(*features).alias("_from"))
+    allcopies = sample.join(order, "_i").join(donors, "_donor").withColumn("_feature", F.explode(F.array(*[F.lit(f) for f in features])))
+    allcopies = allcopies.withColumns({f: F.when(F.col("_feature") == f, F.col(f"_from.{f}")).otherwise(F.col(f)) for f in features}).drop("_from", "_donor")
     scored = model.transform(allcopies).select(
         "_i", "_feature", "_repeat", F.abs(F.col("prediction") - F.col("label")).alias("_err")
     )
