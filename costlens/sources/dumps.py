@@ -9,6 +9,8 @@ collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,11 @@ CELL_COLUMNS = (
 )
 
 
-def flatten_cells(cell_dump: DataFrame) -> DataFrame:
+def flatten_cells(cell_dump: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (dump chunk, config position, latency key) with sibling metrics aligned by position.
 
+    ``keep`` names further columns of the chunk to add at the end, such as ``first_id``.
+
     A chunk is first spread over its devices, each with only its own three arrays, and then over
     the positions, so the chunk's map of all metrics is never copied per architecture.
     """
@@ -72,6 +76,7 @@ def flatten_cells(cell_dump: DataFrame) -> DataFrame:
         F.col("cfg.num_classes").cast("bigint").alias("num_classes"),
         F.col("cfg.arch_str").alias("arch_str"),
         *OP_COUNT_COLUMNS,
+        *keep,
     )
 
 
