@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import positive, present
-from costlens.operators.ordering import exact_quantiles, quantile_columns
+from costlens.functions.columns import finite, positive, present
+from costlens.operators.ordering import exact_quantiles, pivot_quantiles, positions, quantiles_of_positions
 
 KEYS = ["dataset", "arch_id", "device"]
 DEFAULT_TAG = "mlp_2026_05"
@@ -75,19 +75,25 @@ def pooled_metrics(pairs: DataFrame, group: str = "model_tag", actual: str = "la
 
 
 def error_by_group(pairs: DataFrame, group_by: str = "device") -> DataFrame:
-    """Per group: rows, MAE, RMSE, mean signed error, median and max absolute error, worst first."""
+    """Per group: rows, MAE, RMSE, mean signed error, median and max absolute error, worst first.
+
+    Everything comes from one table of distinct errors with their counts, so the pairs are joined once.
+    """
     if group_by not in ("device", "dataset"):
         raise ValueError("group_by must be device or dataset")
-    g = pairs.where(F.col(group_by).isNotNull()).withColumnRenamed(group_by, "group_value")
-    stats = g.groupBy("group_value").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("absolute_error").alias("mae"),
-        F.sqrt(F.avg("squared_error")).alias("rmse"),
-        F.avg("error").alias("mean_error"),
+    keys = ["group_value"]
+    # An order by size first: the copies of one absolute error, of either sign, lie next to each other.
+    distinct = positions(pairs.withColumnRenamed(group_by, "group_value"), keys, ["absolute_error", "error"])
+    copies, mean = F.col("_cnt"), lambda c: F.sum(c * F.col("_cnt")) / F.sum("_cnt")
+    stats = distinct.groupBy(*keys).agg(
+        F.sum(copies).alias("rows"),
+        mean(F.col("absolute_error")).alias("mae"),
+        F.sqrt(mean(F.col("error") * F.col("error"))).alias("rmse"),
+        mean(F.col("error")).alias("mean_error"),
         F.max("absolute_error").alias("max_absolute_error"),
     )
-    med = quantile_columns(g, ["group_value"], "absolute_error", {"median_absolute_error": 0.5})
-    out = stats.join(med, "group_value", "left")
+    median = {"median_absolute_error": 0.5}
+    out = stats.join(pivot_quantiles(quantiles_of_positions(distinct, keys, "absolute_error", [0.5]), keys, median), keys, "left")
     ranked = out.withColumn(
         "position", F.row_number().over(Window.orderBy(F.desc("mae"), F.asc("group_value"))).cast("bigint")
     )
@@ -156,3 +162,26 @@ def error_extremes(pairs: DataFrame) -> DataFrame:
     return dev.crossJoin(ds).select(
         "worst_device", "worst_device_mae", "best_device", "best_device_mae", "worst_dataset", "worst_dataset_mae"
     )
+
+
+def measurement_noise(predictions: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per model and device, its error next to how much repeated measurements of one configuration differ.
+
+    ``noise_share`` near 1 means that the model misses by no more than the measurements miss each other.
+    Rows that are equal in every column count once. The measurements of a configuration are reduced to their
+    number, mean and squared deviations first: these give the squared error of a prediction against all of
+    them, so the join makes one row per prediction and not one per pair.
+    """
+    values = cells.distinct().select(*KEYS, finite("latency").alias("latency")).where("latency > 0")
+    measured = values.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("latency").alias("mean"), (F.var_pop("latency") * F.count(F.lit(1))).alias("squares")
+    )
+    repeats = F.sum("n") - F.count(F.lit(1))
+    noise = measured.groupBy("device").agg(repeats.alias("repeats"), F.when(repeats > 0, F.sqrt(F.sum("squares") / repeats)).alias("noise_rmse"))
+    predicted = predictions.distinct().select("model_tag", *KEYS, finite("predicted_latency").alias("predicted")).where("predicted is not null")
+    missed = F.col("predicted") - F.col("mean")
+    errors = predicted.join(measured, KEYS).groupBy("model_tag", "device").agg(
+        F.sum("n").alias("pairs"), F.sqrt(F.sum(F.col("n") * missed * missed + F.col("squares")) / F.sum("n")).alias("rmse")
+    )
+    share = F.when(F.col("rmse") > 0, F.pow(F.col("noise_rmse") / F.col("rmse"), F.lit(2)))
+    return errors.join(noise, "device").select("model_tag", "device", "pairs", "rmse", "repeats", "noise_rmse", share.alias("noise_share"))

@@ -234,6 +234,12 @@ def budget_compliance(
     return rec.budget_compliance(t.cell_predictions, t.cell_results, budgets.select(*given))
 
 
+def measurement_noise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's error per device next to the spread of repeated measurements."""
+    t = Tables(spark, base_dir)
+    return errors.measurement_noise(t.cell_predictions, t.cell_results)
+
+
 def pareto_front(spark: SparkSession, base_dir: str, model_tag: str = DEFAULT_TAG) -> DataFrame:
     """Per device and dataset, the stored predictions that no other configuration of the same
     group beats on both predicted latency and predicted energy."""

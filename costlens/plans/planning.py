@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators import budgets, fleet, requests, transfer
+from costlens.operators import budgets, coverage, equivalents, fleet, requests, transfer
 from costlens.operators.errors import DEFAULT_TAG
 from costlens.plans.common import run_folder, write_parquet
 from costlens.plans.modeling import ensure_models, score_rows
@@ -97,3 +97,14 @@ def phone_latency_estimates(spark: SparkSession, base_dir: str, benchmark_device
 def device_rank_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every two devices, whether architectures keep their latency order."""
     return transfer.device_rank_transfer(Tables(spark, base_dir).cell_results)
+
+
+def fastest_equivalents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every measured architecture, the fastest one on the same device that computes the same function."""
+    return equivalents.fastest_equivalents(Tables(spark, base_dir).cell_results)
+
+
+def spread_candidates(spark: SparkSession, base_dir: str, benchmark_device: str = "kestrel_cpu_v2", n: int = 24, out_dir: str | None = None) -> DataFrame:
+    """The blocks to time on phones so that no block's geometry is far from a timed one."""
+    out = coverage.spread_candidates(Tables(spark, base_dir).block_results, benchmark_device, n)
+    return write_parquet(out, out_dir or run_folder(spark, "spread_candidates", base_dir))
