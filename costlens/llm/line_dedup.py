@@ -74,6 +74,19 @@ class LineRuns:
             level += 1
 
 
+def _with_keeper(lines: DataFrame, repeated: DataFrame, total: int) -> DataFrame:
+    """The repeated ones among ``total`` lines, with the document that keeps them.
+
+    A key that fills more than a task's share of the lines would keep one task busy for long. There are fewer
+    such keys than tasks, so they are broadcast, and their lines stay where they are.
+    """
+    share = total // int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, repeated = ["h1", "h2"], repeated.select("h1", "h2", "n_docs", "keeper")
+    frequent = F.broadcast(repeated.where(F.col("n_docs") > share))
+    rest = lines.join(frequent, keys, "left_anti").join(repeated.where(F.col("n_docs") <= share), keys)
+    return lines.join(frequent, keys).unionAll(rest)
+
+
 @F.pandas_udf(T.StringType())
 def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def cut(whole, numbers):
@@ -100,7 +113,7 @@ def drop_repeated_lines(
     lines = spark.read.parquet(f"{folder}/lines")
 
     runs = LineRuns(spark, folder, min_docs)
-    low, high = lines.agg(F.min("doc_id"), F.max("doc_id")).first()
+    low, high, total = lines.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     step = 0 if low is None else (high - low) // batches + 1
     for k in range(batches if step else 0):  # largest documents first: their keys settle with the right keeper
         runs.add(lines.where(F.col("doc_id").between(high - (k + 1) * step + 1, high - k * step)))
@@ -111,7 +124,7 @@ def drop_repeated_lines(
     if repeated is None:
         dropped, out = F.lit(None).cast("array<int>"), docs
     else:
-        gone = lines.join(repeated, ["h1", "h2"]).where(F.col("doc_id") < F.col("keeper")).groupBy("doc_id", "version")
+        gone = _with_keeper(lines, repeated, total).where(F.col("doc_id") < F.col("keeper")).groupBy("doc_id", "version")
         gone = gone.agg(F.collect_set("number").alias(names["dropped"])).withColumnsRenamed({"doc_id": names["doc"], "version": names["version"]})
         out = docs.join(gone, (docs[doc_id] == gone[names["doc"]]) & (version == gone[names["version"]]), "left")
         dropped = F.col(names["dropped"])
