@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.llm.storage import stored
 from costlens.llm.text import ranges, text_slices, word_hashes, word_runs, word_shingles
 from costlens.sources.tables import read_table
 
@@ -159,8 +160,13 @@ def find_items(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, item_id: str = "item_id", text: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    for _, texts in _item_parts(benchmark, item_id, text):
+    """The documents that contain no benchmark item, with all their columns.
+
+    What one part of the benchmark leaves is stored before the next part's turn, so that a task never
+    holds more than one part.
+    """
+    for number, (_, texts) in enumerate(_item_parts(benchmark, item_id, text)):
+        docs = stored(docs) if number else docs
         shared_index = docs.sparkSession.sparkContext.broadcast(ItemIndex(texts, threshold))
 
         def clean(batches, shared_index=shared_index):
