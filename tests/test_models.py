@@ -189,3 +189,42 @@ def test_blocks_are_recommended_within_caps(spark, scratch):
     assert [r["position"] for r in got] == [1, 2, 3, 4, 5] and got[0]["block_id"] == 1 and all(r["predicted_latency"] <= 20 for r in got)
     compact = modeling.recommend_blocks(spark, scratch, max_latency=0.001, compact=True, out_dir=f"{scratch}/out", model_root=f"{scratch}/models")
     assert compact.count() == 0 and "cin" not in compact.columns
+
+
+def test_saved_models_score_every_row_as_they_did_when_fitted(spark, scratch):
+    cells = synthetic_cells(spark, n=300)
+    # Rows without a usable measurement are scored too, rows without features are not.
+    more = cells.limit(20).withColumns({"arch_id": F.col("arch_id") + 1000, "latency": F.lit(-1.0), "energy": F.lit(None).cast("double")})
+    cells.unionByName(more).unionByName(more.withColumn("arch_str", F.lit(None).cast("string"))).write.parquet(f"{scratch}/cell_results.parquet")
+    root = modeling.models_folder(spark, scratch)
+    for target in ("latency", "energy"):
+        train_and_select(cells, CELL_SPEC, target, root, models={"linear_regression": R.linear_regressor})
+    scored = modeling.score_targets(spark, scratch)
+    assert scored.columns == ["dataset", "arch_id", "device", "latency", "energy", "predicted_latency", "predicted_energy"]
+    got = scored.toPandas().sort_values("arch_id")
+    assert len(got) == 320
+    for target in ("latency", "energy"):
+        alone = load_model(spark, root, "cell_space", target).transform(cells.unionByName(more)).orderBy("arch_id").toPandas()
+        assert np.allclose(got[f"predicted_{target}"], alone.prediction)
+    assert got.predicted_energy.mean() > 1.5 * got.predicted_latency.mean()  # energy is twice the latency
+    best = modeling.recommend_scored(spark, scratch, top_n=3, device="dev_a").collect()
+    lowest = got[(got.device == "dev_a") & (got.predicted_latency > 0) & (got.predicted_energy > 0)].predicted_latency.nsmallest(3)
+    assert [r["predicted_latency"] for r in best] == pytest.approx(lowest.tolist())
+    both = modeling.model_roundtrip(spark, scratch).toPandas()
+    assert len(both) == 320 and (both.predicted_before == both.predicted_after).all() and both.predicted_before.nunique() > 10
+
+
+def test_field_candidates_come_from_every_tier(spark, scratch):
+    # Made-up blocks whose latency grows with their height; two names do not parse.
+    name = "ConvBlock_H{0}_W8_Cin16_Cout16_exp1_kernel3_stride1_group1"
+    rows = [(i, d, 1.0 + i, None, name.format(8 + i) if i > 1 else "odd") for i in range(32) for d in ("dev_a", "dev_b")]
+    table = spark.createDataFrame(rows, "block_id long, device string, latency double, energy double, block_name string")
+    table.write.parquet(f"{scratch}/block_results.parquet")
+    train_and_select(table, BLOCK_SPEC, "latency", modeling.models_folder(spark, scratch), models={"linear_regression": R.linear_regressor})
+    got = modeling.select_field_candidates(spark, scratch, "dev_b", per_tier=2, out_dir=f"{scratch}/out").toPandas()
+    assert (got.benchmark_device == "dev_b").all()
+    tiers = {tier: sorted(rows.block_id) for tier, rows in got.groupby("latency_group")}
+    assert tiers["fast"] == [2, 3] and tiers["slow"] == [30, 31]
+    assert len(tiers["medium"]) == 2 and all(12 <= i <= 21 for i in tiers["medium"])
+    with pytest.raises(ValueError, match="dev_a, dev_b"):
+        modeling.select_field_candidates(spark, scratch, "dev_c", out_dir=f"{scratch}/none")
