@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
@@ -228,3 +229,19 @@ def test_field_candidates_come_from_every_tier(spark, scratch):
     assert len(tiers["medium"]) == 2 and all(12 <= i <= 21 for i in tiers["medium"])
     with pytest.raises(ValueError, match="dev_a, dev_b"):
         modeling.select_field_candidates(spark, scratch, "dev_c", out_dir=f"{scratch}/none")
+
+
+def test_forests_train_few_rows_in_one_partition(spark):
+    """Each partition sends the statistics of every node, so small tables must not be spread over many."""
+    seen = []
+
+    class Watched(RandomForestRegressor):
+        def _fit(self, dataset):
+            seen.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    rows = spark.range(0, 200, 1, 40).select(F.col("id").cast("double").alias("x"), (F.col("id") * 2.0).alias("label"))
+    stages = [VectorAssembler(inputCols=["x"], outputCol="features"), Watched(numTrees=2, maxDepth=2)]
+    model = fit_pipeline(Pipeline(stages=stages), rows)
+    assert seen == [1]
+    assert model.transform(rows).count() == 200
