@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import cost_feature_columns, finite
 from costlens.models import regressors as R
-from costlens.models.features import fit_pipeline
+from costlens.models.features import FOREST_ROWS_PER_PARTITION, fit_pipeline
 from costlens.models.training import fit_workers, run_parallel
 from costlens.operators.splits import group_kfold
 from costlens.spec import FIELD_FEATURES, GEOMETRY_COLUMNS
@@ -69,8 +69,10 @@ def cross_validate_targets(
         rows = with_costs.withColumn("label", finite(column)).where(F.col("label").isNotNull())
         rows = _zero_filled(rows, CV_FEATURES).select("block_id", "label", *CV_FEATURES)
         folded = group_kfold(rows, "block_id", n_splits).persist()
-        folds = [r[0] for r in folded.select("fold").distinct().collect()]
-        for fold in sorted(folds):
+        sizes = {r["fold"]: r["count"] for r in folded.groupBy("fold").count().collect()}
+        # Every fold's forest is fitted and scored on these rows, so they stay in few partitions.
+        folded = folded.coalesce(1 + sum(sizes.values()) // FOREST_ROWS_PER_PARTITION)
+        for fold in sorted(sizes):
 
             def job(folded=folded, fold=fold, target=target):
                 train = folded.where(F.col("fold") != fold)
