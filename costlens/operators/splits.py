@@ -8,6 +8,7 @@ one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from costlens.spec import DEFAULT_SEED, DEFAULT_TEST_SHARE
 
 # Copies of one row beyond this count are expanded in two steps so no task emits them all.
 EXPAND_CHUNK = 1 << 16
+# Hashes are counted by their highest 12 bits, which keep their order.
+HASH_BIN_SHIFT = 52
 
 
 def seeded_hash(cols: Sequence[str], seed: int = DEFAULT_SEED):
@@ -47,21 +50,38 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy", chunk
     return small.unionByName(big)
 
 
+def _hash_cut(df: DataFrame, cols: Sequence[str], share: float, seed: int):
+    """Where the first ceil(share * n) rows end in the order of their seeded hash.
+
+    Returns the condition on a row whose hash lies in an earlier bin, the condition on one in the bin
+    with the cut (None when the cut falls between bins) and the number of rows to take from that bin.
+    """
+    bin_of = F.shiftright(seeded_hash(cols, seed), HASH_BIN_SHIFT)
+    counts = sorted((r["bin"], r["count"]) for r in df.groupBy(bin_of.alias("bin")).count().collect())  # at most 4,096 bins
+    left = math.ceil(sum(n for _, n in counts) * float(share))
+    for position, n in counts:
+        if left < n:
+            return bin_of < position, bin_of == position if left else None, left
+        left -= n
+    return F.lit(True), None, 0
+
+
 def random_split(df: DataFrame, cols: Sequence[str], share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows of ``df`` (projected to ``cols``) with ``role`` test for exactly ceil(share * n) of them.
 
     Rows are ordered by a seeded hash of ``cols`` (then by the columns themselves); the first
-    ceil(share * n) positions are test. Copies of a row share a hash and split exactly by
+    ceil(share * n) positions are test. Only the rows whose hash lies near the cut are sorted; all
+    others get their role from their hash alone. Copies of a row share a hash and split exactly by
     position, so the count is exact even with repeated rows.
     """
     cols = list(cols)
-    hashed = df.select(*cols).withColumn("_h", seeded_hash(cols, seed))
-    pos = positions(hashed, [], ["_h", *cols])
-    m = F.ceil(F.col("_n").cast("double") * F.lit(share))
-    copies = expand_copies(pos, "_cnt")
-    return copies.select(
-        *cols, F.when(F.col("_start") + F.col("_copy") < m, F.lit("test")).otherwise(F.lit("train")).alias("role")
-    )
+    rows = df.select(*cols)
+    before, near, left = _hash_cut(rows, cols, share, seed)
+    role = lambda test: F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("role")
+    if near is None:
+        return rows.select(*cols, role(before))
+    copies = expand_copies(positions(rows.where(near).withColumn("_h", seeded_hash(cols, seed)), [], ["_h", *cols]), "_cnt")
+    return rows.where(~near).select(*cols, role(before)).unionByName(copies.select(*cols, role(F.col("_start") + F.col("_copy") < left)))
 
 
 def split_flag(df: DataFrame, share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED, cols: Sequence[str] | None = None) -> DataFrame:
@@ -76,12 +96,15 @@ def split_flag(df: DataFrame, share: float = DEFAULT_TEST_SHARE, seed: int = DEF
 
 def group_split(df: DataFrame, group_col: str, share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """All rows of exactly ceil(share * g) of the g distinct groups are test (``role``)."""
-    groups = df.select(group_col).where(F.col(group_col).isNotNull()).distinct().withColumn("_h", seeded_hash([group_col], seed))
-    pos = positions(groups, [], ["_h", group_col])
-    m = F.ceil(F.col("_n").cast("double") * F.lit(share))
-    test_groups = pos.where(F.col("_start") < m).select(group_col, F.lit(True).alias("_test"))
-    joined = df.join(test_groups, group_col, "left")
-    return joined.withColumn("role", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_test")
+    groups = df.select(group_col).where(F.col(group_col).isNotNull()).distinct()
+    before, near, left = _hash_cut(groups, [group_col], share, seed)
+    test = F.col(group_col).isNotNull() & before
+    if near is not None:
+        pos = positions(groups.where(near).withColumn("_h", seeded_hash([group_col], seed)), [], ["_h", group_col])
+        # The groups of one bin of hashes, a small part of all groups.
+        df = df.join(F.broadcast(pos.where(F.col("_start") < left).select(group_col, F.lit(True).alias("_test"))), group_col, "left")
+        test = test | F.col("_test")
+    return df.withColumn("role", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_test")
 
 
 def leave_one_group_out(df: DataFrame, group_col: str, fold_col: str = "held_out") -> DataFrame:

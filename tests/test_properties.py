@@ -152,3 +152,22 @@ def test_pareto_front_matches_all_pairs_check(spark):
         if not dominated:
             expected.add(a.arch_id)
     assert got == expected
+
+
+def test_random_split_sorts_only_the_rows_near_the_cut(spark, monkeypatch):
+    from costlens.operators import splits
+
+    sorted_rows = []
+
+    def watched(df, keys, order):
+        sorted_rows.append(df.count())
+        return positions(df, keys, order)
+
+    positions = splits.positions
+    monkeypatch.setattr(splits, "positions", watched)
+    df = spark.range(20_000).select((F.col("id") % 19_000).alias("k"))
+    out = splits.random_split(df, ["k"])
+    assert _split_counts(out) == {"test": 4000, "train": 16000}
+    assert sum(sorted_rows) < 200
+    whole = positions(df.withColumn("_h", splits.seeded_hash(["k"])), [], ["_h", "k"]).where("_start + _cnt <= 4000")
+    assert whole.join(out.where("role = 'train'"), "k").isEmpty()
