@@ -49,10 +49,7 @@ def compare_splits(
         random = F.when(F.col("is_test"), _held_out_by("random"))
         architecture = F.when(F.col("role") == "test", _held_out_by("architecture"))
         tests = F.array_compact(F.array(random, architecture, _held_out_by("device", "device")))
-        flagged = flagged.withColumn("tests", tests).persist()
-        errors = spark.createDataFrame(holdout_errors(flagged, spec).collect(), SPLIT_SCHEMA)  # one row per hold-out
-        flagged.unpersist()
-        return errors
+        return spark.createDataFrame(holdout_errors(flagged.withColumn("tests", tests), spec).collect(), SPLIT_SCHEMA)  # one row per hold-out
     rows = usable_training_rows(table, spec, target).persist()
     flagged = split_flag(rows, seed=seed).persist()
     train, test = holdout(rows, flagged=flagged)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.models.features import DeriveFeatures
+from costlens.models.features import DeriveFeatures, joined_if_small
 from costlens.models.regressors import VALIDATION_COL
 from costlens.spec import FeatureSpec
 
@@ -88,13 +88,14 @@ def holdout_errors(rows: DataFrame, spec: FeatureSpec, trees: int = TREES) -> Da
     """
     features = list(spec.features)
     rows = DeriveFeatures(spec.search_space).transform(rows)
-    total = rows.count()
-    holdouts = rows.select(F.explode("tests").alias("t")).select("t.*").distinct().collect()  # one per split and device
+    sums = F.sum("label").alias("label"), F.count(F.lit(1)).alias("n")
+    groups = rows.groupBy(*features, VALIDATION_COL, "tests").agg(*sums).persist()
+    total = groups.agg(F.sum("n")).first()[0]
+    holdouts = groups.select(F.explode("tests").alias("t")).select("t.*").distinct().collect()  # one per split and device
     if not holdouts:
+        groups.unpersist()
         return rows.sparkSession.createDataFrame([], SCHEMA)
     listed = F.array(*[F.struct(F.lit(s).alias("split"), F.lit(g).cast("string").alias("test_group")) for s, g in holdouts])
-    sums = F.sum("label").alias("label"), F.count(F.lit(1)).alias("n")
-    groups = rows.groupBy(*features, VALIDATION_COL, "tests").agg(*sums)
     sides = groups.withColumn("h", F.explode(listed)).withColumn("held_out", F.array_contains("tests", F.col("h")))
     sides = sides.groupBy("h.split", "h.test_group", "held_out", VALIDATION_COL, *features).agg(F.sum("label").alias("label"), F.sum("n").alias("n"))
 
@@ -113,13 +114,16 @@ def holdout_errors(rows: DataFrame, spec: FeatureSpec, trees: int = TREES) -> Da
     types = {f.name: f.dataType.simpleString() for f in sides.schema}
     schema = ", ".join(f"{c} {types[c]}" for c in ("split", "test_group", *features)) + ", prediction double"
     keys = ["split", "test_group"]
-    fitted = sides.repartition(len(holdouts), *keys).groupBy(*keys).applyInPandas(fit, schema).alias("p")
-    tested = rows.select(*features, "label", F.explode("tests").alias("h")).select("h.*", *features, "label").alias("r")
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in (*keys, *features)]
+    fitted = sides.repartition(len(holdouts), *keys).groupBy(*keys).applyInPandas(fit, schema)
+    # The hold-outs of whole tables have no group, and a join on equal keys needs a value there.
+    group = F.coalesce("test_group", F.lit("")).alias("_group")
+    tested = rows.select(*features, "label", F.explode("tests").alias("h")).select("h.*", *features, "label")
+    scored = joined_if_small(tested.select("*", group), fitted.select("split", group, *features, "prediction"), ["split", "_group", *features])
+    groups.unpersist()
     error = F.col("prediction") - F.col("label")
     return (
-        tested.join(fitted, same)
-        .groupBy("r.split", "r.test_group")
+        scored
+        .groupBy("split", "test_group")
         .agg(
             (F.lit(total) - F.count(F.lit(1))).alias("train_rows"),
             F.count(F.lit(1)).alias("test_rows"),
