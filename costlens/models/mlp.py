@@ -1,7 +1,7 @@
 """A ReLU multi-layer perceptron regressor trained data-parallel on Spark.
 
 MLlib has no neural regressor, so this estimator trains one with federated averaging
-(McMahan et al., 2017): rows are hashed into a fixed number of shards; each round the current
+(McMahan et al., 2017): rows are hashed into shards of bounded size; each round the current
 weights are broadcast, every shard runs a few epochs of mini-batch Adam in NumPy on its own rows, and
 the new weights are the row-weighted mean of the shards' results. A seeded 10% of the rows is
 held out for early stopping; the best round's weights are kept. Only the weights (a few
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from costlens.workers import ship_by_value
 
 SHARDS = 4
+ROWS_PER_SHARD = 100_000
 
 # Slots of the per-round aggregate that carry counts rather than weights.
 N_SLOT, VAL_SSE_SLOT, VAL_N_SLOT = -1, -2, -3
@@ -132,7 +133,7 @@ class _MLPParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasWeig
     patienceEpochs = Param(Params._dummy(), "patienceEpochs", "epochs without improvement before stopping", TypeConverters.toInt)
     tol = Param(Params._dummy(), "tol", "minimum validation improvement", TypeConverters.toFloat)
     numericSize = Param(Params._dummy(), "numericSize", "trailing slots to standardise", TypeConverters.toInt)
-    shards = Param(Params._dummy(), "shards", "parts trained side by side and averaged", TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "least number of parts trained side by side and averaged", TypeConverters.toInt)
 
     def __init__(self):
         super().__init__()
@@ -174,7 +175,7 @@ class MLPRegressor(Estimator, _MLPParams, DefaultParamsReadable, DefaultParamsWr
             mean[i] = moments[f"m{i}"] or 0.0
             s = spread[f"s{i}"] or 0.0
             scale[i] = s if s > 0 else 1.0
-        shards = g(self.shards)
+        shards = max(g(self.shards), math.ceil(n_rows / ROWS_PER_SHARD))
         h = F.xxhash64(F.lit(seed), "x", "y")
         prepared = (
             rows.withColumns(
