@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from costlens.models import regressors as R
 from costlens.models.experiments import compare_splits, family_transfer_errors, permutation_importance
 from costlens.models.holdout_trees import boosted_predictions
-from costlens.models.features import fit_pipeline, predictor
+from costlens.models.features import fit_pipeline, grouped_by_features, predictor, score_by_features
 from costlens.models.store import ModelNotFoundError, load_model
 from costlens.models.training import train_and_select
 from costlens.plans import modeling
@@ -245,3 +245,18 @@ def test_forests_train_few_rows_in_one_partition(spark):
     model = fit_pipeline(Pipeline(stages=stages), rows)
     assert seen == [1]
     assert model.transform(rows).count() == 200
+
+
+def test_equal_features_are_scored_once_for_all_rows(spark):
+    """Every row keeps its own columns and copies, and gets the prediction it would get alone."""
+    rows = synthetic_cells(spark, n=300).withColumn("label", F.col("latency"))
+    model = fit_pipeline(predictor(CELL_SPEC, R.linear_regressor()), grouped_by_features(rows, CELL_SPEC))
+    single = predictor(CELL_SPEC, R.linear_regressor()).fit(rows)
+    twice = rows.unionByName(rows)
+    scored = score_by_features(twice, CELL_SPEC, {"a": model, "b": single})
+    assert scored.columns == [*rows.columns, "a", "b"]
+    assert scored.count() == 600
+    alone = {r["arch_id"]: r["prediction"] for r in single.transform(rows).collect()}
+    for r in scored.collect():
+        assert r["a"] == pytest.approx(alone[r["arch_id"]], rel=1e-6, abs=1e-6)
+        assert r["b"] == pytest.approx(alone[r["arch_id"]])
