@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from costlens.models import regressors as R
@@ -260,3 +260,18 @@ def test_equal_features_are_scored_once_for_all_rows(spark):
     for r in scored.collect():
         assert r["a"] == pytest.approx(alone[r["arch_id"]], rel=1e-6, abs=1e-6)
         assert r["b"] == pytest.approx(alone[r["arch_id"]])
+
+
+def test_boosting_starts_from_stored_rows(spark):
+    """Each of its many jobs would otherwise send the plan that made the rows."""
+    seen = []
+
+    class Watched(GBTRegressor):
+        def _fit(self, dataset):
+            seen.append(dataset._jdf.queryExecution().optimizedPlan().toString())
+            return super()._fit(dataset)
+
+    rows = spark.range(200).select(F.col("id").cast("double").alias("x"), (F.col("id") * 2.0).alias("label"))
+    stages = [VectorAssembler(inputCols=["x"], outputCol="features"), Watched(maxIter=2, maxDepth=2)]
+    assert fit_pipeline(Pipeline(stages=stages), rows).transform(rows).count() == 200
+    assert len(seen) == 1 and "LogicalRDD" in seen[0] and "InMemoryRelation" not in seen[0]
