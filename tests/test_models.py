@@ -262,6 +262,14 @@ def test_equal_features_are_scored_once_for_all_rows(spark):
         assert r["b"] == pytest.approx(alone[r["arch_id"]])
 
 
+def test_scoring_does_not_parse_names_to_look_for_nulls(spark, scratch):
+    synthetic_cells(spark, n=50).write.parquet(f"{scratch}/cells")
+    rows = spark.read.parquet(f"{scratch}/cells").withColumn("label", F.col("latency"))
+    model = predictor(CELL_SPEC, R.linear_regressor()).fit(rows)
+    plan = score_by_features(rows, CELL_SPEC, {"a": model})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_boosting_starts_from_stored_rows(spark):
     """Each of its many jobs would otherwise send the plan that made the rows."""
     seen = []
