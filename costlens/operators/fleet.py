@@ -47,13 +47,15 @@ def recommend_fleet(
     fits = positive("predicted_latency") & positive("predicted_energy")
     for name, cap in (("predicted_latency", max_latency), ("predicted_energy", max_energy)):
         fits = fits if cap is None else fits & (F.col(name) <= float(cap))
-    worst = scored.groupBy(*features).agg(
+    # One key column, so that looking for nulls in separate keys doesn't parse every architecture again.
+    key = F.struct(*features).alias("_features")
+    worst = scored.groupBy(key).agg(
         F.every(fits).alias("fits"),
         F.max("predicted_latency").alias("worst_latency"),
         F.max("predicted_energy").alias("worst_energy"),
         F.min_by("device", F.struct(-F.col("predicted_latency"), F.col("device"))).alias("slowest_device"),
     )
-    found = architectures.join(worst.where("fits"), features)
+    found = architectures.select("*", key).join(worst.where("fits"), "_features")
     other = "energy" if sort_by == "latency" else "latency"
     order = [F.col(c).asc() for c in (f"worst_{sort_by}", f"worst_{other}", "arch_id", "dataset", "arch_str", "base_channels", "num_cells", "num_classes")]
     return first_rows(found, order, top_n).select("position", "dataset", "arch_id", "arch_str", "worst_latency", "worst_energy", "slowest_device")
