@@ -105,11 +105,14 @@ class SuffixTree:
         self.tokens, self.unknown = total, float(np.log(ROOT_EXTRA / mass))
         words = words.withColumn("root", F.log((F.col("n") + ROOT_EXTRA) / mass))
         frequent, known, counted = words.where(F.col("n") >= least), [], []
+        frequent_words = share(CodeFilter(frequent))
         for size in range(2, context + 2):
-            before = known[-1][0] if known else share(CodeFilter(frequent))
+            before = known[-1][0] if known else frequent_words
             counted.append(keep(count_codes(texts, partial(_frequent_runs, size=size, known=before), least, tagged=True)))
             known.append((share(CodeFilter(counted[-1])), share(CodeFilter(counted[-1], "source"))))
         listed = keep(texts.mapInArrow(partial(_listed, wanted=known), "size long, code long, context long, suffix long"))
+        for used in (frequent_words, *sum(known, ())):
+            used.destroy()  # else every executor keeps its copy on disk
 
         no_number = F.lit(None).cast("double")
         terms = frequent.select("code", "n", "root", no_number.alias("weight"), F.col("root").alias("term"))
@@ -199,12 +202,14 @@ def score_documents(docs: DataFrame, tree: SuffixTree, *, doc_id: str = "doc_id"
 
     ``root_score`` is the one under the root alone. Columns of ``docs`` with other names are left out.
     """
-    head = docs.sparkSession.sparkContext.broadcast(_Head(tree.terms))
+    head = _Head(tree.terms)
+    least, head = head.least, docs.sparkSession.sparkContext.broadcast(head)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(rows.dtypes)["doc_id"]
     schema = f"row long, doc_id {kind}, n_tokens long, known long, missing long, root double, score double, rest array<long>"
     scored = stored(rows.mapInArrow(partial(_score_heads, head=head, runs=tree.runs, longest=tree.longest), schema))
-    rare = tree.terms if head.value.least is None else tree.terms.where(F.col("n") < head.value.least)
+    head.destroy()
+    rare = tree.terms if least is None else tree.terms.where(F.col("n") < least)
     rest = scored.select("row", F.explode("rest").alias("code")).join(rare, "code").groupBy("row")
     rest = rest.agg(F.count("root").alias("found"), F.sum("root").alias("more_root"), F.sum("term").alias("more"))
     unknown = (F.col("missing") - F.coalesce("found", F.lit(0))) * tree.unknown

@@ -171,9 +171,10 @@ class CodeTable:
 
 
 class CodeFilter:
-    """A bitmap of fixed size that holds all given codes and, the fuller it is, some others too.
+    """A bitmap that holds all given codes and, the fuller it is, some others too.
 
-    A code has two bits in it, one for its first and one for its middle part.
+    A code has two bits in it, one for its first and one for its middle part. The bitmap has at most
+    2 ** ``FILTER_BITS`` bits, and fewer for few codes, as every executor stores a copy of it.
     """
 
     def __init__(self, codes: DataFrame, column: str = "code"):
@@ -182,12 +183,15 @@ class CodeFilter:
         found = found.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(one, cast(place & 63 as int))")).alias("bits")).toArrow()
         self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         self.bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        used = max(1, int(np.bitwise_count(self.bits).sum()))
+        while len(self.bits) > used:  # one half laid over the other; still at most one bit in 32 is set
+            self.bits = self.bits[: len(self.bits) // 2] | self.bits[len(self.bits) // 2 :]
 
     def __contains__(self, code: int) -> bool:
         return bool(self.has(np.array([code], np.uint64))[0])
 
     def _bit(self, codes: np.ndarray, shift: int) -> np.ndarray:
-        at = codes >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)
+        at = codes >> np.uint64(shift) & np.uint64(64 * len(self.bits) - 1)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     def has(self, codes: np.ndarray) -> np.ndarray:

@@ -52,6 +52,15 @@ def test_codes_are_counted_exactly(spark):
     assert all(np.int64(c).view(np.uint64) in known for c in expected) and np.uint64(12345) not in known
 
 
+def test_filters_are_as_large_as_their_codes_need(spark):
+    codes = np.random.default_rng(6).integers(0, 2**63, 3000)
+    for n in (0, 1, 3000):
+        known = words.CodeFilter(spark.createDataFrame([(int(c),) for c in codes[:n]], "code long"))
+        assert known.bits.nbytes <= 16 * max(n, 1) and known.has(codes[:n].astype(np.uint64)).all()
+        others = np.random.default_rng(7).integers(0, 2**63, 100_000).astype(np.uint64)
+        assert known.has(others).mean() < 0.002
+
+
 @pytest.fixture(scope="module")
 def tree(spark):
     texts = made_up_texts(3)
