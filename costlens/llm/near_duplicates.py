@@ -39,9 +39,12 @@ _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x9
 def mix(x: np.ndarray) -> np.ndarray:
     """A well-scrambled 64-bit number for every 64-bit number."""
     x = x + _A
-    x = (x ^ (x >> np.uint64(30))) * _B
-    x = (x ^ (x >> np.uint64(27))) * _C
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(30)
+    x *= _B
+    x ^= x >> np.uint64(27)
+    x *= _C
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

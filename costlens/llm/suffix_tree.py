@@ -11,9 +11,10 @@ add up to one, over all known words, the end of a text and one unknown word.
 
 Because of this form, the log probability of a text is a plain sum over its words and runs of words: a
 word adds its root probability, a run that is a state adds the weight it leaves to shorter contexts, and
-a run listed by a state adds the difference. What no state lists adds nothing. Scoring is thus a join of
-runs with the model's terms. The most frequent ``HEAD`` terms are broadcast, so frequent words never
-meet in one task; all others are joined, whatever the size of the model.
+a run listed by a state adds the difference. What no state lists adds nothing. Scoring is thus a lookup of
+runs in the model's terms. The most frequent ``HEAD`` terms are broadcast, so frequent words never meet in
+one task. All others are dealt into ranges of codes, one for each task, whatever the size of the model. Every
+block of texts sends each task the codes of its range as one packed row and gets one row of sums back.
 
 Texts are split at white space, A-Z lower-cased, and end with one end token. Null texts are empty ones.
 Rows are scored one by one, also repeated ones. A row without a doc_id is scored but not learned from.
@@ -22,9 +23,11 @@ Rows are scored one by one, also repeated ones. A row without a doc_id is scored
 from __future__ import annotations
 
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from costlens.llm.near_duplicates import mix
 from costlens.llm.storage import scratch, stored
 from costlens.llm.text import text_slices
-from costlens.llm.words import SLICE_BYTES, CodeFilter, CodeTable, Words, byte_set, count_codes, runs_of, text_tags
+from costlens.llm.words import SLICE_BYTES, CodeFilter, CodeTable, Words, all_runs, byte_set, count_codes, packed_ranges, text_tags
 from costlens.sources.tables import read_table
 
 CONTEXT = 3
@@ -40,7 +43,7 @@ LEAST = 4
 DISCOUNT = 0.5
 PENALTY = 0.5
 ROOT_EXTRA = 0.1
-HEAD = 1 << 20
+HEAD = 1 << 16  # their table fits a core's caches
 FOLDS = 10
 _WHITE = byte_set((32, 32), (9, 13))
 _END = np.uint64(0x6A09E667F3BCC909)
@@ -56,8 +59,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _frequent_runs(batch: pa.RecordBatch, size: int, known) -> np.ndarray:
     """Tagged codes of the runs of ``size`` tokens whose two shorter runs pass the filter ``known``."""
     codes, counts = tokens(batch.column("text"))
-    at, runs = runs_of(codes, counts, size)
-    begins, inner = runs_of(codes, counts, size - 1)
+    (begins, inner), (at, runs) = islice(all_runs(codes, counts, size), size - 2, None)
     may = np.zeros(len(codes), bool)
     may[begins] = known.value.has(inner)
     may = may[at] & may[at + 1]
@@ -72,8 +74,8 @@ def _listed(batches, wanted):
     for batch in text_slices(batches, "text", SLICE_BYTES):
         codes, counts = tokens(batch.column("text"))
         tags, shorter = text_tags(codes, counts), codes
-        for size, (known, sources) in enumerate(wanted, 2):
-            at, runs = runs_of(codes, counts, size)
+        runs_by_size = islice(all_runs(codes, counts, len(wanted) + 1), 1, None)
+        for size, (at, runs), (known, sources) in zip(count(2), runs_by_size, wanted, strict=False):
             kept = np.flatnonzero(known.value.has(runs))
             kept = kept[sources.value.has(mix(runs[kept] | tags[at[kept]]))]
             _, first = np.unique(runs[kept], return_index=True)
@@ -167,34 +169,87 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.repeat(np.arange(len(counts)), counts), values, len(counts))
 
 
-def _score_heads(batches, head, runs, longest):
-    """Per row what the broadcast terms add, and the codes of all others."""
-    number = TaskContext.get().partitionId() << 40
+def _by_range(codes: np.ndarray, more: np.ndarray, block: int, parts: int) -> pa.RecordBatch:
+    """One packed row for each of ``parts`` ranges of codes, with what belongs to each code."""
+    top = (codes >> np.uint64(48)).astype(np.uint16)
+    order = np.argsort(top, kind="stable")
+    ends = np.searchsorted(top[order].astype(np.int64) * parts >> 16, np.arange(parts + 1))
+    some = np.flatnonzero(np.diff(ends))
+    bounds = np.append(ends[some], len(codes))
+    columns = [pa.array(some.astype(np.int32)), pa.array(np.full(len(some), block)), packed_ranges(codes[order], bounds), packed_ranges(more[order], bounds)]
+    return pa.RecordBatch.from_arrays(columns, ["part", "block", "codes", "more"])
+
+
+def _terms_by_range(batches, parts):
+    """The terms as block -1; ``more`` has the root and the term of each code."""
+    for batch in batches:
+        values = [batch.column(c).fill_null(0.0).to_numpy() for c in ("root", "term")]
+        pairs = np.column_stack(values).view(np.complex128).ravel()
+        yield _by_range(batch.column("code").to_numpy().view(np.uint64), pairs, -1, parts)
+
+
+def _score_heads(batches, head, runs, longest, parts):
+    """Per block of texts what the broadcast terms add to each text, and all other codes with the texts they are in."""
+    block = TaskContext.get().partitionId() << 32
     for batch in text_slices(batches, "text", SLICE_BYTES):
         codes, counts = tokens(batch.column("text"))
         at, found = head.value.find(codes)
         root, score = _sums(np.where(found, head.value.root[at], 0), counts), _sums(np.where(found, head.value.term[at], 0), counts)
-        owner = np.repeat(np.arange(len(counts)), counts)
+        owner = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
         known = np.bincount(owner[found], minlength=len(counts))
         rest, of = [codes[~found]], [owner[~found]]
-        missing = np.bincount(of[0], minlength=len(counts))
-        for size in range(2, longest + 1):
-            begins, inner = runs_of(codes, counts, size)
+        for begins, inner in islice(all_runs(codes, counts, longest), 1, None):
             maybe = runs.value.has(inner)
             begins, inner = begins[maybe], inner[maybe]
             at, found = head.value.find(inner)
             score += np.bincount(owner[begins[found]], head.value.term[at[found]], len(counts))
             rest.append(inner[~found])
             of.append(owner[begins[~found]])
-        rest, of = np.concatenate(rest), np.concatenate(of)
-        order = np.argsort(of, kind="stable")
-        bounds = np.append(0, np.cumsum(np.bincount(of, minlength=len(counts))))
-        columns = [
-            pa.array(number + np.arange(len(counts))), *batch.columns[:-1], pa.array(counts), pa.array(known), pa.array(missing), pa.array(root), pa.array(score),
-            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(rest[order].view(np.int64))),
-        ]
-        number += len(counts)
-        yield pa.RecordBatch.from_arrays(columns, ["row", *batch.schema.names[:-1], "n_tokens", "known", "missing", "root", "score", "rest"])
+        sent = _by_range(np.concatenate(rest), np.concatenate(of), block, parts)
+        texts = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, (counts, known, root, score))], ["doc_id", "n_tokens", "known", "root", "score"])
+        texts = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
+        yield sent.append_column("texts", pa.nulls(len(sent), texts.type))
+        own = [pa.array([block % parts], pa.int32()), pa.array([block]), *[pa.nulls(1, pa.binary())] * 2, texts]
+        yield pa.RecordBatch.from_arrays(own, [*sent.schema.names, "texts"])
+        block += 1
+
+
+def _look_up(batches):
+    """Per block the number of known words, their root probabilities and all terms, summed for each text.
+
+    The terms come first, as block -1. Only words have a root probability, which is below zero.
+    """
+    codes, values, find = [], [], None
+    for batch in batches:
+        sums = []
+        for block, sent, more in zip(*(batch.column(c).to_pylist() for c in ("block", "codes", "more")), strict=True):
+            if block < 0:
+                codes.append(sent)
+                values.append(more)
+            elif sent is not None:
+                if find is None:
+                    find = CodeTable(np.frombuffer(b"".join(codes), np.uint64)).find
+                    root, term = np.append(np.frombuffer(b"".join(values)).reshape(-1, 2), [[0, 0]], axis=0).T.copy()
+                at, found = find(np.frombuffer(sent, np.uint64))
+                at, of = at[found], np.frombuffer(more, np.uint32)[found]
+                sums.append(np.stack([np.bincount(of, x) for x in (root[at] < 0, root[at], term[at])]).tobytes())
+                continue
+            sums.append(None)
+        kept = pa.RecordBatch.from_arrays([batch.column("block"), pa.array(sums, pa.binary()), batch.column("texts")], ["block", "sums", "texts"])
+        yield kept.filter(pc.greater_equal(kept.column("block"), 0))
+
+
+def _added_up(block: pa.Table, unknown: float) -> pa.Table:
+    """The scores of a block's texts."""
+    texts = pc.list_flatten(block["texts"]).combine_chunks()
+    doc_id, n, *own = texts.flatten()
+    total = np.stack([x.to_numpy().astype(float) for x in own])
+    for sums in filter(None, block["sums"].to_pylist()):
+        more = np.frombuffer(sums).reshape(3, -1)
+        total[:, : more.shape[1]] += more
+    known, *scores = total
+    scores = [(x + (n.to_numpy() - known) * unknown) / np.log(10) for x in scores]
+    return pa.table([doc_id, n, pa.array(known.astype(np.int64)), *map(pa.array, scores)], ["doc_id", "n_tokens", "n_known", "root_score", "score"])
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,21 +257,23 @@ def score_documents(docs: DataFrame, tree: SuffixTree, *, doc_id: str = "doc_id"
 
     ``root_score`` is the one under the root alone. Columns of ``docs`` with other names are left out.
     """
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     head = _Head(tree.terms)
-    least, head = head.least, docs.sparkSession.sparkContext.broadcast(head)
+    least, head = head.least, spark.sparkContext.broadcast(head)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = dict(rows.dtypes)["doc_id"]
-    schema = f"row long, doc_id {kind}, n_tokens long, known long, missing long, root double, score double, rest array<long>"
-    scored = stored(rows.mapInArrow(partial(_score_heads, head=head, runs=tree.runs, longest=tree.longest), schema))
-    head.destroy()
+    kind, unknown = dict(rows.dtypes)["doc_id"], tree.unknown
+    texts = f"texts array<struct<doc_id: {kind}, n_tokens: long, known: long, root: double, score: double>>"
+    packed = "part int, block long, codes binary, more binary"
+    sent = rows.mapInArrow(partial(_score_heads, head=head, runs=tree.runs, longest=tree.longest, parts=parts), f"{packed}, {texts}")
     rare = tree.terms if least is None else tree.terms.where(F.col("n") < least)
-    rest = scored.select("row", F.explode("rest").alias("code")).join(rare, "code").groupBy("row")
-    rest = rest.agg(F.count("root").alias("found"), F.sum("root").alias("more_root"), F.sum("term").alias("more"))
-    unknown = (F.col("missing") - F.coalesce("found", F.lit(0))) * tree.unknown
-    total = lambda own, more: ((F.col(own) + F.coalesce(more, F.lit(0.0)) + unknown) / np.log(10)).cast("double")
-    return scored.drop("rest").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"), total("root", "more_root").alias("root_score"), total("score", "more").alias("score")
-    )
+    rare = rare.select("code", "root", "term").mapInArrow(partial(_terms_by_range, parts=parts), packed)
+    sent = sent.unionByName(rare, allowMissingColumns=True).repartitionById(parts, "part").sortWithinPartitions("block")
+    sums = sent.mapInArrow(_look_up, f"block long, sums binary, {texts}")
+    result = f"doc_id {kind}, n_tokens long, n_known long, root_score double, score double"
+    scores = stored(sums.groupBy("block").applyInArrow(lambda block: _added_up(block, unknown), result))
+    head.destroy()
+    return scores
 
 
 def held_out(doc_id: str) -> F.Column:

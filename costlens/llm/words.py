@@ -23,8 +23,8 @@ SLICE_BYTES = 1 << 21  # small enough for a core's caches
 _HELD_CODES = 1 << 22
 _TAG = np.uint64(0xFFFF)
 _SHIFTS = (64 - FILTER_BITS, 16)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n of eight bytes
 
 
 def byte_set(*spans: tuple[int, int]) -> np.ndarray:
@@ -42,28 +42,39 @@ class Words:
     def __init__(self, texts: pa.Array, separators: np.ndarray):
         texts = pc.fill_null(texts.cast(pa.string()), "")
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-        self.body = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
+        body = bytes(memoryview(texts.buffers()[2] or b"")[offsets[0] : offsets[-1]]).translate(_LOWER)
         offsets -= offsets[0]
-        inside = ~separators[self.body]
-        begins = inside.copy()
+        self.body = np.frombuffer(body, np.uint8)
+        inside = np.frombuffer(body.translate((~separators).tobytes()), bool)
+        begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
-        first = offsets[:-1][np.diff(offsets) > 0]
-        begins[first] = inside[first]
+        ends[:-1] &= ~inside[1:]
+        some = np.diff(offsets) > 0
+        first, last = offsets[:-1][some], offsets[1:][some] - 1
+        begins[first], ends[last] = inside[first], inside[last]
         self.starts = np.flatnonzero(begins)
         self.per_text = np.diff(np.searchsorted(self.starts, offsets))
-        self._letters = self.body[inside]
-        at = np.cumsum(inside)[self.starts] - 1 if len(self.starts) else self.starts
-        self._bounds = np.append(at, len(self._letters))
-        length = np.diff(self._bounds)
-        place = np.arange(len(self._letters)) - np.repeat(at, length)
-        factors = mix(np.arange(length.max(initial=0) + 1, dtype=np.uint64)) | np.uint64(1)
-        terms = factors[place] * (self._letters.astype(np.uint64) + np.uint64(1))
-        self.codes = mix(np.add.reduceat(terms, at)) if len(at) else np.empty(0, np.uint64)
+        self._lengths = np.flatnonzero(ends) + 1 - self.starts
+        self.codes = self._hashed(np.ndarray(len(body) + 1, "<u8", body + bytes(8), strides=(1,)))
+
+    def _hashed(self, eights: np.ndarray) -> np.ndarray:
+        """Codes of the words, from the eight bytes that start at each byte of the texts."""
+        sums = mix(eights[self.starts] & _FIRST_BYTES[np.minimum(self._lengths, 8)]) + self._lengths.astype(np.uint64)
+        long = np.flatnonzero(self._lengths > 8)
+        if len(long):
+            n = (self._lengths[long] - 1) // 8
+            place = ranges(np.ones_like(n), n)
+            left = np.repeat(self._lengths[long], n) - 8 * place
+            further = eights[np.repeat(self.starts[long], n) + 8 * place] & _FIRST_BYTES[np.minimum(left, 8)]
+            sums[long] += np.add.reduceat(mix(further ^ mix(place.astype(np.uint64))), np.cumsum(n) - n)
+        return mix(sums)
 
     def strings(self, which: np.ndarray) -> pa.Array:
         """The words at these positions of ``codes``."""
-        whole = pa.StringArray.from_buffers(len(self.codes), pa.py_buffer(self._bounds.astype(np.int32)), pa.py_buffer(self._letters))
-        return whole.take(pa.array(which))
+        lengths = self._lengths[which]
+        letters = self.body[ranges(self.starts[which], lengths)]
+        bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(bounds), pa.py_buffer(letters))
 
     def breaks(self, signs: np.ndarray) -> np.ndarray:
         """Numbers of words in runs that neither a sign of this byte set nor the end of a text cuts."""
@@ -114,9 +125,8 @@ def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray],
         ends = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
         some = np.flatnonzero(np.diff(ends))
         bounds = np.append(ends[some], len(found))
-        column = lambda x: pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer((bounds * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
         numbers = [pa.array(x.astype(np.int32)) for x in (some % parts, some)]
-        return pa.RecordBatch.from_arrays([*numbers, column(found), column(counts.astype(np.uint32))], ["task", "shard", "codes", "counts"])
+        return pa.RecordBatch.from_arrays([*numbers, packed_ranges(found, bounds), packed_ranges(counts.astype(np.uint32), bounds)], ["task", "shard", "codes", "counts"])
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -146,6 +156,11 @@ def count_codes(rows: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray],
     return sent.mapInArrow(summed, ", ".join(f"{name} long" for name in names))
 
 
+def packed_ranges(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each range of ``values`` between two neighbours in ``bounds``."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
 def _first_of_runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
 
@@ -205,9 +220,15 @@ def runs_of(codes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarra
 
     The code of a run of two or more ends in 16 zero bits, which leave room for a tag.
     """
-    n = np.maximum(counts - size + 1, 0)
-    at = ranges(np.cumsum(counts) - counts, n)
-    joined = codes[at]
-    for k in range(1, size):
-        joined = mix(joined * np.uint64(3) ^ codes[at + k]) & ~_TAG
-    return at, joined
+    *_, longest = all_runs(codes, counts, size)
+    return longest
+
+
+def all_runs(codes: np.ndarray, counts: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``runs_of`` for every size from 1 to ``longest``."""
+    first, joined = np.cumsum(counts) - counts, codes
+    yield np.arange(len(codes)), codes
+    for size in range(2, longest + 1):
+        joined = mix(joined[:-1] * np.uint64(3) ^ codes[size - 1 :]) & ~_TAG  # also across stretches, which ``at`` leaves out
+        at = ranges(first, np.maximum(counts - size + 1, 0))
+        yield at, joined[at]

@@ -41,6 +41,12 @@ def test_words_are_cut_counted_and_told_apart():
     assert len(set(found.codes.tolist())) == len(set(flat)) == len(set(zip(flat, found.codes.tolist())))
 
 
+def test_words_that_differ_in_one_byte_have_their_own_codes():
+    """Made-up words of up to 40 bytes, also with null characters at their ends."""
+    texts = ["a" * n + sign + "a" * m for n in range(20) for m in range(20) for sign in "bc\0é"] + ["a" * n for n in range(1, 41)]
+    assert len(np.unique(words.Words(pa.array(texts), words.byte_set((32, 32))).codes)) == len(set(texts))
+
+
 def test_codes_are_counted_exactly(spark):
     texts = made_up_texts(2)
     frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
@@ -113,6 +119,18 @@ def test_scores_match_brute_force(spark, tree, monkeypatch, head):
     assert sum(r["score"] for r in got) > sum(r["root_score"] for r in got)
 
 
+def test_looked_up_codes_travel_in_one_row_for_each_range():
+    codes = np.random.default_rng(8).integers(0, 2**64, 5000, np.uint64)
+    texts, places = np.arange(5000, dtype=np.uint32), {}
+    for some in (slice(None), slice(0, 5000, 2)):  # two blocks with common codes
+        rows = suffix_tree._by_range(codes[some], texts[some], 7, 12).to_pylist()
+        assert [r["part"] for r in rows] == list(range(12))
+        sent = {(c, t): r["part"] for r in rows for c, t in zip(np.frombuffer(r["codes"], np.uint64).tolist(), np.frombuffer(r["more"], np.uint32).tolist(), strict=True)}
+        assert sent.keys() == set(zip(codes[some].tolist(), texts[some].tolist(), strict=True))
+        places = places or sent
+        assert sent.items() <= places.items()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
