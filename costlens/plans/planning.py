@@ -18,7 +18,7 @@ from costlens.spec import CELL_SPACE
 
 def _as_csv(out: DataFrame, path: str) -> DataFrame:
     """Write the recommendations with a header, also when there are none, and read them back."""
-    write_csv(out.coalesce(1) if out.isEmpty() else out, path)
+    write_csv(out, path)
     return read_csv(out.sparkSession, path, out.schema)
 
 

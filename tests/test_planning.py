@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from costlens.models.field_models import CV_TARGETS, cross_validate_targets
 from costlens.operators import budgets, fleet, recommend, requests
 from costlens.operators.blocks import UnknownDeviceError
+from costlens.plans.planning import _as_csv
 from costlens.sources.tables import read_table
 
 PREDICTIONS = "model_tag string, dataset string, arch_id long, device string, predicted_latency double, predicted_energy double, scored_at long"
@@ -57,6 +58,20 @@ def test_few_predictions_survive_in_a_large_group():
     assert len(requests.survivors(rows, 10)) < 200
 
 
+@pytest.mark.parametrize("n", [0, 50])
+def test_recommendations_are_computed_once_to_be_written(spark, scratch, n):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    written = _as_csv(spark.range(n).mapInArrow(counted, "id long").repartition(2), f"{scratch}/out")
+    assert seen.value == n
+    assert written.count() == n and {row.value for row in spark.read.text(f"{scratch}/out").collect()} == {"id", *map(str, range(n))}
+
+
 def test_a_fleet_is_judged_by_its_worst_device(spark, small_dir):
     cells = read_table(spark, small_dir, "cell_results")
     speed = {"kestrel_cpu_v2": 3.0, "heron_gpu_v1": 1.0}
