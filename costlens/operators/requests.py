@@ -3,16 +3,20 @@
 For a latency order the answer to a request depends on its energy budget alone: it is the first N
 configurations in that order whose energy fits, cut off at the latency budget. A configuration can only be
 among them if fewer than N others come before it with no more energy. These few are found per group in
-two steps, first in every part of a large group and then among the parts' survivors. The answers of a group
-then change only at the survivors' energies, so every request looks its answer up in one short table per
-group, and requests are never paired with candidates.
+three steps: in every batch as it is read, so that most candidates are never shuffled, then in every part of
+a large group, and last among the parts' survivors. The answers of a group then change only at the
+survivors' energies, so every request looks its answer up in one short table per group, and requests are
+never paired with candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from heapq import heappush, heappushpop
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +26,30 @@ ORDER = ["predicted_latency", "predicted_energy", "arch_id", "dataset", "device"
 GROUP = ["asked_dataset", "asked_device"]
 
 
-def survivors(rows: pd.DataFrame, top_n: int) -> pd.DataFrame:
-    """The rows, in order, that fewer than ``top_n`` rows precede with no more energy."""
-    rows = rows.sort_values(ORDER, ignore_index=True)
+def surviving(energies: pd.Series, top_n: int) -> np.ndarray:
+    """For rows in order, whether fewer than ``top_n`` rows precede each with no more energy."""
     least, kept = [], []  # the least energies so far, negated so that the largest of them comes first
-    for energy in rows["predicted_energy"]:
+    for energy in energies:
         kept.append(len(least) < top_n or energy < -least[0])
         if len(least) < top_n:
             heappush(least, -energy)
         elif energy < -least[0]:
             heappushpop(least, -energy)
-    return rows[kept]
+    return np.array(kept, dtype=bool)
+
+
+def survivors(rows: pd.DataFrame, top_n: int) -> pd.DataFrame:
+    """The rows, in order, that fewer than ``top_n`` rows precede with no more energy."""
+    rows = rows.sort_values(ORDER, ignore_index=True)
+    return rows[surviving(rows["predicted_energy"], top_n)]
+
+
+def batch_survivors(batches: Iterable[pa.RecordBatch], top_n: int) -> Iterator[pa.RecordBatch]:
+    """Every batch's different rows that survive among those of their own dataset and device."""
+    for batch in batches:
+        rows = batch.to_pandas(integer_object_nulls=True).drop_duplicates().sort_values(ORDER)
+        groups = rows.groupby(["dataset", "device"], dropna=False, sort=False)["predicted_energy"]
+        yield batch.take(pa.array(rows.index[groups.transform(surviving, top_n)]))
 
 
 def answer_tables(candidates: DataFrame, top_n: int) -> DataFrame:
@@ -67,7 +84,8 @@ def recommend_requests(predictions: DataFrame, requests: DataFrame, model_tag: s
     limit. Every request gets what it would get alone; one without candidates gives no rows.
     """
     usable = (finite("predicted_latency") > 0) & (finite("predicted_energy") > 0)
-    candidates = predictions.where((F.col("model_tag") == model_tag) & usable).select(*ORDER).distinct()
+    candidates = predictions.where((F.col("model_tag") == model_tag) & usable).select(*ORDER)
+    candidates = candidates.mapInArrow(lambda batches: batch_survivors(batches, top_n), candidates.schema).distinct()
     tables = answer_tables(candidates, top_n)
     same = F.col("dataset").eqNullSafe(F.col("asked_dataset")) & F.col("device").eqNullSafe(F.col("asked_device"))
     found = requests.join(tables, same).drop(*GROUP)

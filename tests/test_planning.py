@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,23 @@ def test_few_predictions_survive_in_a_large_group():
     assert len(requests.survivors(rows, 10)) < 200
 
 
+def test_beaten_predictions_leave_before_the_shuffle():
+    """Made-up rows with copies, missing keys and ids that a double can't hold."""
+    rng = random.Random(4)
+    value = lambda: float(rng.randrange(1, 200))
+    rows = [(value(), value(), rng.choice([None, 2**60 + rng.randrange(50)]), rng.choice(["d", None]), rng.choice("xy"), rng.randrange(3)) for _ in range(3000)]
+    batch = pa.Table.from_pylist([dict(zip(requests.ORDER, row)) for row in rows + rows[:500]]).to_batches()[0]
+    kept, nothing = requests.batch_survivors([batch, batch[:0]], 5)
+    got = [tuple(row.values()) for row in kept.to_pylist()]
+    order = lambda row: (*row[:2], row[2] is None, row[2] or 0, *row[5:])
+    expected = []
+    for group in {row[3:5] for row in rows}:
+        own = sorted({row for row in rows if row[3:5] == group}, key=order)
+        expected += [row for i, row in enumerate(own) if sum(other[1] <= row[1] for other in own[:i]) < 5]
+    assert len(got) == len(expected) < 400 and set(got) == set(expected)
+    assert nothing.num_rows == 0 and nothing.schema == batch.schema
+
+
 @pytest.mark.parametrize("n", [0, 50])
 def test_recommendations_are_computed_once_to_be_written(spark, scratch, n):
     seen = spark.sparkContext.accumulator(0)
