fastest_equivalents: compare equivalents in a window, derive functions once

Symptom: The query shuffled and read back many times its input and spent most of its time on medians and function names that it had already worked out.
Evidence: The fastest of each group was computed from one copy of the medians and joined to a second copy, so the medians were read twice, and both copies were shuffled again by function. On 0.03 GB 254 MB were written and 345 MB read in shuffles.
Fix: A window over each group of equivalents finds its size and fastest member, which needs no second copy and no join. Operation names are read from the architecture by one expression instead of six, and terms are sorted by sort_array, which Spark compiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 553 s, shuffle 2.20 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 377 -> 369 MB; at 6 GB of input CPU 5532 -> 2497 s, shuffle 13.30 -> 12.83 GB, spill 4.02 -> 4.05 GB, read 1.38 -> 1.38 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 306 -> 336 MB; with hot keys, at 1 GB of input CPU 1054 -> 520 s, shuffle 2.05 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 377 -> 336 MB.

@@ -8,7 +8,7 @@ nodes hold the same terms give the same output for the same weights, however the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import all_present, finite
@@ -32,9 +32,9 @@ def _passed_on(number: int, node: Column) -> Column:
 
 def with_function(rows: DataFrame) -> DataFrame:
     """Add ``function``, equal for architectures that compute the same; rows of any other form of cell go."""
-    ops = F.array(*[F.regexp_extract("arch_str", CELL_PATTERN, i) for i in range(1, 7)])
+    ops = F.regexp_extract_all("arch_str", F.lit(f"{_OP}~"), 1)
     start = F.array(F.lit(INPUT))
-    node = lambda *parts: F.array_sort(F.concat(*parts))
+    node = lambda *parts: F.sort_array(F.concat(*parts))
     out = rows.where(F.col("arch_str").rlike(CELL_PATTERN)).withColumn("_ops", ops)
     out = out.withColumn("_node1", _passed_on(0, start))
     out = out.withColumn("_node2", node(_passed_on(1, start), _passed_on(2, F.col("_node1"))))
@@ -45,14 +45,15 @@ def with_function(rows: DataFrame) -> DataFrame:
 def fastest_equivalents(cells: DataFrame) -> DataFrame:
     """For every measured configuration, the fastest one on the same device that computes the same function.
 
-    A configuration's latency is the median of its measurements. Groups of equivalents are reduced to one
-    row each before they are joined back, so a function that very many architectures share is no hot spot.
+    A configuration's latency is the median of its measurements. Medians are taken and functions derived once,
+    and each group of equivalents is then compared in one pass.
     """
     usable = cells.where(all_present(CONFIGURATION)).select(*CONFIGURATION, finite("latency").alias("latency")).where("latency > 0")
-    measured = with_function(usable.groupBy(*CONFIGURATION).agg(F.median("latency").alias("latency")))
     group = [*PLACE, "function"]
-    best = measured.groupBy(*group).agg(F.count(F.lit(1)).alias("equivalents"), F.min(F.struct("latency", "arch_id")).alias("best"))
-    return measured.join(best, group).select(
+    measured = with_function(usable.groupBy(*CONFIGURATION).agg(F.median("latency").alias("latency")))
+    same = Window.partitionBy(*group)
+    best = F.min(F.struct("latency", "arch_id")).over(same)
+    return measured.select(*CONFIGURATION, "latency", F.count(F.lit(1)).over(same).alias("equivalents"), best.alias("best")).select(
         *CONFIGURATION, "latency", "equivalents", F.col("best.arch_id").alias("fastest_arch_id"), F.col("best.latency").alias("fastest_latency"),
         (F.col("latency") / F.col("best.latency")).alias("speedup"),
     )

@@ -9,7 +9,7 @@ import pytest
 
 from costlens.operators.blocks import UnknownDeviceError
 from costlens.operators.coverage import spread_candidates
-from costlens.operators.equivalents import with_function
+from costlens.operators.equivalents import fastest_equivalents, with_function
 from costlens.sources.cell_export import read_cell_export, update_cell_export
 from costlens.sources.dumps import flatten_cells
 from costlens.spec import GEOMETRY_COLUMNS
@@ -64,6 +64,18 @@ def test_cells_with_equal_functions(spark):
     assert len(got) == len({f for _, f in got}) == len(same) and min(w for w, _ in got) == 0
 
 
+def test_equivalents_are_found_with_one_shuffle_after_the_medians(spark):
+    direct, passed_on = "|none~0|+|none~0|none~1|+|conv~0|none~1|none~2|", "|conv~0|+|none~0|none~1|+|none~0|skip_connect~1|none~2|"
+    rows = [("d", "x", 16, 5, 10, 1, direct, 4.0), ("d", "x", 16, 5, 10, 1, direct, 4.0), ("d", "x", 16, 5, 10, 1, direct, 9.0), ("d", "x", 16, 5, 10, 2, passed_on, 2.0)]
+    rows += [("d", "x", 16, 5, 10, 3, direct, v) for v in (None, float("nan"), 0.0)] + [("d", None, 16, 5, 10, 4, direct, 1.0), ("d", "x", 16, 5, 10, None, direct, 1.0)]
+    cells = spark.createDataFrame(rows, "dataset string, device string, base_channels long, num_cells long, num_classes long, arch_id long, arch_str string, latency double")
+    found = fastest_equivalents(cells)
+    got = sorted(tuple(r)[5:] for r in found.collect())
+    assert got == [(1, direct, 4.0, 2, 2, 2.0, 2.0), (2, passed_on, 2.0, 2, 2, 2.0, 1.0)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert fastest_equivalents(cells)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_export_follows_every_change_of_the_dump(spark, scratch):
     schema = (
         "dataset string, first_id long, config array<struct<name: string, C: long, N: long, num_classes: long, arch_str: string>>, metrics map<string, array<double>>"
